@@ -1,0 +1,27 @@
+"""Helpers shared by the jobs."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from pvfleet.functions.timecols import col_of
+
+PUBLISHED_DIGITS = 6
+
+
+def publish(df: DataFrame, digits: int = PUBLISHED_DIGITS) -> DataFrame:
+    """Round DOUBLE columns of a published table to ``digits`` decimals.
+
+    Floating-point sums depend on the order Spark happens to add values in;
+    published figures are stated at a fixed precision (micro-kWh) so that
+    reruns with other partitioning give the same table.
+    """
+    out = []
+    for f in df.schema.fields:
+        c = col_of(f.name)
+        if isinstance(f.dataType, T.DoubleType):
+            c = F.round(c, digits).alias(f.name)
+        out.append(c)
+    return df.select(*out)
