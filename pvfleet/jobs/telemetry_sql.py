@@ -173,3 +173,17 @@ SELECT 'aligned', CAST(count(*) AS BIGINT), round(sum(energy), 6) FROM aligned
 UNION ALL
 SELECT 'aggregated', CAST(count(*) AS BIGINT), round(sum(energy), 6) FROM daily
 """
+
+_DAILY = """
+daily AS (
+  SELECT CAST(CAST(timestamp AS DATE) AS TIMESTAMP) AS timestamp, source_id,
+         sum(energy) AS energy, avg(dc_voltage) AS dc_voltage, avg(module_temp) AS module_temp,
+         arg_min(status, timestamp) FILTER (WHERE status IS NOT NULL) AS status,
+         avg(ambient_temp) AS ambient_temp, avg(wind_speed) AS wind_speed,
+         avg(humidity) AS humidity, avg(irradiance) AS irradiance,
+         count(*) AS observation_count
+  FROM aligned GROUP BY 2, 1)
+"""
+
+# Prefix defining the CTEs wx, irr, merged, aligned and daily.
+WITH_DAILY = f"WITH {_FEEDS}, {_MERGED}, {_ALIGNED}, {_DAILY}"
