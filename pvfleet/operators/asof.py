@@ -45,7 +45,8 @@ class CellStats:
 
 
 def nearest_cells(right: DataFrame, tolerance: str | int = "15min",
-                  time_col: str = "timestamp", value_cols: list[str] | None = None) -> DataFrame:
+                  time_col: str = "timestamp", value_cols: list[str] | None = None,
+                  by: tuple[str, ...] = ()) -> DataFrame:
     """Nearest-neighbour cells of a right side with unique, non-null times.
 
     Returns ``lo, hi`` (inclusive bounds in microseconds) and ``__match``, the
@@ -55,9 +56,11 @@ def nearest_cells(right: DataFrame, tolerance: str | int = "15min",
     tol = duration_micros(tolerance)
     reach = 2 * tol
     coarse = max(MICROS_PER_DAY, 2 * reach)
-    value_cols = value_cols if value_cols is not None else [c for c in right.columns if c != time_col]
+    value_cols = value_cols if value_cols is not None else [
+        c for c in right.columns if c != time_col and c not in by]
+    keys = [f"__k{i}" for i in range(len(by))]
     r = (right.where(col_of(time_col).isNotNull())
-              .select(to_micros(time_col).alias("__u"),
+              .select(*[col_of(b).alias(k) for b, k in zip(by, keys)], to_micros(time_col).alias("__u"),
                       F.struct(*[col_of(c).alias(c) for c in value_cols]).alias("__match")))
     b = _idiv(F.col("__u"), coarse)
     start = b * F.lit(coarse)
@@ -71,11 +74,11 @@ def nearest_cells(right: DataFrame, tolerance: str | int = "15min",
                F.struct((b - 1).alias("cb"), F.lit(True).alias("ghost"))),
     )
     exploded = (r.select("*", F.explode(F.filter(copies, lambda x: x.isNotNull())).alias("__c"))
-                 .select("__u", "__match", F.col("__c.cb").alias("__cb"),
+                 .select(*keys, "__u", "__match", F.col("__c.cb").alias("__cb"),
                          F.col("__c.ghost").alias("__ghost")))
-    w = Window.partitionBy("__cb").orderBy("__u")
+    w = Window.partitionBy(*keys, "__cb").orderBy("__u")
     with_nb = exploded.select(
-        "__u", "__match", "__ghost",
+        *keys, "__u", "__match", "__ghost",
         F.lag("__u").over(w).alias("__prev"),
         F.lead("__u").over(w).alias("__next"))
     u, prev, nxt = F.col("__u"), F.col("__prev"), F.col("__next")
@@ -84,7 +87,7 @@ def nearest_cells(right: DataFrame, tolerance: str | int = "15min",
     hi = F.when(nxt.isNull(), u + tol).otherwise(
         F.least(u + tol, _half_floor(u + nxt)))
     return (with_nb.where(~F.col("__ghost"))
-                   .select(lo.alias("lo"), hi.alias("hi"), "__match"))
+                   .select(*keys, lo.alias("lo"), hi.alias("hi"), "__match"))
 
 
 def _half_floor(x):
@@ -114,7 +117,8 @@ def nearest_asof(left: DataFrame, right: DataFrame, tolerance: str | int = "15mi
                  left_time: str = "timestamp", right_time: str = "timestamp",
                  value_cols: list[str] | None = None, grid: str | int | None = None,
                  broadcast: bool | None = None,
-                 broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+                 broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+                 by: tuple[str, ...] = ()) -> DataFrame:
     """Left join each left row to the right row nearest in time within ``tolerance``.
 
     ``right`` must hold one row per non-null timestamp (see
@@ -123,15 +127,20 @@ def nearest_asof(left: DataFrame, right: DataFrame, tolerance: str | int = "15mi
     time or nothing in range gets NULLs, and the left row count is kept.
     ``value_cols`` of the matched right row are appended under their names.
 
+    ``by`` names equality keys present on both sides (the right side then
+    has one row per key and timestamp); rows only match within their key.
+
     ``broadcast=None`` measures the cell table and broadcasts it only when
     its estimated size is under ``broadcast_bytes``; otherwise both sides are
     shuffled on the grid bucket and merged.
     """
-    value_cols = value_cols if value_cols is not None else [c for c in right.columns if c != right_time]
+    value_cols = value_cols if value_cols is not None else [
+        c for c in right.columns if c != right_time and c not in by]
     clash = [c for c in value_cols if c in left.columns]
     if clash:
         raise ValueError(f"right columns already on the left: {clash}")
-    cells = nearest_cells(right, tolerance, right_time, value_cols)
+    cells = nearest_cells(right, tolerance, right_time, value_cols, by)
+    keys = [f"__k{i}" for i in range(len(by))]
     if grid is None or broadcast is None:
         stats = cell_stats(cells, tolerance, grid)
         g = stats.grid_micros
@@ -141,14 +150,14 @@ def nearest_asof(left: DataFrame, right: DataFrame, tolerance: str | int = "15mi
     else:
         g = duration_micros(grid)
     lo_b, hi_b = _idiv(F.col("lo"), g), _idiv(F.col("hi"), g)
-    gridded = cells.select(F.explode(F.sequence(lo_b, hi_b)).alias("__gb"), "lo", "hi", "__match")
+    gridded = cells.select(*keys, F.explode(F.sequence(lo_b, hi_b)).alias("__gb"), "lo", "hi", "__match")
     if broadcast:
         gridded = F.broadcast(gridded)
     lu = to_micros(left_time)
     probe = left.select("*", lu.alias("__lu"), _idiv(lu, g).alias("__gb"))
-    joined = probe.join(
-        gridded,
-        (probe["__gb"] == gridded["__gb"]) & (probe["__lu"] >= gridded["lo"]) & (probe["__lu"] <= gridded["hi"]),
-        "left")
+    cond = (probe["__gb"] == gridded["__gb"]) & (probe["__lu"] >= gridded["lo"]) & (probe["__lu"] <= gridded["hi"])
+    for b, k in zip(by, keys):
+        cond = cond & (probe[f"`{b}`"] == gridded[k])
+    joined = probe.join(gridded, cond, "left")
     return joined.select(*[probe[f"`{c}`"] for c in left.columns],
                          *[F.col(f"__match.`{c}`").alias(c) for c in value_cols])

@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pvfleet.operators.asof import nearest_asof
 from pvfleet.operators.dedupe import first_per_timestamp
@@ -55,3 +56,49 @@ def enrich_irradiance(readings: DataFrame, feed: Feed | None, tolerance: str = "
         return readings
     return nearest_asof(readings, feed.deduplicated(["irradiance"]), tolerance,
                         value_cols=["irradiance"], **asof_options)
+
+
+@dataclass(frozen=True)
+class Supplier:
+    """Right-hand rows offering ``columns`` to readings whose layout lacks them.
+
+    ``by`` keys restrict matches to rows with equal keys (e.g. one plan run).
+    """
+
+    df: DataFrame
+    columns: tuple[str, ...]
+    order_col: str | None = "seq"
+    by: tuple[str, ...] = ()
+
+
+def enrich_unowned(readings: DataFrame, suppliers: list[Supplier], owned_col: str = "__owned",
+                   tolerance: str = "15min", **asof_options) -> DataFrame:
+    """Nearest-time enrichment with per-row column ownership.
+
+    ``readings`` come from several file layouts at once and carry every
+    canonical column plus ``owned_col``, the columns their layout supplies.
+    A row keeps an owned column's value even when it is NULL; every other
+    column comes from the first supplier offering it.  Each supplier is
+    deduplicated and joined once for all layouts together, instead of once
+    per file.
+    """
+    out = readings
+    chosen: dict[str, str] = {}
+    for j, s in enumerate(suppliers):
+        cols = [c for c in s.columns if c not in chosen]
+        if not cols:
+            continue
+        alias = {c: f"__s{j}_{c}" for c in cols}
+        order = [s.order_col] if s.order_col else []
+        right = first_per_timestamp(s.df.select(*s.by, *order, TIME, *cols), s.order_col, TIME, s.by)
+        right = right.select(*s.by, TIME, *[F.col(c).alias(alias[c]) for c in cols])
+        out = nearest_asof(out, right, tolerance, value_cols=list(alias.values()), by=s.by, **asof_options)
+        chosen.update(alias)
+    owned = F.coalesce(F.col(owned_col), F.array().cast("array<string>"))
+    resolved = []
+    for c in readings.columns:
+        if c in chosen:
+            resolved.append(F.when(F.array_contains(owned, c), F.col(c)).otherwise(F.col(chosen[c])).alias(c))
+        else:
+            resolved.append(F.col(c))
+    return out.select(*resolved)

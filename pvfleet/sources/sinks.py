@@ -32,9 +32,19 @@ def write_csv(df: DataFrame, folder: str) -> None:
        .option("timestampNTZFormat", TIMESTAMP_FORMAT)
        .option("nullValue", "")
        .option("emptyValue", '""')
+       .option("ignoreLeadingWhiteSpace", False)
+       .option("ignoreTrailingWhiteSpace", False)
        .csv(folder))
 
 
+def read_csv(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """Read CSV part files written by :func:`write_csv` with the given schema."""
+    return (spark.read.option("header", True)
+                 .option("timestampNTZFormat", TIMESTAMP_FORMAT)
+                 .schema(schema)
+                 .csv(folder))
+
+
 def write_stage_csv(stages: Stages, folder: str, stage: str = "aggregated") -> None:
     """Write one stage (``merged``, ``aligned`` or ``aggregated``); other names fail."""
     if stage not in STAGES:
@@ -44,7 +54,4 @@ def write_stage_csv(stages: Stages, folder: str, stage: str = "aggregated") -> N
 
 def read_stage_csv(spark: SparkSession, folder: str, stage: str = "aggregated") -> DataFrame:
     """Read a stage written by :func:`write_stage_csv` with its declared types."""
-    return (spark.read.option("header", True)
-                 .option("timestampNTZFormat", TIMESTAMP_FORMAT)
-                 .schema(STAGE_SCHEMAS[stage])
-                 .csv(folder))
+    return read_csv(spark, folder, STAGE_SCHEMAS[stage])
