@@ -62,41 +62,41 @@ def rule_aggregates(df: DataFrame, col_rules: dict[str, Rule], order: Column) ->
 
 def align_to_grid(df: DataFrame, width: str = "15min", order_cols: tuple[str, ...] = ("timestamp",),
                   fields: tuple[Field, ...] = FIELDS, extras: dict[str, Rule] | None = None,
-                  keep: tuple[str, ...] | None = None) -> DataFrame:
+                  keep: tuple[str, ...] | None = None, by: tuple[str, ...] = ()) -> DataFrame:
     """Floor ``timestamp`` to an epoch-anchored grid and aggregate per source and slot.
 
     Rows with a null timestamp or source are dropped; empty slots are not
-    created.  ``order_cols`` decide "first" for FIRST-rule columns (reading
+    created.  ``by`` adds grouping keys ahead of the source.  ``order_cols`` decide "first" for FIRST-rule columns (reading
     time, then e.g. arrival time).  Columns in ``order_cols`` that are not
     in ``keep`` are consumed, not output.  Output starts ``source_id, timestamp``.
     """
     w = duration_micros(width)
-    keys = ("source_id", "timestamp")
+    keys = (*by, "source_id", "timestamp")
     drop = tuple(c for c in order_cols if c not in keys and (keep is None or c not in keep))
     measures = df.drop(*drop)
     col_rules = column_rules(measures, keys, fields, extras)
     order = F.struct(*[col_of(c) for c in order_cols])
     slotted = df.where(col_of("timestamp").isNotNull() & col_of("source_id").isNotNull())
-    return (slotted.groupBy(col_of("source_id").alias("source_id"),
+    return (slotted.groupBy(*[col_of(b) for b in by], col_of("source_id").alias("source_id"),
                             floor_time("timestamp", w).alias("timestamp"))
                    .agg(*rule_aggregates(measures, col_rules, order)))
 
 
 def rollup_period(aligned: DataFrame, freq: str = "1D", fields: tuple[Field, ...] = FIELDS,
                   extras: dict[str, Rule] | None = None,
-                  count_col: str = "observation_count") -> DataFrame:
+                  count_col: str = "observation_count", by: tuple[str, ...] = ()) -> DataFrame:
     """Aggregate aligned slots per source and period (``D``, ``W``, ``W-WED``,
     ``M``, ``Q``, ``Y`` or a fixed width such as ``h`` or ``6h``).
 
     The period is labelled by its start; ``observation_count`` counts the
     slots (input rows with a timestamp).  Output starts ``timestamp, source_id``.
     """
-    keys = ("source_id", "timestamp")
+    keys = (*by, "source_id", "timestamp")
     col_rules = column_rules(aligned, keys, fields, extras)
     rows = aligned.where(col_of("timestamp").isNotNull() & col_of("source_id").isNotNull())
-    out = (rows.groupBy(col_of("source_id").alias("source_id"),
+    out = (rows.groupBy(*[col_of(b) for b in by], col_of("source_id").alias("source_id"),
                         period_start("timestamp", freq).alias("__period"))
                .agg(*rule_aggregates(aligned, col_rules, col_of("timestamp")),
                     F.count(col_of("timestamp")).alias(count_col)))
-    return out.select(F.col("__period").alias("timestamp"), "source_id",
+    return out.select(*by, F.col("__period").alias("timestamp"), "source_id",
                       *[col_of(c) for c in col_rules], count_col)
