@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from pvfleet.functions.timecols import col_of
 
 PUBLISHED_DIGITS = 6
+ROUNDING_GUARD = 1e-9
 
 
 def publish(df: DataFrame, digits: int = PUBLISHED_DIGITS) -> DataFrame:
@@ -16,12 +17,15 @@ def publish(df: DataFrame, digits: int = PUBLISHED_DIGITS) -> DataFrame:
 
     Floating-point sums depend on the order Spark happens to add values in;
     published figures are stated at a fixed precision (micro-kWh) so that
-    reruns with other partitioning give the same table.
+    reruns with other partitioning give the same table.  A guard of 1e-9 is
+    added before rounding so that values lying exactly half-way (common for
+    means of three-decimal readings) round the same way whatever the last
+    bits of the float sum are.
     """
     out = []
     for f in df.schema.fields:
         c = col_of(f.name)
         if isinstance(f.dataType, T.DoubleType):
-            c = F.round(c, digits).alias(f.name)
+            c = F.round(c + F.lit(ROUNDING_GUARD), digits).alias(f.name)
         out.append(c)
     return df.select(*out)
