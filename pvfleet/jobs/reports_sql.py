@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the report and data-quality jobs."""
+"""DuckDB SQL stating what the report and data-quality jobs return."""
 
 from pvfleet.jobs.telemetry_sql import WITH_DAILY
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the telemetry jobs.
+"""DuckDB SQL stating what the telemetry jobs return.
 
 Each constant states what a job returns with a different algorithm: the
 nearest-time join is a range join ranked by distance, grids come from

@@ -69,7 +69,7 @@ class IncrementalRollup:
                                       self.tolerance, broadcast=True)
         part = slot_partials(readings).select(
             "*", F.col("timestamp").cast("date").alias("day"), F.lit(batch_id).alias("batch_id"))
-        _write_partitions(part, os.path.join(self.folder, PARTIALS), ["day", "batch_id"])
+        _write_partitions(part.repartition("day"), os.path.join(self.folder, PARTIALS), ["day", "batch_id"])
         if not self.daily:
             return
         touched = [r["day"] for r in part.select("day").distinct().collect()]
@@ -78,7 +78,7 @@ class IncrementalRollup:
         partials = read_partials(spark, self.folder).where(F.col("day").isin(touched))
         daily = daily_from_slots(slots_from_partials(partials))
         staged = os.path.join(self.folder, "staging", str(batch_id))
-        daily.select("*", F.col("timestamp").cast("date").alias("day")) \
+        daily.select("*", F.col("timestamp").cast("date").alias("day")).repartition("day") \
              .write.mode("overwrite").parquet(staged)
         _write_partitions(spark.read.parquet(staged), os.path.join(self.folder, DAILY), ["day"])
 

@@ -44,7 +44,7 @@ def merge_delivery(spark: SparkSession, store: str, delivery: DataFrame, weather
                         "left_anti")
     else:
         new = rows
-    new.write.mode("append").partitionBy("day").parquet(readings_path)
+    new.repartition("day").write.mode("append").partitionBy("day").parquet(readings_path)
     touched = rows.where(F.col("timestamp").isNotNull()).select("source_id", "day").distinct()
     days = [r["day"] for r in touched.select("day").distinct().collect()]
     if not days:
@@ -59,7 +59,7 @@ def merge_delivery(spark: SparkSession, store: str, delivery: DataFrame, weather
                      .join(touched, ["source_id", "day"], "left_anti"))
         fresh = fresh.unionByName(kept.select(*fresh.columns))
     staged = os.path.join(store, "staging", uuid.uuid4().hex)
-    fresh.write.mode("overwrite").parquet(staged)
+    fresh.repartition("day").write.mode("overwrite").parquet(staged)
     _overwrite_partitions(spark.read.parquet(staged), daily_path, ["day"])
 
 

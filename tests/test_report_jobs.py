@@ -27,7 +27,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,query", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, sf001, job, query):
+def test_job_matches_its_sql(spark, sf001, job, query):
     assert_same(job(spark, sf001), duck(sf001), query)
 
 
