@@ -18,8 +18,9 @@ MISSING_MARKERS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN",
 # Words a CSV reader reads as booleans.
 BOOLEAN_WORDS = ("True", "False", "TRUE", "FALSE", "true", "false")
 
-NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
-INTEGER_PATTERN = r"^[+-]?\d+$"
+# Plain numbers with optional blanks around them.
+NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+INTEGER_PATTERN = r"^\s*[+-]?\d+\s*$"
 
 # English month abbreviations, January first.
 MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
@@ -40,15 +41,14 @@ def is_missing(c: Column) -> Column:
 
 
 def is_number_text(c: Column) -> Column:
-    return strip_blanks(c).rlike(NUMBER_PATTERN)
+    return c.rlike(NUMBER_PATTERN)
 
 
 def parse_number(c: Column) -> Column:
     """A DOUBLE from plain numeric text (sign, digits, point, exponent; blanks
     around are allowed); anything else, such as ``1,234``, ``NaN``, ``n/a`` or
     ``1d``, is NULL."""
-    s = strip_blanks(c)
-    return F.when(s.rlike(NUMBER_PATTERN), s.try_cast("double"))
+    return F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double"))
 
 
 def _clock(tokens: Column):

@@ -61,6 +61,7 @@ def plan_to_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     refused = plan_entries(docs).where(F.col("error").isNotNull()).select("reply_id", "error")
     write_table(refused, os.path.join(folder, "refused"))
     lines = uploads.distinct_lines(read_table(spark, data_dir, "meter_lines"))
-    daily = ingest.plan_daily(_paired(spark, data_dir), read_table(spark, data_dir, "source_files"), lines)
+    daily = ingest.plan_daily(_paired(spark, data_dir), read_table(spark, data_dir, "source_files"), lines,
+                              folder=folder)
     written = write_table(daily.select(*PLAN_ROLLUP_COLUMNS), os.path.join(folder, "daily"), ["reply_id"])
     return publish(written.select(*PLAN_ROLLUP_COLUMNS))

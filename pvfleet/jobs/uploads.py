@@ -115,12 +115,16 @@ def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
                                .unionByName(files)))
 
 
-def fleet_merged(spark: SparkSession, data_dir: str) -> DataFrame:
+def fleet_merged(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """All inverter readings (logger and files) with weather and irradiance
-    attached where their own layout lacks the column."""
+    attached where their own layout lacks the column.  With ``folder`` the
+    standardised file rows are written there once before the joins."""
     logger = _with_all_columns(logger_readings(read_table(spark, data_dir, "inverter_log"))) \
         .withColumn("__owned", F.array(*[F.lit(c) for c in LOGGER_OWNS]))
-    files = _inverter_file_rows(spark, data_dir).withColumn("received_at", F.lit(None).cast("timestamp_ntz"))
+    files = _inverter_file_rows(spark, data_dir)
+    if folder is not None:
+        files = write_table(files, os.path.join(folder, "standardised"))
+    files = files.withColumn("received_at", F.lit(None).cast("timestamp_ntz"))
     rows = logger.select(*CANONICAL, "received_at", "__owned").unionByName(
         files.select(*CANONICAL, "received_at", "__owned"))
     weather = weather_feed(read_table(spark, data_dir, "weather_obs"))
@@ -134,8 +138,9 @@ def fleet_merged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fleet_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily rollup of logger and uploaded inverter readings together; written as a table."""
-    daily = build_stages(fleet_merged(spark, data_dir), "1D", GRID).get("aggregated")
-    return publish(write_table(daily, os.path.join(run_folder(spark, "fleet_daily_rollup"), "daily")))
+    folder = run_folder(spark, "fleet_daily_rollup")
+    daily = build_stages(fleet_merged(spark, data_dir, folder), "1D", GRID).get("aggregated")
+    return publish(write_table(daily, os.path.join(folder, "daily")))
 
 
 def file_suppliers(catalog: DataFrame, std: DataFrame) -> list[Supplier]:
@@ -163,12 +168,16 @@ def file_suppliers(catalog: DataFrame, std: DataFrame) -> list[Supplier]:
             for fid, cols in sorted(by_file.items(), key=lambda kv: min(uploads.NUMERIC_FIELDS.index(c) for c in kv[1]))]
 
 
-def files_rollup_stages(spark: SparkSession, data_dir: str):
-    """Map, standardise, route, enrich and roll up all uploaded files."""
+def files_rollup_stages(spark: SparkSession, data_dir: str, folder: str):
+    """Map, standardise, route, enrich and roll up all uploaded files.
+
+    The standardised lines are written once below ``folder``: the inverter
+    rows and every supplying file read them from there.
+    """
     catalog = uploads.file_catalog(_files(spark, data_dir))
     if catalog.where(F.col("role") == "inverter").isEmpty():
         raise ValueError("no inverter data: no uploaded file has the inverter role")
-    std = uploads.standardise(_lines(spark, data_dir), catalog)
+    std = write_table(uploads.standardise(_lines(spark, data_dir), catalog), os.path.join(folder, "standardised"))
     inverter_ids = catalog.where(F.col("role") == "inverter").select("file_id")
     rows = std.join(inverter_ids, "file_id", "left_semi").select(
         "source_id", "timestamp", "energy", "ambient_temp", "irradiance", "wind_speed", "module_temp",
@@ -181,10 +190,10 @@ def files_rollup_stages(spark: SparkSession, data_dir: str):
 def files_to_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily rollup of all uploaded files: written as CSV, with a per-source
     energy summary written beside it; returns the rollup read back."""
-    daily = files_rollup_stages(spark, data_dir).get("aggregated").select(
+    folder = run_folder(spark, "files_to_rollup")
+    daily = files_rollup_stages(spark, data_dir, folder).get("aggregated").select(
         "timestamp", "source_id", "energy", "ambient_temp", "irradiance", "wind_speed", "module_temp",
         "humidity", "observation_count")
-    folder = run_folder(spark, "files_to_rollup")
     write_csv(daily, os.path.join(folder, "daily"))
     back = read_csv(spark, os.path.join(folder, "daily"), FILE_ROLLUP_SCHEMA)
     write_table(reports.energy_summary(back), os.path.join(folder, "summary"))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pvfleet.operators.enrich import Supplier, enrich_unowned
 from pvfleet.operators.resample import align_to_grid, rollup_period
+from pvfleet.session import write_table
 from pvfleet.sources import uploads
 from pvfleet.sources.telemetry import nan_to_null
 
@@ -61,9 +64,15 @@ def plan_suppliers(readings: DataFrame, paired: DataFrame, source_files: DataFra
 
 
 def plan_daily(paired: DataFrame, source_files: DataFrame, lines: DataFrame,
-               tolerance: str = "15min", grid: str = "15min") -> DataFrame:
-    """Daily rollup per document, source and day: each document is its own run."""
+               tolerance: str = "15min", grid: str = "15min", folder: str | None = None) -> DataFrame:
+    """Daily rollup per document, source and day: each document is its own run.
+
+    With ``folder`` the standardised lines are written there once and read
+    back by the inverter side and every supplier.
+    """
     readings = plan_readings(paired, source_files, lines)
+    if folder is not None:
+        readings = write_table(readings, os.path.join(folder, "standardised"))
     inverter = readings.where(F.col("role") == "inverter").select(
         RUN, "source_id", "timestamp", *uploads.NUMERIC_FIELDS, "__owned")
     merged = enrich_unowned(inverter, plan_suppliers(readings, paired, source_files), tolerance=tolerance)

@@ -34,8 +34,8 @@ def profile_columns(source_files: DataFrame, lines: DataFrame) -> DataFrame:
     c = F.col("cell")
     stats = head.groupBy("file_id", "column_position").agg(
         F.bool_and(~F.col("missing")).alias("none_missing"),
-        F.bool_and(F.col("missing") | strip_blanks(c).rlike(INTEGER_PATTERN)).alias("ints"),
-        F.bool_and(F.col("missing") | strip_blanks(c).rlike(NUMBER_PATTERN)).alias("nums"),
+        F.bool_and(F.col("missing") | c.rlike(INTEGER_PATTERN)).alias("ints"),
+        F.bool_and(F.col("missing") | c.rlike(NUMBER_PATTERN)).alias("nums"),
         F.bool_and(F.col("missing") | c.isin(*BOOLEAN_WORDS)).alias("bools"),
         F.array_sort(F.collect_list(F.when(~F.col("missing"), F.struct("line_no", "cell")))).alias("present"))
     dtype = (F.when(F.col("none_missing") & F.col("ints"), "int64")

@@ -165,7 +165,7 @@ def infer_column_types(source_files: DataFrame, lines: DataFrame) -> DataFrame:
     cells = column_cells(lines)
     c = F.col("cell")
     stats = cells.groupBy("file_id", "column_position").agg(
-        F.bool_and(F.col("missing") | strip_blanks(c).rlike(NUMBER_PATTERN)).alias("numeric"),
+        F.bool_and(F.col("missing") | c.rlike(NUMBER_PATTERN)).alias("numeric"),
         F.bool_and(F.col("missing") | c.isin(*BOOLEAN_WORDS)).alias("boolean"),
         F.count_if(~F.col("missing")).alias("present"))
     heads = source_files.select("file_id", F.posexplode("headers").alias("column_position", "column_name"))
@@ -189,4 +189,4 @@ def layout_inventory(source_files: DataFrame, lines: DataFrame, fields: tuple[Fi
 
 
 def is_integer_text(c: Column) -> Column:
-    return strip_blanks(c).rlike(INTEGER_PATTERN)
+    return c.rlike(INTEGER_PATTERN)
