@@ -29,8 +29,8 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-#: Pieces and token pairs that a process remembers.
-REMEMBERED = 300_000
+#: Pieces and token pairs that a process remembers: about 250 MB and 50 MB.
+PIECES_KEPT, PAIRS_KEPT = 900_000, 400_000
 #: Characters that are split into pieces at a time.
 PORTION = 1_000_000
 
@@ -41,7 +41,8 @@ class Vocabulary:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.longest = max(map(len, ranks))
+        #: Every ending of a token; its rank if it is a token too, else -1.
+        self.endings = {t[i:]: -1 for t in ranks for i in range(len(t))} | ranks
         self.halves: dict[int, tuple[int, int] | None] = {}
         self.neighbours: dict[tuple[int, int], bool] = {}
 
@@ -83,7 +84,7 @@ class Vocabulary:
 
     def can_follow(self, a: int, b: int) -> bool:
         """Whether ``b`` can be the token after ``a``, or the first one if ``a`` is -1."""
-        if len(self.neighbours) >= REMEMBERED:
+        if len(self.neighbours) >= PAIRS_KEPT:
             self.neighbours.clear()
         holds = self.neighbours[a, b] = self.arises(b) and (a < 0 or self.border_holds(a, b))
         return holds
@@ -99,16 +100,17 @@ class PrefixTable:
     def append(self, more: bytes) -> None:
         v, start = self.vocabulary, len(self.data)
         self.data = data = self.data + more
-        ranks, last, known, longest = v.ranks, self.last, v.neighbours, v.longest
+        endings, last, known = v.endings, self.last, v.neighbours
         for end in range(start + 1, len(data) + 1):
-            for begin in range(end - longest if end > longest else 0, end):
-                if (part := data[begin:end]) in ranks:
-                    pair = last[begin], ranks[part]
+            for begin in range(end - 1, -1, -1):
+                token = endings.get(data[begin:end])
+                if token is None:
+                    raise ValueError(f"the vocabulary can't encode byte {data[end - 1]}")
+                if token >= 0:
+                    pair = last[begin], token
                     if known[pair] if pair in known else v.can_follow(*pair):
-                        last.append(pair[1])
+                        last.append(token)
                         break
-            else:
-                raise ValueError(f"the vocabulary has no token for byte {data[end - 1]}")
 
     def replace(self, start: int, end: int, new: bytes) -> None:
         """Replace ``data[start:end]``; prefixes that end before ``start`` keep their tokens."""
@@ -130,6 +132,7 @@ class Codec:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.vocabulary, self.known = Vocabulary(ranks), {}
+        self.names = {rank: str(rank) for rank in ranks.values()}
 
     def learn(self, pieces: set[str]) -> None:
         """Encode new pieces in sorted order: each starts from the prefix it shares with the one before."""
@@ -145,7 +148,7 @@ class Codec:
     def encode(self, texts: list[str]) -> list[list[int]]:
         """Token ids of each text."""
         split = [PIECES.findall(t) for t in texts]
-        if len(self.known) > REMEMBERED:
+        if len(self.known) > PIECES_KEPT:
             self.known.clear()
         self.learn(set().union(*split).difference(self.known))
         return [list(chain.from_iterable(map(self.known.__getitem__, pieces))) for pieces in split]
@@ -198,7 +201,7 @@ def round_trip(text: Column, rank_file: str | None = None) -> Column:
     def digest(texts: pa.Array) -> pa.Array:
         codec, out = load_codec(rank_file), []
         for ids in chain.from_iterable(map(codec.encode, portions(texts))):
-            out.append({"n_tokens": len(ids), "ids_sha256": hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(),
+            out.append({"n_tokens": len(ids), "ids_sha256": hashlib.sha256(",".join(map(codec.names.__getitem__, ids)).encode()).hexdigest(),
                         "decoded_sha256": hashlib.sha256(codec.decode(ids)).hexdigest()})
         return pa.array(out, pa.struct([("n_tokens", pa.int64()), ("ids_sha256", pa.string()), ("decoded_sha256", pa.string())]))
     return F.arrow_udf(digest, "n_tokens long, ids_sha256 string, decoded_sha256 string")(text)
