@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pvfleet.llm.texts import read_table, whole_row
+from pvfleet.llm.texts import read_table, row_key, whole_row
 from pvfleet.session import run_folder, write_table
 
 #: Kinds in the order that breaks ties between spans with one start.
@@ -116,7 +116,7 @@ def redact_secrets(docs: DataFrame, work: str, placeholder: str = "[secret]") ->
     if there, is set to the new length.  All rows and columns stay; texts without
     live secrets are unchanged, null ones stay null.  ``work`` is a new folder for the scan.
     """
-    key = F.xxhash64("doc_id", "text")
+    key = row_key(docs)
     scanned = (docs.select(key.alias("row_id"), F.col("doc_id").alias("repository"), F.col("source").alias("owner"),
                            candidates(F.col("text")).alias("found")))
     scanned = write_table(scanned.where(F.size("found") > 0), work).dropDuplicates(["row_id"])

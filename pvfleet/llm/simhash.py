@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pvfleet.llm.components import connected_components
-from pvfleet.llm.texts import read_table, whole_row
+from pvfleet.llm.texts import read_table, row_key, whole_row
 from pvfleet.session import run_folder, write_table
 
 BITS = 64
@@ -165,15 +165,11 @@ def keep_one_of_each(docs: DataFrame, words: int, radius: int) -> DataFrame:
 
     Columns stay as they are.  Of repeated rows one stays; of a group without ids, one row.
     """
-    prints = docs.select("doc_id", fingerprints(words)("text").alias("fp"))
+    prints = docs.select("doc_id", row_key(docs).alias("key"), fingerprints(words)("text").alias("fp"))
     prints = write_table(prints, run_folder(docs.sparkSession, "simhash_prints"))
     first = (near_duplicates(prints, radius).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-             .groupBy("group_fp").agg(F.min(F.struct("doc_id", "fp")).alias("first")).select("first.*"))
-    printed = docs.select("doc_id", whole_row(docs))
-    chosen = printed.join(first, printed["doc_id"].eqNullSafe(first["doc_id"])).select(first["doc_id"], "fp", "row")
-    # A repeated id may have other texts too: the row with the group's fingerprint is meant.
-    same = chosen.where(fingerprints(words)("row.text") == F.col("fp"))
-    return same.dropDuplicates(["doc_id", "fp"]).select("row.*")
+             .groupBy("group_fp").agg(F.min("key").alias("key")).select("key"))
+    return docs.select(row_key(docs).alias("key"), whole_row(docs)).join(first, "key").dropDuplicates(["key"]).select("row.*")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,3 +21,8 @@ def word_count(text: Column) -> Column:
 def whole_row(docs: DataFrame) -> Column:
     """All columns of ``docs`` as one struct, so that added columns can't clash with them."""
     return F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row")
+
+
+def row_key(docs: DataFrame) -> Column:
+    """A digest of id and text: rows with one key are the same document."""
+    return F.md5(F.concat(F.coalesce(docs["doc_id"].cast("string"), F.lit("-")), F.lit(" "), F.coalesce(docs["text"], F.lit(""))))
