@@ -26,8 +26,8 @@ DICTIONARY_FRAME = 0x184D2A5D
 #: An empty skippable frame: Spark's text writer puts it between records, and Zstandard readers pass over it.
 SEPARATOR = struct.pack("<II", 0x184D2A50, 0)
 DICTIONARY_BYTES = 64 * 1024
-#: Payload bytes that the dictionary is built from, and payload bytes of one archive.
-SAMPLE_BYTES, ARCHIVE_BYTES = 4 * 2**20, 32 * 2**20
+#: Bytes of records that the dictionary is built from.
+SAMPLE_BYTES = 4 * 2**20
 #: Equal payloads of at least this size are stored once.
 REVISIT_BYTES = 1000
 EPOCH = "1970-01-01T00:00:00Z"
@@ -96,17 +96,14 @@ def archive_frames(records: Iterator[bytes]) -> Iterator[bytes]:
         yield press.compress(r)
 
 
-def write_archives(marked: DataFrame, folder: str, archive_bytes: int = ARCHIVE_BYTES) -> None:
-    """Write the pages of ``mark_revisits`` to archives of about ``archive_bytes`` of payload each in ``folder``."""
-    size = marked.agg(F.sum(F.octet_length("payload"))).first()[0] or 0
-
+def write_archives(marked: DataFrame, folder: str) -> None:
+    """Write the pages of ``mark_revisits`` to archives in ``folder``, one for each partition."""
     def press(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (record(*(c[i].as_py() for c in b.columns)) for b in batches for i in range(b.num_rows))
         for frame in archive_frames(records):
             yield pa.RecordBatch.from_arrays([pa.array([frame], pa.binary())], ["frame"])
 
-    spread = marked.repartition(1 + size // archive_bytes, F.xxhash64("page_id", "digest"))
-    frames = spread.mapInArrow(press, "frame binary")
+    frames = marked.mapInArrow(press, "frame binary")
     # The cast keeps the bytes as they are, and the writer copies them.
     frames.select(F.col("frame").cast("string").alias("value")).write.option("lineSep", SEPARATOR.decode()).text(folder)
 
