@@ -98,16 +98,18 @@ def next_lower(keys: DataFrame) -> DataFrame:
 
 
 def with_next(docs: DataFrame) -> DataFrame:
-    """Add ``next_text`` and ``next_vector`` to ``doc_id, text, vector``: those of the next row.
+    """``doc_id, text`` with their ``vector``, and ``next_text`` and ``next_vector`` of the next row.
 
     Rows go by descending ``doc_id``, null last, then by text; the first follows the last.
     """
     nowhere = F.lit(-(2**62))
-    celled = docs.withColumn("cell", F.coalesce(F.floor(F.col("doc_id") / CELL), nowhere))
+    celled = docs.select("doc_id", "text", F.coalesce(F.floor(F.col("doc_id") / CELL), nowhere).alias("cell"))
     order = Window.partitionBy("cell").orderBy(F.col("doc_id").desc_nulls_last(), "text")
-    ordered = (celled.withColumn("place", F.row_number().over(order))
+    # The first row of each cell is picked before its vector is computed: few rows get one twice.
+    heads = (celled.withColumn("place", F.row_number().over(order)).where("place = 1")
+             .select(F.col("cell").alias("next_key"), F.struct("text", paragraph_vectors(F.col("text")).alias("vector")).alias("head")))
+    ordered = (celled.withColumn("vector", paragraph_vectors(F.col("text")))
                .withColumn("ahead", F.lead(F.struct("text", "vector")).over(order)))
-    heads = ordered.where("place = 1").select(F.col("cell").alias("next_key"), F.struct("text", "vector").alias("head"))
     cells = docs.select(F.coalesce(F.floor(F.col("doc_id") / CELL), nowhere).alias("key")).distinct()
     highest = F.lit(cells.agg(F.max("key")).first()[0]).cast("long")
     follows = (next_lower(cells).select(F.col("key").alias("cell"), F.coalesce("next_key", highest).alias("next_key"))
@@ -123,7 +125,7 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     The edited text has its last third replaced by the beginning of the next document.
     """
     docs = read_table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rows = with_next(docs.withColumn("vector", paragraph_vectors(docs["text"])))
+    rows = with_next(docs)
     size = F.length("text")
     cut = F.floor(size / 3).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), size - cut), F.substring("next_text", F.lit(1), cut))
