@@ -51,10 +51,11 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), share
     here_on = filling.rowsBetween(Window.currentRow, Window.unboundedFollowing)
     left = (F.lit(float(share)) * F.sum("source_size").over(everything)
             - F.lit(float(most)) * F.coalesce(F.sum("source_size").over(before), F.lit(0)))
-    ranked = weighed.withColumn("level", left / F.sum("weight").over(here_on))
+    ranked = (weighed.withColumn("level", left / F.sum("weight").over(here_on))
+              .withColumn("place", F.row_number().over(filling)))
     # The level holds from the first source that it doesn't fill; if all are full, there is none.
     open_level = F.min(F.when(F.col("level") * F.col("weight") <= most * F.col("source_size"),
-                              F.struct(F.col("source_size") / F.col("weight"), F.col("level")))).over(everything)
+                              F.struct("place", "level"))).over(everything)
     return ranked.select(
         "source", "source_size",
         F.coalesce(F.least(most * F.col("source_size"), open_level["level"] * F.col("weight")),

@@ -13,7 +13,8 @@ shard stream through it to find each place where one occurs.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain, groupby
 
 import ahocorasick
 import numpy as np
@@ -128,25 +129,40 @@ def locate(stretches: list[tuple[list[bytes], list[int], list[int], list[int]]])
 
 
 def shard_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Run ``locate`` on rows sorted by anchor, over as many whole anchors at a time as ``SHARD_WORDS`` allow."""
-    def result(held: list) -> pa.RecordBatch:
-        columns = list(zip(*locate(held))) or [()] * 4
+    """``id, tag, start, end`` of the words to remove, from stretches sorted by anchor.
+
+    Where all stretches around an anchor are equal, all their windows recur in the
+    same documents, and there is nothing to search.  The others are located over as
+    many whole anchors at a time as ``SHARD_WORDS`` allow.
+    """
+    def result(found: Iterable[tuple[int, int, int, int]]) -> pa.RecordBatch:
+        columns = list(zip(*found)) or [()] * 4
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int16(), pa.int32(), pa.int32()))],
                                           ["id", "tag", "start", "end"])
-    held, size, last = [], 0, None
-    for batch in batches:
-        for anchor, words, *places in zip(*(c.to_pylist() for c in batch.columns)):
-            if size >= SHARD_WORDS and anchor != last:
-                yield result(held)
-                held, size = [], 0
-            held.append((words.split(b" "), *places))
-            size, last = size + len(held[-1][0]), anchor
-    yield result(held)
+
+    rows = (row for b in batches for row in zip(*(c.to_pylist() for c in b.columns)))
+    held, size, plain = [], 0, []
+    for _, group in groupby(rows, lambda row: row[0]):
+        texts: dict[bytes, tuple[list, list, list]] = {}
+        for _, words, *places in group:
+            for own, more in zip(texts.setdefault(words, ([], [], [])), places):
+                own.extend(more)
+        if len(texts) == 1:
+            (words, (ids, tags, starts)), = texts.items()
+            first, length = min(ids), words.count(b" ") + 1
+            plain += [(i, t, s, s + length) for i, t, s in zip(ids, tags, starts) if i > first]
+        else:
+            held += [(words.split(b" "), *places) for words, places in texts.items()]
+            size += sum(len(h[0]) for h in held[-len(texts):])
+        if size + len(plain) >= SHARD_WORDS:
+            yield result(chain(plain, locate(held)))
+            held, size, plain = [], 0, []
+    yield result(chain(plain, locate(held)))
 
 
 def keyed(docs: DataFrame) -> DataFrame:
     """``id, tag, text``: two texts with one id are told apart by a tag."""
-    return docs.select(F.coalesce("doc_id", F.lit(LAST)).alias("id"), (F.xxhash64("text") % 2**15).cast("short").alias("tag"), "text")
+    return docs.select(F.coalesce("doc_id", F.lit(LAST)).alias("id"), F.xxhash64("text").bitwiseAND(2**15 - 1).cast("short").alias("tag"), "text")
 
 
 def repeated_ranges(docs: DataFrame) -> DataFrame:
@@ -188,9 +204,9 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     Each row of ``docs`` has one in the result; null and empty texts have no words.
     """
     cut = F.arrow_udf(kept_words, "n_words long, n_removed long, kept string")
-    marked = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(LAST)).alias("id"), (F.xxhash64("text") % 2**15).cast("short").alias("tag"))
-    return marked.join(repeated_ranges(docs), ["id", "tag"], "left").select(
-        "doc_id", cut("text", "ranges").alias("c")).select("doc_id", "c.*")
+    # The same columns of the same rows are dealt out in the same way for the ranges: Spark shuffles the texts once.
+    marked = keyed(docs).join(repeated_ranges(docs), ["id", "tag"], "left")
+    return marked.select(F.when(F.col("id") < LAST, F.col("id")).alias("doc_id"), cut("text", "ranges").alias("c")).select("doc_id", "c.*")
 
 
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:

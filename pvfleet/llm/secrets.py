@@ -145,9 +145,12 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
                           F.col("source").alias("owner"), candidates(F.col("text")).alias("found"))
     judged = judge_secrets(write_table(scanned, run_folder(spark, "document_secrets")))
     base = F.filter("secrets", lambda s: s["kind"] < KINDS.index("opaque"))
-    counts = [F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{KINDS[k]}") for k in range(3)]
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+
     return judged.select(
-        F.col("repository").alias("doc_id"), *counts, F.sha2(spans_text(base), 256).alias("base_sha256"),
+        F.col("repository").alias("doc_id"), *map(count, KINDS[:3]), F.sha2(spans_text(base), 256).alias("base_sha256"),
         spans_text(F.col("secrets")).alias("spans"),
         F.size(F.filter("secrets", lambda s: s["live"])).cast("long").alias("n_live"),
         F.size(F.filter("secrets", lambda s: ~s["live"])).cast("long").alias("n_copied"))

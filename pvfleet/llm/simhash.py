@@ -75,7 +75,7 @@ def join_members(members: np.ndarray, radius: int) -> list[tuple[int, int]]:
     A search from member to member: each is linked once, when first reached,
     so there are fewer links than members, however close these lie.
     """
-    rest, links = members, []
+    rest, links = members.view(np.uint64), []  # bits of signed numbers aren't counted as they stand
     while len(rest):
         ahead, rest = [rest[0]], rest[1:]
         while ahead and len(rest):
@@ -83,7 +83,7 @@ def join_members(members: np.ndarray, radius: int) -> list[tuple[int, int]]:
             near = np.bitwise_count(rest ^ here) <= radius
             if near.any():
                 reached = rest[near]
-                links += [(int(here), int(x)) for x in reached]
+                links += [(signed(int(here)), signed(int(x))) for x in reached]
                 ahead.extend(reached)
                 rest = rest[~near]
     return links
