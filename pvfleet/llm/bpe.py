@@ -29,8 +29,8 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-#: Pieces and token pairs that a process remembers: about 250 MB and 50 MB.
-PIECES_KEPT, PAIRS_KEPT = 900_000, 400_000
+#: Pieces and token pairs that a process remembers: about 100 MB and 30 MB.
+PIECES_KEPT, PAIRS_KEPT = 350_000, 250_000
 #: Characters that are split into pieces at a time.
 PORTION = 1_000_000
 
