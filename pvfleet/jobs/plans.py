@@ -7,7 +7,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pvfleet.jobs.common import publish
 from pvfleet.plans import ingest
 from pvfleet.plans.parse import plan_entries, plan_overview as overview
 from pvfleet.plans.resolve import resolve_entries
@@ -60,8 +59,8 @@ def plan_to_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _docs(spark, data_dir)
     refused = plan_entries(docs).where(F.col("error").isNotNull()).select("reply_id", "error")
     write_table(refused, os.path.join(folder, "refused"))
-    lines = uploads.distinct_lines(read_table(spark, data_dir, "meter_lines"))
+    lines = read_table(spark, data_dir, "meter_lines")
     daily = ingest.plan_daily(_paired(spark, data_dir), read_table(spark, data_dir, "source_files"), lines,
                               folder=folder)
     written = write_table(daily.select(*PLAN_ROLLUP_COLUMNS), os.path.join(folder, "daily"), ["reply_id"])
-    return publish(written.select(*PLAN_ROLLUP_COLUMNS))
+    return written.select(*PLAN_ROLLUP_COLUMNS)

@@ -7,51 +7,51 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pvfleet.jobs.common import publish
-from pvfleet.jobs.telemetry import daily_stages
+from pvfleet.jobs.telemetry import energy_slots, merged_readings
 from pvfleet.operators import fleet, quality, reports
+from pvfleet.pipeline import build_stages
 from pvfleet.session import run_folder, write_table
 from pvfleet.sources.telemetry import read_table
 
 
 def _daily(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
-    return daily_stages(spark, data_dir, job).get("aggregated")
+    """Daily energy of each source, kept as a table: a report reads it more than once."""
+    return write_table(energy_slots(spark, data_dir).get("aggregated"), run_folder(spark, job))
 
 
 def energy_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Energy, period range and row count per source and for the whole daily rollup."""
-    return publish(reports.energy_summary(_daily(spark, data_dir, "energy_summary")))
+    return reports.energy_summary(_daily(spark, data_dir, "energy_summary"))
 
 
 def alignment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count, time range and total energy of the aligned stage."""
-    aligned = daily_stages(spark, data_dir, "alignment_summary").get("aligned")
-    return publish(reports.alignment_summary(aligned))
+    return reports.alignment_summary(energy_slots(spark, data_dir).get("aligned"))
 
 
 def production_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positive daily production per source with the total of all rows."""
-    return publish(reports.production_series(_daily(spark, data_dir, "production_series")))
+    return reports.production_series(_daily(spark, data_dir, "production_series"))
 
 
 def monthly_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by source energy matrix in long form, absent cells 0."""
-    return publish(reports.monthly_pivot(_daily(spark, data_dir, "monthly_pivot")))
+    return reports.monthly_pivot(_daily(spark, data_dir, "monthly_pivot"))
 
 
 def source_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Energy per source and percent of the grand total."""
-    return publish(reports.source_share(_daily(spark, data_dir, "source_share")))
+    return reports.source_share(_daily(spark, data_dir, "source_share"))
 
 
 def weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean positive daily energy per source and weekday."""
-    return publish(reports.weekday_profile(_daily(spark, data_dir, "weekday_profile")))
+    return reports.weekday_profile(_daily(spark, data_dir, "weekday_profile"))
 
 
 def energy_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thirty-bin histogram of positive daily energy per source."""
-    return publish(reports.energy_histogram(_daily(spark, data_dir, "energy_histogram")))
+    return reports.energy_histogram(_daily(spark, data_dir, "energy_histogram"))
 
 
 REPORTS = {
@@ -70,7 +70,7 @@ def write_report_bundle(daily: DataFrame, folder: str) -> DataFrame:
     return ``report, row_count`` counted from the written tables."""
     counts = []
     for name, build in REPORTS.items():
-        written = write_table(publish(build(daily)), os.path.join(folder, name))
+        written = write_table(build(daily), os.path.join(folder, name))
         counts.append(written.agg(F.lit(name).alias("report"), F.count(F.lit(1)).alias("row_count")))
     out = counts[0]
     for c in counts[1:]:
@@ -81,7 +81,7 @@ def write_report_bundle(daily: DataFrame, folder: str) -> DataFrame:
 def report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """All reports from one daily rollup, written into one folder."""
     folder = run_folder(spark, "report_bundle")
-    daily = daily_stages(spark, data_dir, "report_bundle").get("aggregated")
+    daily = write_table(build_stages(merged_readings(spark, data_dir)).get("aggregated"), os.path.join(folder, "daily"))
     return write_report_bundle(daily, os.path.join(folder, "reports"))
 
 
@@ -92,12 +92,12 @@ def validate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percent missing per column of the inverter landing table."""
-    return publish(quality.missing_by_column(read_table(spark, data_dir, "inverter_log")))
+    return quality.missing_by_column(read_table(spark, data_dir, "inverter_log"))
 
 
 def coverage_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time range and energy coverage per source of the inverter landing table."""
-    return publish(quality.coverage_by_source(read_table(spark, data_dir, "inverter_log")))
+    return quality.coverage_by_source(read_table(spark, data_dir, "inverter_log"))
 
 
 def quarantine_invalid_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,12 +115,12 @@ def repeated_rows_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late arrivals per source and reading day."""
-    return publish(quality.late_rows(read_table(spark, data_dir, "inverter_log")))
+    return quality.late_rows(read_table(spark, data_dir, "inverter_log"))
 
 
 def site_daily_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Energy, reporting sources and readings per site and day."""
-    return publish(fleet.site_daily_energy(read_table(spark, data_dir, "inverter_log")))
+    return fleet.site_daily_energy(read_table(spark, data_dir, "inverter_log"))
 
 
 def distinct_sources_per_day_approx(spark: SparkSession, data_dir: str) -> DataFrame:

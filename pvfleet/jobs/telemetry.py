@@ -7,7 +7,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pvfleet.jobs.common import publish
 from pvfleet.operators.asof import nearest_asof
 from pvfleet.operators.dedupe import first_per_timestamp
 from pvfleet.operators.enrich import Feed, enrich_environment, enrich_irradiance
@@ -29,9 +28,14 @@ def _feeds(spark: SparkSession, data_dir: str) -> tuple[Feed, Feed]:
 
 
 def merged_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Inverter readings with nearest weather and irradiance (arrival time kept for ordering)."""
+    """Inverter readings with nearest weather and irradiance (arrival time kept for ordering).
+
+    Fails when there is no inverter reading.
+    """
     weather, irradiance = _feeds(spark, data_dir)
     readings = logger_readings(read_table(spark, data_dir, "inverter_log"))
+    if readings.isEmpty():
+        raise ValueError("no inverter data: the inverter log is empty")
     return merge_readings([readings], [weather], irradiance, TOLERANCE)
 
 
@@ -40,6 +44,13 @@ def daily_stages(spark: SparkSession, data_dir: str, job: str = "daily") -> Stag
     return keep_stages(merged_readings(spark, data_dir), run_folder(spark, job), "1D", GRID)
 
 
+def energy_slots(spark: SparkSession, data_dir: str) -> Stages:
+    """The stages with energy only: weather doesn't change it, so none is joined and nothing is written."""
+    readings = logger_readings(read_table(spark, data_dir, "inverter_log")).select(
+        "source_id", "timestamp", "energy", "received_at")
+    return build_stages(merge_readings([readings]), "1D", GRID)
+
+
 def dedupe_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather feed reduced to its first row (smallest ``seq``) per timestamp."""
     weather = read_table(spark, data_dir, "weather_obs")
@@ -52,7 +63,7 @@ def nearest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     inverter = read_table(spark, data_dir, "inverter_log")
     weather = Feed(weather_feed(read_table(spark, data_dir, "weather_obs")))
     cols = ["ambient_temp", "wind_speed", "humidity"]
-    return publish(nearest_asof(inverter, weather.deduplicated(cols), TOLERANCE, value_cols=cols))
+    return nearest_asof(inverter, weather.deduplicated(cols), TOLERANCE, value_cols=cols)
 
 
 def environment_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,29 +73,29 @@ def environment_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     weather = Feed(weather_feed(read_table(spark, data_dir, "weather_obs")))
     irr = read_table(spark, data_dir, "irradiance_obs")
     as_env = Feed(irr.select("seq", "timestamp", "ghi", "dni", "poa_irradiance"))
-    return publish(enrich_environment(readings, [weather, as_env], TOLERANCE))
+    return enrich_environment(readings, [weather, as_env], TOLERANCE)
 
 
 def irradiance_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings with ``irradiance`` (the sensor's ``ghi``) from the nearest sensor row."""
     readings = read_table(spark, data_dir, "inverter_log").select(*READING_COLUMNS)
     irr = Feed(irradiance_feed(read_table(spark, data_dir, "irradiance_obs")))
-    return publish(enrich_irradiance(readings, irr, TOLERANCE))
+    return enrich_irradiance(readings, irr, TOLERANCE)
 
 
 def merged_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merged stage: one row per inverter reading, weather and irradiance attached."""
-    return publish(build_stages(merged_readings(spark, data_dir)).get("merged"))
+    return build_stages(merged_readings(spark, data_dir)).get("merged")
 
 
 def aligned_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merged readings aligned to 15-minute slots per source."""
-    return publish(build_stages(merged_readings(spark, data_dir)).get("aligned"))
+    return build_stages(merged_readings(spark, data_dir)).get("aligned")
 
 
 def daily_plant_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily energy and mean conditions per source, with all three stages kept as tables."""
-    return publish(daily_stages(spark, data_dir, "daily_plant_rollup").get("aggregated"))
+    return daily_stages(spark, data_dir, "daily_plant_rollup").get("aggregated")
 
 
 def daily_energy_with_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,13 +109,13 @@ def daily_energy_with_temperature(spark: SparkSession, data_dir: str) -> DataFra
     weather = Feed(weather_feed(read_table(spark, data_dir, "weather_obs")), columns=("ambient_temp",))
     merged = merge_readings([readings], [weather], None, TOLERANCE)
     daily = build_stages(merged).get("aggregated")
-    return publish(daily.select("timestamp", "source_id", "energy", "ambient_temp", "observation_count"))
+    return daily.select("timestamp", "source_id", "energy", "ambient_temp", "observation_count")
 
 
 def _rollup(freq: str):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
         aligned = build_stages(merged_readings(spark, data_dir)).aligned
-        return publish(rollup_period(aligned, freq))
+        return rollup_period(aligned, freq)
     job.__doc__ = f"Rollup of the aligned 15-minute slots per source and period {freq!r}."
     return job
 
@@ -123,7 +134,7 @@ for _name in ("rollup_hourly", "rollup_six_hour", "rollup_weekly", "rollup_week_
 
 def stage_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sizes and energy totals of the three kept stages of one daily run."""
-    return publish(energy_totals(daily_stages(spark, data_dir, "stage_outputs")))
+    return energy_totals(daily_stages(spark, data_dir, "stage_outputs"))
 
 
 def sink_csv(spark: SparkSession, data_dir: str, stage: str = "aggregated") -> DataFrame:
@@ -135,4 +146,4 @@ def sink_csv(spark: SparkSession, data_dir: str, stage: str = "aggregated") -> D
         folder = os.path.join(os.path.dirname(folder), "aggregated")
         write_stage_csv(stages, folder, "aggregated")
     from pvfleet.sources.sinks import read_stage_csv
-    return publish(read_stage_csv(spark, folder, "aggregated"))
+    return read_stage_csv(spark, folder, "aggregated")

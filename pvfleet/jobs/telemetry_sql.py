@@ -72,11 +72,11 @@ def rollup_sql(period_expr: str) -> str:
     return f"""
 WITH {_FEEDS}, {_MERGED}, {_ALIGNED}
 SELECT CAST(period AS TIMESTAMP) AS timestamp, source_id,
-       round(sum(energy) + 1e-9, 6) AS energy,
-       round(avg(dc_voltage) + 1e-9, 6) AS dc_voltage, round(avg(module_temp) + 1e-9, 6) AS module_temp,
+       sum(energy) AS energy,
+       avg(dc_voltage) AS dc_voltage, avg(module_temp) AS module_temp,
        arg_min(status, timestamp) FILTER (WHERE status IS NOT NULL) AS status,
-       round(avg(ambient_temp) + 1e-9, 6) AS ambient_temp, round(avg(wind_speed) + 1e-9, 6) AS wind_speed,
-       round(avg(humidity) + 1e-9, 6) AS humidity, round(avg(irradiance) + 1e-9, 6) AS irradiance,
+       avg(ambient_temp) AS ambient_temp, avg(wind_speed) AS wind_speed,
+       avg(humidity) AS humidity, avg(irradiance) AS irradiance,
        CAST(count(*) AS BIGINT) AS observation_count
 FROM (SELECT *, {period_expr} AS period FROM aligned)
 GROUP BY source_id, period
@@ -96,26 +96,26 @@ YEARLY_ROLLUP = rollup_sql("date_trunc('year', timestamp)")
 DAILY_ENERGY_WITH_TEMPERATURE = f"""
 WITH {_FEEDS}, {_MERGED}, {_ALIGNED}
 SELECT CAST(CAST(timestamp AS DATE) AS TIMESTAMP) AS timestamp, source_id,
-       round(sum(energy) + 1e-9, 6) AS energy, round(avg(ambient_temp) + 1e-9, 6) AS ambient_temp,
+       sum(energy) AS energy, avg(ambient_temp) AS ambient_temp,
        CAST(count(*) AS BIGINT) AS observation_count
 FROM aligned GROUP BY 1, 2
 """
 
 MERGED_STAGE = f"""
 WITH {_FEEDS}, {_MERGED}
-SELECT source_id, timestamp, round(energy + 1e-9, 6) AS energy, round(dc_voltage + 1e-9, 6) AS dc_voltage,
-       round(module_temp + 1e-9, 6) AS module_temp, status, round(ambient_temp + 1e-9, 6) AS ambient_temp,
-       round(wind_speed + 1e-9, 6) AS wind_speed, round(humidity + 1e-9, 6) AS humidity,
-       round(irradiance + 1e-9, 6) AS irradiance
+SELECT source_id, timestamp, energy AS energy, dc_voltage AS dc_voltage,
+       module_temp AS module_temp, status, ambient_temp AS ambient_temp,
+       wind_speed AS wind_speed, humidity AS humidity,
+       irradiance AS irradiance
 FROM merged
 """
 
 ALIGN_TO_GRID = f"""
 WITH {_FEEDS}, {_MERGED}, {_ALIGNED}
-SELECT source_id, timestamp, round(energy + 1e-9, 6) AS energy, round(dc_voltage + 1e-9, 6) AS dc_voltage,
-       round(module_temp + 1e-9, 6) AS module_temp, status, round(ambient_temp + 1e-9, 6) AS ambient_temp,
-       round(wind_speed + 1e-9, 6) AS wind_speed, round(humidity + 1e-9, 6) AS humidity,
-       round(irradiance + 1e-9, 6) AS irradiance
+SELECT source_id, timestamp, energy AS energy, dc_voltage AS dc_voltage,
+       module_temp AS module_temp, status, ambient_temp AS ambient_temp,
+       wind_speed AS wind_speed, humidity AS humidity,
+       irradiance AS irradiance
 FROM aligned
 """
 
@@ -127,15 +127,15 @@ SELECT seq, station_id, timestamp, ambient_temp, wind_speed, humidity FROM (
 
 NEAREST_WEATHER = f"""
 WITH {_FEEDS}
-SELECT i.*, round(w.ambient_temp + 1e-9, 6) AS ambient_temp, round(w.wind_speed + 1e-9, 6) AS wind_speed,
-       round(w.humidity + 1e-9, 6) AS humidity
+SELECT i.*, w.ambient_temp AS ambient_temp, w.wind_speed AS wind_speed,
+       w.humidity AS humidity
 FROM inverter_log i LEFT JOIN wx_pick w ON w.t = i.timestamp
 """
 
 IRRADIANCE_ENRICHMENT = f"""
 WITH {_FEEDS}
-SELECT i.source_id, i.timestamp, round(i.energy + 1e-9, 6) AS energy, round(i.dc_voltage + 1e-9, 6) AS dc_voltage,
-       round(i.module_temp + 1e-9, 6) AS module_temp, i.status, round(r.irradiance + 1e-9, 6) AS irradiance
+SELECT i.source_id, i.timestamp, i.energy AS energy, i.dc_voltage AS dc_voltage,
+       i.module_temp AS module_temp, i.status, r.irradiance AS irradiance
 FROM inverter_log i LEFT JOIN irr_pick r ON r.t = i.timestamp
 """
 
@@ -153,11 +153,11 @@ env_pick AS (
     FROM lt JOIN irr_env e ON e.timestamp BETWEEN lt.timestamp - INTERVAL 15 MINUTE
                                             AND lt.timestamp + INTERVAL 15 MINUTE)
   WHERE rk = 1)
-SELECT i.source_id, i.timestamp, round(i.energy + 1e-9, 6) AS energy, round(i.dc_voltage + 1e-9, 6) AS dc_voltage,
-       round(i.module_temp + 1e-9, 6) AS module_temp, i.status,
-       round(w.ambient_temp + 1e-9, 6) AS ambient_temp, round(w.wind_speed + 1e-9, 6) AS wind_speed,
-       round(w.humidity + 1e-9, 6) AS humidity, round(e.ghi + 1e-9, 6) AS ghi, round(e.dni + 1e-9, 6) AS dni,
-       round(e.poa_irradiance + 1e-9, 6) AS poa_irradiance
+SELECT i.source_id, i.timestamp, i.energy AS energy, i.dc_voltage AS dc_voltage,
+       i.module_temp AS module_temp, i.status,
+       w.ambient_temp AS ambient_temp, w.wind_speed AS wind_speed,
+       w.humidity AS humidity, e.ghi AS ghi, e.dni AS dni,
+       e.poa_irradiance AS poa_irradiance
 FROM inverter_log i
 LEFT JOIN wx_pick w ON w.t = i.timestamp
 LEFT JOIN env_pick e ON e.t = i.timestamp
@@ -167,11 +167,11 @@ STAGE_OUTPUTS = f"""
 WITH {_FEEDS}, {_MERGED}, {_ALIGNED},
 daily AS (SELECT CAST(CAST(timestamp AS DATE) AS TIMESTAMP) AS d, source_id, sum(energy) AS energy
           FROM aligned GROUP BY 1, 2)
-SELECT 'merged' AS stage, CAST(count(*) AS BIGINT) AS row_count, round(sum(energy) + 1e-9, 6) AS energy_total FROM merged
+SELECT 'merged' AS stage, CAST(count(*) AS BIGINT) AS row_count, sum(energy) AS energy_total FROM merged
 UNION ALL
-SELECT 'aligned', CAST(count(*) AS BIGINT), round(sum(energy) + 1e-9, 6) FROM aligned
+SELECT 'aligned', CAST(count(*) AS BIGINT), sum(energy) FROM aligned
 UNION ALL
-SELECT 'aggregated', CAST(count(*) AS BIGINT), round(sum(energy) + 1e-9, 6) FROM daily
+SELECT 'aggregated', CAST(count(*) AS BIGINT), sum(energy) FROM daily
 """
 
 _DAILY = """

@@ -7,7 +7,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pvfleet.jobs.common import publish
 from pvfleet.jobs.telemetry import GRID, TOLERANCE
 from pvfleet.operators import reports
 from pvfleet.operators.enrich import Supplier, enrich_unowned
@@ -32,7 +31,7 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return uploads.distinct_lines(read_table(spark, data_dir, "meter_lines"))
+    return read_table(spark, data_dir, "meter_lines")
 
 
 def source_from_filename(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,8 +110,8 @@ def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logger readings and inverter-role file rows in one table by column name."""
     logger = logger_readings(read_table(spark, data_dir, "inverter_log"), with_arrival=False)
     files = _inverter_file_rows(spark, data_dir).select(*CANONICAL)
-    return publish(nan_to_null(_with_all_columns(logger).select(*CANONICAL)
-                               .unionByName(files)))
+    return nan_to_null(_with_all_columns(logger).select(*CANONICAL)
+                               .unionByName(files))
 
 
 def fleet_merged(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -140,7 +139,7 @@ def fleet_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily rollup of logger and uploaded inverter readings together; written as a table."""
     folder = run_folder(spark, "fleet_daily_rollup")
     daily = build_stages(fleet_merged(spark, data_dir, folder), "1D", GRID).get("aggregated")
-    return publish(write_table(daily, os.path.join(folder, "daily")))
+    return write_table(daily, os.path.join(folder, "daily"))
 
 
 def file_suppliers(catalog: DataFrame, std: DataFrame) -> list[Supplier]:
@@ -197,4 +196,4 @@ def files_to_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     write_csv(daily, os.path.join(folder, "daily"))
     back = read_csv(spark, os.path.join(folder, "daily"), FILE_ROLLUP_SCHEMA)
     write_table(reports.energy_summary(back), os.path.join(folder, "summary"))
-    return publish(back)
+    return back

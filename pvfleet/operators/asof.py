@@ -33,7 +33,7 @@ _CELL_OVERHEAD_BYTES = 48
 
 def _idiv(x, n: int):
     """Floor division of a BIGINT column by a positive constant, exact."""
-    return ((x - F.pmod(x, F.lit(n))).cast("decimal(20,0)") / F.lit(n)).cast("bigint")
+    return F.call_function("div", x - F.pmod(x, F.lit(n)), F.lit(n))
 
 
 @dataclass(frozen=True)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pvfleet.pipeline import STAGES, Stages
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
+EXACT_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 # Column types of the stages as written by the daily job.
 STAGE_SCHEMAS = {
@@ -22,36 +23,37 @@ STAGE_SCHEMAS = {
 }
 
 
-def write_csv(df: DataFrame, folder: str) -> None:
+#: What CSV needs so that text comes back as it was: quotes are doubled, and line breaks may stand in quotes.
+TEXT_OPTIONS = {"header": True, "quote": '"', "escape": '"', "multiLine": True,
+                "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+#: Stands for an empty cell while reading, so that it differs from empty text in quotes.
+MISSING = "\0missing"
+
+
+def write_csv(df: DataFrame, folder: str, timestamp_format: str = TIMESTAMP_FORMAT) -> None:
     """Write ``df`` as CSV part files with one header line each, replacing the folder.
 
-    Timestamps are written ``yyyy-MM-dd HH:mm:ss`` and NULL as an empty cell.
+    NULL is an empty cell, and empty text is a pair of quotes.
     """
-    (df.write.mode("overwrite")
-       .option("header", True)
-       .option("timestampNTZFormat", TIMESTAMP_FORMAT)
-       .option("nullValue", "")
-       .option("emptyValue", '""')
-       .option("ignoreLeadingWhiteSpace", False)
-       .option("ignoreTrailingWhiteSpace", False)
-       .csv(folder))
+    (df.write.mode("overwrite").options(**TEXT_OPTIONS, timestampNTZFormat=timestamp_format, nullValue="", emptyValue='""')
+     .csv(folder))
 
 
-def read_csv(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+def read_csv(spark: SparkSession, folder: str, schema: str, timestamp_format: str = TIMESTAMP_FORMAT) -> DataFrame:
     """Read CSV part files written by :func:`write_csv` with the given schema."""
-    return (spark.read.option("header", True)
-                 .option("timestampNTZFormat", TIMESTAMP_FORMAT)
-                 .schema(schema)
-                 .csv(folder))
+    return (spark.read.options(**TEXT_OPTIONS, timestampNTZFormat=timestamp_format, nullValue=MISSING, emptyValue="")
+            .schema(schema).csv(folder))
 
 
-def write_stage_csv(stages: Stages, folder: str, stage: str = "aggregated") -> None:
+def write_stage_csv(stages: Stages, folder: str, stage: str = "aggregated",
+                    timestamp_format: str = TIMESTAMP_FORMAT) -> None:
     """Write one stage (``merged``, ``aligned`` or ``aggregated``); other names fail."""
     if stage not in STAGES:
         raise ValueError(f"unknown stage {stage!r}; expected one of {', '.join(STAGES)}")
-    write_csv(stages.get(stage), folder)
+    write_csv(stages.get(stage), folder, timestamp_format)
 
 
-def read_stage_csv(spark: SparkSession, folder: str, stage: str = "aggregated") -> DataFrame:
+def read_stage_csv(spark: SparkSession, folder: str, stage: str = "aggregated",
+                   timestamp_format: str = TIMESTAMP_FORMAT) -> DataFrame:
     """Read a stage written by :func:`write_stage_csv` with its declared types."""
-    return read_csv(spark, folder, STAGE_SCHEMAS[stage])
+    return read_csv(spark, folder, STAGE_SCHEMAS[stage], timestamp_format)

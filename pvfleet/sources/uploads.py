@@ -67,7 +67,8 @@ def auto_map(headers: Column, fields: tuple[Field, ...] = FIELDS) -> Column:
 
         return F.aggregate(specs, state, per_field)
 
-    return F.aggregate(F.sequence(F.lit(0), F.size(headers) - 1), init, per_header)
+    positions = F.filter(F.sequence(F.lit(0), F.size(headers)), lambda i: i < F.size(headers))
+    return F.aggregate(positions, init, per_header)
 
 
 def mapping_targets(headers: Column, column_mapping: Column) -> Column:
@@ -102,11 +103,6 @@ def header_targets(catalog: DataFrame) -> DataFrame:
         F.element_at("targets", F.col("column_position") + 1).alias("target"), "file_type")
 
 
-def distinct_lines(meter_lines: DataFrame) -> DataFrame:
-    """Data lines with landing copies removed: one row per file and line."""
-    return meter_lines.dropDuplicates(["file_id", "line_no"])
-
-
 def cell_of(targets: Column, cells: Column, name: str) -> Column:
     """The cell of the header mapped to ``name`` (NULL when none is)."""
     pos = F.array_position(targets, F.lit(name))

@@ -28,7 +28,7 @@ DAILY = "daily"
 
 
 def _write_partitions(df: DataFrame, path: str, cols: list[str]) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.hint("rebalance", *cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*cols).parquet(path))
 
 
@@ -65,22 +65,19 @@ class IncrementalRollup:
         readings = batch.select("source_id", "timestamp", "energy", "dc_voltage", "module_temp", "status",
                                 "received_at")
         if self.weather is not None or self.irradiance is not None:
-            readings = merge_readings([readings], [self.weather] if self.weather else [], self.irradiance,
-                                      self.tolerance, broadcast=True)
+            readings = merge_readings([readings], [self.weather] if self.weather else [], self.irradiance, self.tolerance)
         part = slot_partials(readings).select(
             "*", F.col("timestamp").cast("date").alias("day"), F.lit(batch_id).alias("batch_id"))
-        _write_partitions(part.repartition("day"), os.path.join(self.folder, PARTIALS), ["day", "batch_id"])
+        _write_partitions(part, os.path.join(self.folder, PARTIALS), ["day", "batch_id"])
         if not self.daily:
             return
-        touched = [r["day"] for r in part.select("day").distinct().collect()]
+        stored = read_partials(spark, self.folder)
+        touched = [r["day"] for r in stored.where(F.col("batch_id") == batch_id).select("day").distinct().collect()]
         if not touched:
             return
-        partials = read_partials(spark, self.folder).where(F.col("day").isin(touched))
-        daily = daily_from_slots(slots_from_partials(partials))
-        staged = os.path.join(self.folder, "staging", str(batch_id))
-        daily.select("*", F.col("timestamp").cast("date").alias("day")).repartition("day") \
-             .write.mode("overwrite").parquet(staged)
-        _write_partitions(spark.read.parquet(staged), os.path.join(self.folder, DAILY), ["day"])
+        daily = daily_from_slots(slots_from_partials(stored.where(F.col("day").isin(touched))))
+        _write_partitions(daily.select("*", F.col("timestamp").cast("date").alias("day")),
+                          os.path.join(self.folder, DAILY), ["day"])
 
 
 def start(readings_stream: DataFrame, handler: IncrementalRollup, checkpoint: str,

@@ -1,18 +1,17 @@
-"""Merge inverter deliveries into a stored daily rollup, replacing only touched source-days.
+"""Merge inverter deliveries into a stored daily rollup.
 
-The store keeps every merged reading under ``readings/day=...`` and the
-rollup under ``daily/day=...``.  A delivery (a set of whole batches) only
-appends the (day, batch) pieces the store does not hold yet, so merging it
-again changes nothing; then each touched (source, day) is recomputed from all readings of
-that day merged so far, and the touched day partitions are rewritten with
-the other sources' rows carried over unchanged.
+The store keeps every merged reading below ``readings`` and the rollup below
+``daily``, both partitioned by day and by a hash bucket of the source.  A delivery
+appends the readings of batches that the store doesn't hold yet, so merging it
+again changes nothing.  Then the buckets that it touched are rolled up anew from
+their stored readings, and only those partitions are replaced.
 """
 
 from __future__ import annotations
 
 import os
-import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,46 +21,52 @@ from pvfleet.sources.telemetry import logger_readings
 
 READINGS = "readings"
 DAILY = "daily"
+PARTS = ("day", "bucket")
+#: Buckets of a day. One rewrite covers the sources of one bucket.
+BUCKETS = 32
 
 
-def _overwrite_partitions(df: DataFrame, path: str, cols: list[str]) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*cols).parquet(path))
+def stored_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, in any file system that Spark reads; None if nothing is there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
 
 
-def _exists(path: str) -> bool:
-    return os.path.isdir(path)
+def with_parts(df: DataFrame) -> DataFrame:
+    return df.select("*", F.col("timestamp").cast("date").alias("day"),
+                     F.pmod(F.xxhash64("source_id"), F.lit(BUCKETS)).cast("int").alias("bucket"))
 
 
 def merge_delivery(spark: SparkSession, store: str, delivery: DataFrame, weather: Feed,
                    irradiance: Feed | None, tolerance: str = "15min") -> None:
-    """Merge one delivery of inverter landing rows (whole batches) into ``store``."""
-    rows = delivery.select("*", F.col("timestamp").cast("date").alias("day"))
-    readings_path = os.path.join(store, READINGS)
-    if _exists(readings_path):
-        held = spark.read.parquet(readings_path).select("day", "batch_id").distinct()
-        new = rows.join(held, [rows["day"].eqNullSafe(held["day"]), rows["batch_id"] == held["batch_id"]],
-                        "left_anti")
-    else:
-        new = rows
-    new.repartition("day").write.mode("append").partitionBy("day").parquet(readings_path)
-    touched = rows.where(F.col("timestamp").isNotNull()).select("source_id", "day").distinct()
-    days = [r["day"] for r in touched.select("day").distinct().collect()]
+    """Merge one delivery, the inverter landing rows of one or more whole batches, into ``store``."""
+    rows = with_parts(delivery)
+    touched = rows.select(*PARTS).distinct().collect()
+    if not touched:
+        return
+    days = [r.day for r in touched if r.day is not None]
+    in_days = F.col("day").isin(days) | F.col("day").isNull()
+    path = os.path.join(store, READINGS)
+    held = stored_table(spark, path)
+    if held is not None:
+        rows = rows.join(held.where(in_days).select("batch_id").distinct(), "batch_id", "left_anti").select(*rows.columns)
+    rows.hint("rebalance", *PARTS).write.mode("append").partitionBy(*PARTS).parquet(path)
     if not days:
         return
-    stored = spark.read.parquet(os.path.join(store, READINGS)).where(F.col("day").isin(days))
-    affected = stored.join(touched, ["source_id", "day"], "left_semi").drop("day")
-    merged = merge_readings([logger_readings(affected)], [weather], irradiance, tolerance)
-    fresh = build_stages(merged).get("aggregated").select("*", F.col("timestamp").cast("date").alias("day"))
-    daily_path = os.path.join(store, DAILY)
-    if _exists(daily_path):
-        kept = (spark.read.parquet(daily_path).where(F.col("day").isin(days))
-                     .join(touched, ["source_id", "day"], "left_anti"))
-        fresh = fresh.unionByName(kept.select(*fresh.columns))
-    staged = os.path.join(store, "staging", uuid.uuid4().hex)
-    fresh.repartition("day").write.mode("overwrite").parquet(staged)
-    _overwrite_partitions(spark.read.parquet(staged), daily_path, ["day"])
+    buckets = [r.bucket for r in touched if r.day is not None]
+    pairs = spark.createDataFrame([(r.day, r.bucket) for r in touched if r.day is not None], "day date, bucket int")
+    readings = (spark.read.parquet(path).where(F.col("day").isin(days) & F.col("bucket").isin(buckets))
+                .join(F.broadcast(pairs), list(PARTS), "left_semi"))
+    merged = merge_readings([logger_readings(readings)], [weather], irradiance, tolerance)
+    daily = with_parts(build_stages(merged).get("aggregated"))
+    (daily.hint("rebalance", *PARTS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*PARTS).parquet(os.path.join(store, DAILY)))
 
 
 def stored_daily(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(store, DAILY)).drop("day")
+    """The daily rollup as it stands."""
+    return spark.read.parquet(os.path.join(store, DAILY)).drop(*PARTS)

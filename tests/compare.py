@@ -19,33 +19,43 @@ def duck(data_dir):
     return con
 
 
-def _norm(v, digits):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, digits)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
+def _plain(v):
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
+        return tuple(sorted((k, _plain(x)) for k, x in v.items()))
+    if isinstance(v, (list, tuple)):  # a Spark row is a tuple
+        return tuple(_plain(x) for x in v)
     if isinstance(v, datetime.datetime):
         return v.replace(tzinfo=None)
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x, digits) for x in v)
-    return v
+    return "NaN" if isinstance(v, float) and math.isnan(v) else v
 
 
-def rows_of_spark(df, digits=4):
-    return sorted((tuple(_norm(v, digits) for v in r) for r in df.collect()), key=repr)
+def _order(row):
+    """Keys first: sums differ in their last digits when rows are added in another order."""
+    floats = [round(v, 3) for v in row if isinstance(v, float)]
+    return repr([v for v in row if not isinstance(v, float)]), repr(floats)
 
 
-def rows_of_duck(con, sql, digits=4):
-    return sorted((tuple(_norm(v, digits) for v in r) for r in con.execute(sql).fetchall()), key=repr)
+def rows_of_spark(df):
+    return sorted((_plain(r) for r in df.collect()), key=_order)
 
 
-def assert_same(df, con, sql, digits=4):
-    got = rows_of_spark(df, digits)
-    want = rows_of_duck(con, sql, digits)
+def rows_of_duck(con, sql):
+    return sorted((_plain(r) for r in con.execute(sql).fetchall()), key=_order)
+
+
+def _same(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-7)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(map(_same, a, b))
+    return a == b
+
+
+def assert_rows(got, want):
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    bad = [(g, w) for g, w in zip(got, want) if g != w]
+    bad = [(g, w) for g, w in zip(got, want) if not _same(g, w)]
     assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"
+
+
+def assert_same(df, con, sql):
+    assert_rows(rows_of_spark(df), rows_of_duck(con, sql))
