@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pvfleet.llm import bpe, line_labels, mixing, secrets, simhash
-from pvfleet.llm.texts import read_table
+from pvfleet.llm.texts import read_table, send_small_batches
 from pvfleet.session import run_folder, write_table
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are short, repetitive or mostly boilerplate."""
+    send_small_batches(spark)
     return line_labels.keep_content(docs, line_labels.learn_lines(docs, read_table(spark, sf_dir, "labels")))
 
 
@@ -37,6 +38,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each text."""
+    send_small_batches(spark)
     return docs.select("doc_id", "lang", "source", bpe.encode_texts(F.col("text")).alias("token_ids"))
 
 

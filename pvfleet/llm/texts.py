@@ -13,6 +13,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def send_small_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Let the session hand texts to Python in batches of ``rows``, which bounds what a Python process holds."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+
+
 def word_count(text: Column) -> Column:
     """Number of words in ``text``; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
