@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pvfleet.functions.timecols import MONTHS
+
 # Cell texts a CSV reader treats as missing (exact, case-sensitive).
 MISSING_MARKERS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan",
                    "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a",
@@ -22,9 +24,6 @@ BOOLEAN_WORDS = ("True", "False", "TRUE", "FALSE", "true", "false")
 NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 INTEGER_PATTERN = r"^\s*[+-]?\d+\s*$"
 
-# English month abbreviations, January first.
-MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
-
 _TIME = r"(?:\s+(\d{1,2}):(\d{2})(?::(\d{2}))?(?:\s*([AaPp][Mm]))?)?$"
 _NUMERIC_DATE = r"^(\d{1,2})([/.-])(\d{1,2})\2(\d{4})" + _TIME
 _NAMED_DATE = r"^(\d{1,2})\s+([A-Za-z]{3})\s+(\d{4})" + _TIME

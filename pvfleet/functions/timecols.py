@@ -68,6 +68,7 @@ def floor_time(ts: str | Column, width: int) -> Column:
     return from_micros(floor_micros(to_micros(ts), width))
 
 
+MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 _ANCHORED = {"W": 6, "MON": 0, "TUE": 1, "WED": 2, "THU": 3, "FRI": 4, "SAT": 5, "SUN": 6}
 
 
@@ -75,7 +76,8 @@ def period_start(ts: str | Column, freq: str) -> Column:
     """Start of the calendar or fixed-width period holding ``ts``, as TIMESTAMP_NTZ.
 
     ``D`` days, ``W`` weeks Monday to Sunday, ``W-WED`` weeks ending on the
-    named day, ``M`` months, ``Q`` quarters, ``Y`` years, and any fixed width
+    named day, ``M`` months, ``Q`` quarters, ``Y`` years, ``Q-MAR`` and ``Y-MAR``
+    quarters and years of a year that ends with the named month, and any fixed width
     such as ``15min``, ``h`` or ``6h`` anchored at 1970-01-01 00:00.
     Calendar periods with a multiplier (``2M``) are refused.
     """
@@ -90,6 +92,12 @@ def period_start(ts: str | Column, freq: str) -> Column:
         return F.trunc(day, "quarter").cast("timestamp_ntz")
     if up in ("Y", "A", "YS", "YE", "AS", "1Y"):
         return F.trunc(day, "year").cast("timestamp_ntz")
+    m = re.fullmatch(rf"([QYA])[SE]?-({'|'.join(MONTHS).upper()})", up)
+    if m:
+        # Move the year's end to December, cut, and move back.
+        shift = 11 - MONTHS.index(m.group(2).lower())
+        unit = "quarter" if m.group(1) == "Q" else "year"
+        return F.add_months(F.trunc(F.add_months(day, shift), unit), -shift).cast("timestamp_ntz")
     m = re.fullmatch(r"W(?:-(MON|TUE|WED|THU|FRI|SAT|SUN))?", up)
     if m:
         end = _ANCHORED[m.group(1) or "SUN"]

@@ -7,13 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pvfleet.fields import STAGE_MEASURES
 from pvfleet.operators.asof import nearest_asof
 from pvfleet.operators.dedupe import first_per_timestamp
 from pvfleet.operators.enrich import Feed, enrich_environment, enrich_irradiance
 from pvfleet.operators.resample import align_to_grid, rollup_period
-from pvfleet.pipeline import Stages, build_stages, energy_totals, keep_stages, merge_readings
-from pvfleet.session import run_folder
-from pvfleet.sources.sinks import write_stage_csv
+from pvfleet.pipeline import STAGES, Stages, build_stages, energy_totals, keep_stages, merge_readings
+from pvfleet.session import run_folder, write_table
+from pvfleet.sources.sinks import EXACT_FORMAT, read_stage_csv, write_stage_csv
 from pvfleet.sources.telemetry import (READING_COLUMNS, irradiance_feed, logger_readings,
                                        read_table, weather_feed)
 
@@ -132,6 +133,38 @@ for _name in ("rollup_hourly", "rollup_six_hour", "rollup_weekly", "rollup_week_
     globals()[_name].__name__ = _name
 
 
+def fiscal_year_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rollup by fiscal quarter and fiscal year, April to March, named by the year in which it ends."""
+    slots = write_table(build_stages(merged_readings(spark, data_dir)).aligned, run_folder(spark, "fiscal_year_rollup"))
+    ends = F.add_months(F.col("timestamp").cast("date"), 9)  # April becomes January of the year that names it
+    parts = []
+    for period, freq, quarter in (("quarter", "Q-MAR", F.quarter(ends)), ("year", "Y-MAR", F.lit(None).cast("int"))):
+        parts.append(rollup_period(slots, freq).select(
+            F.lit(period).alias("period"), "timestamp", F.year(ends).alias("fiscal_year"), quarter.alias("fiscal_quarter"),
+            "source_id", *STAGE_MEASURES, "observation_count"))
+    return parts[0].unionByName(parts[1])
+
+
+def stage_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stage of the daily job written as CSV and read back; fails if a stage comes back changed."""
+    stages, folder = daily_stages(spark, data_dir, "stage_csv_roundtrip"), run_folder(spark, "stage_csv")
+    parts = []
+    for stage in STAGES:
+        path = os.path.join(folder, stage)
+        write_stage_csv(stages, path, stage, EXACT_FORMAT)
+        back, written = read_stage_csv(spark, path, stage, EXACT_FORMAT), stages.get(stage)
+        if checksum(back) != checksum(written.select(*back.columns)):
+            raise ValueError(f"the {stage} stage changed on its way through CSV")
+        parts.append(back.select(F.lit(stage).alias("stage"), "timestamp", "source_id", *STAGE_MEASURES,
+                                 *([] if stage != "aggregated" else ["observation_count"])))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2], allowMissingColumns=True)
+
+
+def checksum(df: DataFrame) -> tuple:
+    """Row count and the sum of row hashes: equal for equal rows in any order."""
+    return tuple(df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first())
+
+
 def stage_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sizes and energy totals of the three kept stages of one daily run."""
     return energy_totals(daily_stages(spark, data_dir, "stage_outputs"))
@@ -145,5 +178,4 @@ def sink_csv(spark: SparkSession, data_dir: str, stage: str = "aggregated") -> D
     if stage != "aggregated":
         folder = os.path.join(os.path.dirname(folder), "aggregated")
         write_stage_csv(stages, folder, "aggregated")
-    from pvfleet.sources.sinks import read_stage_csv
     return read_stage_csv(spark, folder, "aggregated")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pvfleet.jobs.telemetry import GRID, TOLERANCE
-from pvfleet.operators import reports
+from pvfleet.operators import fleet, reports
 from pvfleet.operators.enrich import Supplier, enrich_unowned
 from pvfleet.pipeline import build_stages
 from pvfleet.plans import profile
@@ -83,6 +83,28 @@ def standardise_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return std.drop("__owned")
 
 
+def strict_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every uploaded file: which are refused, and for which unreadable timestamp or file type.
+
+    Admitted files' standardised readings are written, and so is the list of refused files.
+    """
+    folder, catalog = run_folder(spark, "strict_file_load"), uploads.file_catalog(_files(spark, data_dir))
+    judged = write_table(uploads.judge_files(catalog, _lines(spark, data_dir)), os.path.join(folder, "judged"))
+    write_table(judged.where(~F.col("admitted")), os.path.join(folder, "refused"))
+    admitted = catalog.join(judged.where("admitted").select("file_id"), "file_id", "left_semi")
+    write_table(uploads.standardise(_lines(spark, data_dir), admitted).drop("__owned"), os.path.join(folder, "readings"))
+    return judged
+
+
+def overlapping_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which several origins delivered readings of one source for the same 15-minute slots."""
+    logger = logger_readings(read_table(spark, data_dir, "inverter_log"), with_arrival=False)
+    feed = logger.select("source_id", "timestamp", "energy", F.lit(None).cast("long").alias("file_id"))
+    files = _inverter_file_rows(spark, data_dir).select("source_id", "timestamp", "energy", "file_id")
+    files = write_table(files, os.path.join(run_folder(spark, "overlapping_deliveries"), "readings"))  # keeps generated code small
+    return fleet.shared_slots(feed.unionByName(files), GRID)
+
+
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line count, head dtype and two head samples per uploaded column."""
     return profile.profile_columns(_files(spark, data_dir), _lines(spark, data_dir))

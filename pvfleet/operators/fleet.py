@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pvfleet.functions.timecols import col_of, duration_micros, from_micros, to_micros
+from pvfleet.functions.timecols import col_of, duration_micros, floor_time, from_micros, to_micros
 
 QUANTILE_ACCURACY = 10_000
 
@@ -70,3 +70,26 @@ def grid_gaps(df: DataFrame, width: str = "15min") -> DataFrame:
         from_micros(F.col("prev") + F.lit(w)).alias("gap_start"),
         from_micros(F.col("slot")).alias("gap_end"),
         ((F.col("slot") - F.col("prev")) / F.lit(w) - 1).cast("bigint").alias("missing_slots"))
+
+
+def shared_slots(readings: DataFrame, width: str = "15min") -> DataFrame:
+    """Per source and day, the slots that several origins filled, and the energy that each kind delivered there.
+
+    ``readings`` has ``source_id, timestamp, energy, file_id``; rows of the logger
+    feed have no ``file_id`` and are one origin, every file is another.
+    Repeats are merged before the shuffle that counts origins.
+    """
+    energy = F.nanvl("energy", F.lit(None).cast("double"))
+    slot = floor_time("timestamp", duration_micros(width))
+    rows = readings.where(F.col("source_id").isNotNull() & F.col("timestamp").isNotNull())
+    by_origin = rows.groupBy("source_id", slot.alias("slot"), "file_id").agg(F.coalesce(F.sum(energy), F.lit(0.0)).alias("energy"))
+    from_feed = F.col("file_id").isNull()
+    shared = (by_origin.groupBy("source_id", "slot")
+              .agg(F.collect_set(F.coalesce("file_id", F.lit(-1))).alias("origins"),
+                   F.sum(F.when(from_feed, F.col("energy")).otherwise(0.0)).alias("feed"),
+                   F.sum(F.when(from_feed, 0.0).otherwise(F.col("energy"))).alias("upload"))
+              .where(F.size("origins") > 1))
+    return (shared.groupBy("source_id", F.col("slot").cast("date").alias("day"))
+            .agg(F.count(F.lit(1)).alias("shared_slots"), F.array_distinct(F.flatten(F.collect_set("origins"))).alias("o"),
+                 F.sum("feed").alias("feed_energy"), F.sum("upload").alias("upload_energy"))
+            .select("source_id", "day", "shared_slots", F.size("o").cast("long").alias("origins"), "feed_energy", "upload_energy"))

@@ -145,6 +145,22 @@ def mapped_cells(lines: DataFrame, catalog: DataFrame, targets: tuple[str, ...])
                          F.try_element_at(F.col("cells"), (F.col("column_position") + 1).cast("int")).alias("raw")))
 
 
+def judge_files(catalog: DataFrame, lines: DataFrame) -> DataFrame:
+    """Whether each file can be loaded strictly, and the first timestamp cell that can't be read.
+
+    A missing timestamp is no fault; text that :func:`parse_timestamp` can't read is.
+    """
+    raw = F.col("raw")
+    bad = mapped_cells(lines, catalog, ("timestamp",)).where(~is_missing(raw) & parse_timestamp(raw).isNull())
+    faults = bad.groupBy("file_id").agg(F.count(F.lit(1)).alias("bad_cells"), F.min(F.struct("line_no", "raw")).alias("first"))
+    known = F.lower("file_name").rlike(r"\.(csv|xlsx|xls)$")
+    reason = F.when(~known, "unsupported_type").when(F.col("bad_cells") > 0, "bad_timestamp")
+    return (catalog.select("file_id", "file_name").join(faults, "file_id", "left")
+            .select("file_id", "file_name", reason.isNull().alias("admitted"), reason.alias("reason"),
+                    F.coalesce("bad_cells", F.lit(0)).alias("bad_cells"), F.col("first.line_no").alias("first_bad_line"),
+                    F.col("first.raw").alias("first_bad_text")))
+
+
 def column_cells(lines: DataFrame) -> DataFrame:
     """One row per line and cell position, with a missing flag."""
     return lines.select("file_id", "line_no", F.posexplode("cells").alias("column_position", "cell")) \
