@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pvfleet.functions.parsing import parse_number, parse_timestamp
 from pvfleet.jobs.telemetry import GRID, TOLERANCE
 from pvfleet.operators import fleet, reports
 from pvfleet.operators.enrich import Supplier, enrich_unowned
@@ -65,7 +66,6 @@ def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Timestamp cells of every uploaded line, parsed."""
     cells = uploads.mapped_cells(_lines(spark, data_dir), uploads.file_catalog(_files(spark, data_dir)),
                                  ("timestamp",))
-    from pvfleet.functions.parsing import parse_timestamp
     return cells.select("file_id", "line_no", "raw", parse_timestamp(F.col("raw")).alias("timestamp"))
 
 
@@ -73,7 +73,6 @@ def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure cells of every uploaded line, made numeric."""
     cells = uploads.mapped_cells(_lines(spark, data_dir), uploads.file_catalog(_files(spark, data_dir)),
                                  uploads.NUMERIC_FIELDS)
-    from pvfleet.functions.parsing import parse_number
     return cells.select("file_id", "line_no", "target", "raw", parse_number(F.col("raw")).alias("value"))
 
 
@@ -219,3 +218,24 @@ def files_to_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     back = read_csv(spark, os.path.join(folder, "daily"), FILE_ROLLUP_SCHEMA)
     write_table(reports.energy_summary(back), os.path.join(folder, "summary"))
     return back
+
+
+def rollup_lines(lines: DataFrame, mapping: dict[str, str], folder: str) -> DataFrame:
+    """Daily energy from scanned lines (``file_name, headers, line_no, cells``) by an explicit header mapping.
+
+    The rollup is written as CSV below ``folder``, with the energy per source and in total beside it.
+    """
+    field = F.create_map(*[F.lit(x) for pair in mapping.items() for x in pair])
+    targets = F.transform("headers", lambda h: F.try_element_at(field, h))
+
+    def cell(name: str) -> Column:
+        return uploads.cell_of(targets, F.col("cells"), name)
+
+    readings = lines.select(uploads.source_from_filename(F.col("file_name")).alias("source_id"),
+                            parse_timestamp(cell("timestamp")).alias("timestamp"), parse_number(cell("energy")).alias("energy"))
+    daily = build_stages(readings, "1D", GRID).get("aggregated").select("timestamp", "source_id", "energy", "observation_count")
+    write_csv(daily, os.path.join(folder, "daily"))
+    back = read_csv(daily.sparkSession, os.path.join(folder, "daily"),
+                    "timestamp timestamp_ntz, source_id string, energy double, observation_count long")
+    write_table(reports.energy_summary(back), os.path.join(folder, "summary"))
+    return back

@@ -19,9 +19,8 @@ ENTRY_TYPE = ("struct<filename:string, file_type:string, source_id:string, "
               "column_mapping:map<string,string>, ignored_columns:array<string>, "
               "confidence:string, notes:string>")
 PLAN_SCHEMA = (f"analysis_summary string, files array<{ENTRY_TYPE}>, merge_strategy string, "
-               "warnings array<string>, __corrupt string")
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "__corrupt",
-                "allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
+               "warnings array<string>")
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 
 
 def plan_json_text(text: Column) -> Column:
@@ -46,15 +45,27 @@ def plan_json_text(text: Column) -> Column:
 
 
 def parse_plans(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Add ``plan`` (the parsed struct, NULL on failure) and ``error`` columns."""
+    """Add ``plan`` (the parsed struct, NULL on failure) and ``error`` columns.
+
+    The text must be one JSON object and nothing else: put in brackets, it is
+    an array of one element.  A field of the wrong type counts as absent.
+    """
     raw = plan_json_text(F.col(text_col))
-    parsed = F.from_json(raw, PLAN_SCHEMA, JSON_OPTIONS)
+    whole = F.from_json(F.concat(F.lit("["), raw, F.lit("]")), "array<string>", JSON_OPTIONS)
     error = (F.when(raw.isNull(), F.lit("no JSON object found"))
-              .when(parsed.isNull() | parsed["__corrupt"].isNotNull(), F.lit("invalid JSON")))
-    return docs.select("*", parsed.alias("__p"), error.alias("error")) \
+              .when(F.coalesce(F.size(whole) != 1, F.lit(True)), F.lit("invalid JSON")))
+    return docs.select("*", F.from_json(raw, PLAN_SCHEMA, JSON_OPTIONS).alias("__p"), error.alias("error")) \
                .select(*docs.columns, F.when(F.col("error").isNull(), F.col("__p")).alias("plan"), "error")
 
 
+def without_repeats(mapping: Column) -> Column:
+    """A map read from JSON with each key once: at its first place, with its last value."""
+    entries = F.map_entries(mapping)
+    keys = F.array_distinct(F.map_keys(mapping))
+    return F.map_from_arrays(keys, F.transform(
+        keys, lambda k: F.element_at(F.filter(entries, lambda e: e["key"] == k), -1)["value"]))
+
+
 def plan_entries(docs: DataFrame, key: str = "reply_id", text_col: str = "text") -> DataFrame:
     """One row per planned file entry with defaults filled in; one error row
     (``entry_index`` NULL) per document that does not parse."""
@@ -67,7 +78,7 @@ def plan_entries(docs: DataFrame, key: str = "reply_id", text_col: str = "text")
         F.coalesce(F.col("e.filename"), F.lit("")).alias("filename"),
         F.coalesce(F.col("e.file_type"), F.lit("unknown")).alias("file_type"),
         F.coalesce(F.col("e.source_id"), F.concat(F.lit("SOURCE_"), i.cast("string"))).alias("source_id"),
-        F.coalesce(F.col("e.column_mapping"), F.create_map().cast("map<string,string>")).alias("column_mapping"),
+        F.coalesce(without_repeats(F.col("e.column_mapping")), F.create_map().cast("map<string,string>")).alias("column_mapping"),
         F.coalesce(F.col("e.ignored_columns"), F.array().cast("array<string>")).alias("ignored_columns"),
         F.coalesce(F.col("e.confidence"), F.lit("medium")).alias("confidence"),
         F.coalesce(F.col("e.notes"), F.lit("")).alias("notes"),

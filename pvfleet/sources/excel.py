@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import io
 import posixpath
+import re
 import zipfile
 from collections.abc import Iterator
+from datetime import datetime, timedelta
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -23,7 +25,10 @@ NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
       "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
       "p": "http://schemas.openxmlformats.org/package/2006/relationships"}
 
-SHEET_SCHEMA = "path string, row_no long, cells array<string>"
+SHEET_SCHEMA = "path string, headers array<string>, line_no long, cells array<string>"
+
+#: Built-in number formats that show a date or a time of day.
+DATE_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 
 
 def _column_index(ref: str) -> int:
@@ -53,8 +58,34 @@ def _shared_strings(z: zipfile.ZipFile) -> list[str]:
     return ["".join(t.text or "" for t in si.iter(f"{{{NS['m']}}}t")) for si in root.findall("m:si", NS)]
 
 
-def _cell_text(c, strings: list[str]) -> str | None:
-    kind = c.get("t")
+def _date_styles(z: zipfile.ZipFile) -> set[int]:
+    """Cell styles whose number format shows a date or time."""
+    if "xl/styles.xml" not in z.namelist():
+        return set()
+    root = ElementTree.fromstring(z.read("xl/styles.xml"))
+    # Letters of a format count only outside quoted text, escapes and colours in brackets.
+    own = {int(f.get("numFmtId")) for f in root.findall("m:numFmts/m:numFmt", NS)
+           if re.search("[dmyhs]", re.sub(r'"[^"]*"|\\.|\[[^]]*[^hms\]][^]]*\]', "", f.get("formatCode", "").lower()))}
+    return {i for i, x in enumerate(root.findall("m:cellXfs/m:xf", NS)) if int(x.get("numFmtId", 0)) in DATE_FORMATS | own}
+
+
+def date_text(serial: float, from_1904: bool = False) -> str:
+    """A date cell's number as ``yyyy-mm-dd hh:mm:ss``, or only the time for numbers below 1.
+
+    Days count from 1904, or from 1900 with a 29 February that never was.
+    """
+    seconds = round(serial * 86_400)
+    if from_1904:
+        start = datetime(1904, 1, 1)
+    elif seconds < 86_400:
+        return str(datetime(1900, 1, 1) + timedelta(seconds=seconds))[11:]
+    else:
+        start = datetime(1899, 12, 30) if serial >= 60 else datetime(1899, 12, 31)
+    return str(start + timedelta(seconds=seconds))
+
+
+def _cell_text(c, strings: list[str], dates: set[int], from_1904: bool) -> str | None:
+    kind = c.get("t", "n")
     if kind == "inlineStr":
         return "".join(t.text or "" for t in c.iter(f"{{{NS['m']}}}t"))
     v = c.find("m:v", NS)
@@ -64,20 +95,24 @@ def _cell_text(c, strings: list[str]) -> str | None:
         return strings[int(v.text)]
     if kind == "b":
         return "True" if v.text == "1" else "False"
+    if kind == "n" and int(c.get("s", 0)) in dates:
+        return date_text(float(v.text), from_1904)
     return v.text
 
 
 def decode_first_sheet(data: bytes) -> list[list[str | None]]:
     """Rows of the first sheet as lists of cell text (sparse cells become NULL)."""
     with zipfile.ZipFile(io.BytesIO(data)) as z:
-        strings = _shared_strings(z)
+        strings, dates = _shared_strings(z), _date_styles(z)
+        settings = ElementTree.fromstring(z.read("xl/workbook.xml")).find("m:workbookPr", NS)
+        from_1904 = settings is not None and settings.get("date1904") in ("1", "true")
         sheet = ElementTree.fromstring(z.read(_first_sheet(z)))
     rows = []
     for row in sheet.iter(f"{{{NS['m']}}}row"):
         cells: dict[int, str | None] = {}
         for i, c in enumerate(row.findall("m:c", NS)):
             ref = c.get("r")
-            cells[_column_index(ref) if ref else i] = _cell_text(c, strings)
+            cells[_column_index(ref) if ref else i] = _cell_text(c, strings, dates, from_1904)
         width = max(cells) + 1 if cells else 0
         rows.append([cells.get(i) for i in range(width)])
     return rows
@@ -85,32 +120,15 @@ def decode_first_sheet(data: bytes) -> list[list[str | None]]:
 
 def _decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
-        out = []
         for path, content in zip(pdf["path"], pdf["content"]):
-            for no, cells in enumerate(decode_first_sheet(bytes(content))):
-                out.append((path, no, cells))
-        yield pd.DataFrame(out, columns=["path", "row_no", "cells"])
+            headers, *lines = decode_first_sheet(bytes(content)) or [[]]
+            yield pd.DataFrame({"path": path, "headers": [headers] * len(lines), "line_no": range(1, len(lines) + 1), "cells": lines})
 
 
-def read_sheets(spark: SparkSession, path: str) -> DataFrame:
-    """Every row of the first sheet of each ``.xlsx`` under ``path`` (row 0 is the header)."""
+def scan_workbooks(spark: SparkSession, path: str) -> DataFrame:
+    """One row per data line of every ``.xlsx`` workbook under ``path``: file name, headers, line number, cells."""
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
                   .option("recursiveFileLookup", "true").load(path)
                   .select("path", "content"))
-    return files.mapInPandas(_decode, SHEET_SCHEMA)
-
-
-def workbook_tables(sheets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(files, lines)`` in the uploaded-file shape: headers per workbook and
-    data lines numbered from 1."""
     name = F.url_decode(F.regexp_replace(F.regexp_extract("path", r"([^/]+)$", 1), r"\+", "%2B"))
-    files = sheets.where(F.col("row_no") == 0).select("path", name.alias("file_name"),
-                                                      F.col("cells").alias("headers"))
-    lines = sheets.where(F.col("row_no") > 0).select("path", F.col("row_no").alias("line_no"), "cells")
-    return files, lines
-
-
-def scan_workbooks(spark: SparkSession, path: str) -> DataFrame:
-    """One row per data line of every workbook: file name, headers, line number, cells."""
-    files, lines = workbook_tables(read_sheets(spark, path))
-    return lines.join(files, "path").select("file_name", "headers", "line_no", "cells")
+    return files.mapInPandas(_decode, SHEET_SCHEMA).select(name.alias("file_name"), "headers", "line_no", "cells")

@@ -34,7 +34,7 @@ def brute_auto_map(headers):
 
 
 HEADER_SETS = [
-    ["Date", "Timestamp", "Device Name", "Parameter", "Meter reading", "Value (Graph Scale : 1.000000 )"],
+    ["Date", "Time of Day", "Meter ID", "Quantity", "Register", "Net Export (kWh)"],
     ["lifetime_energy", "date"],
     ["time", "grid_voltage", "kwh"],
     ["time", "pf_value", "voltage_value", "kwh"],
