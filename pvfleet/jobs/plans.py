@@ -11,7 +11,6 @@ from pvfleet.plans import ingest
 from pvfleet.plans.parse import plan_entries, plan_overview as overview
 from pvfleet.plans.resolve import resolve_entries
 from pvfleet.session import run_folder, write_table
-from pvfleet.sources import uploads
 from pvfleet.sources.telemetry import read_table
 
 PLAN_ROLLUP_COLUMNS = ("reply_id", "timestamp", "source_id", "energy", "ambient_temp", "irradiance",

@@ -154,7 +154,9 @@ def nearest_asof(left: DataFrame, right: DataFrame, tolerance: str | int = "15mi
     if broadcast:
         gridded = F.broadcast(gridded)
     lu = to_micros(left_time)
-    probe = left.select("*", lu.alias("__lu"), _idiv(lu, g).alias("__gb"))
+    # Readings without a time match nothing; any bucket will do, as long as they don't share one.
+    anywhere = F.pmod(F.xxhash64(*[col_of(c) for c in left.columns]), F.lit(4096))
+    probe = left.select("*", lu.alias("__lu"), F.coalesce(_idiv(lu, g), anywhere).alias("__gb"))
     cond = (probe["__gb"] == gridded["__gb"]) & (probe["__lu"] >= gridded["lo"]) & (probe["__lu"] <= gridded["hi"])
     for b, k in zip(by, keys):
         cond = cond & (probe[f"`{b}`"] == gridded[k])

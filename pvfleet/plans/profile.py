@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pvfleet.functions.parsing import BOOLEAN_WORDS, INTEGER_PATTERN, NUMBER_PATTERN, strip_blanks
+from pvfleet.functions.parsing import BOOLEAN_WORDS, INTEGER_PATTERN, NUMBER_PATTERN
 from pvfleet.sources.uploads import column_cells
 
 HEAD_LINES = 10

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pvfleet.fields import FIELDS, Field
 from pvfleet.functions.parsing import (BOOLEAN_WORDS, INTEGER_PATTERN, NUMBER_PATTERN,
                                        is_missing, parse_number, parse_timestamp,
-                                       source_from_filename, strip_blanks)
+                                       source_from_filename)
 
 # Canonical columns of a standardised reading, in output order.
 READING_FIELDS = ("timestamp", "source_id", "energy", "ambient_temp", "irradiance",

@@ -1,7 +1,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from pvfleet.jobs import reports as rj
 from pvfleet.jobs import reports_sql as sql
