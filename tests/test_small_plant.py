@@ -5,7 +5,7 @@ import json
 
 import pytest
 
-from pvfleet.jobs import plans, uploads
+from pvfleet.jobs import extras, plans, uploads
 
 FILES = {
     "inv01_data.csv": """measured_on,ac_output_kwh,dc_voltage,status
@@ -99,3 +99,15 @@ def test_strict_loading_refuses_only_unreadable_files(spark, tmp_path):
     assert rows["late.csv"] == (False, "bad_timestamp", 2, 3, "soon")
     assert rows["notes.txt"] == (False, "unsupported_type", 0, None, None)
     assert all(rows[n] == (True, None, 0, None, None) for n in FILES)
+
+
+def test_extra_columns_roll_up_too(spark, tmp_path):
+    files = FILES | {"weather.csv": FILES["weather.csv"].replace("wind_speed", "wind_speed,Sky.state,status").replace(
+        "10:10,26,", "10:10,26,,clear,x").replace("20,1", "20,1,,y")}
+    out = extras.files_to_rollup_extras(spark, put(spark, tmp_path, files)).collect()
+    rows = {(r.timestamp.day, r.source_id, r.column_name): r.text if r.number is None else r.number for r in out}
+    assert rows[1, "INV01", "energy"] == 7.5 and rows[2, "INV01", "energy"] == 0.0
+    assert (rows[1, "INV01", "dc_voltage"], rows[1, "INV01", "status"], rows[1, "INV01", "Sky.state"]) == (425.0, "ok", "clear")
+    assert rows[1, "INV02", "status"] == "y" and (1, "INV02", "dc_voltage") not in rows  # lent by the weather file
+    assert not any(name == "dni" for _, _, name in rows)
+    assert {r.observation_count for r in out if r.source_id == "INV01" and r.timestamp.day == 1} == {2}
