@@ -29,8 +29,8 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-#: Pieces and token pairs that a process remembers: about 25 MB and 10 MB.
-PIECES_KEPT, PAIRS_KEPT = 100_000, 80_000
+#: Pieces and token pairs that a process remembers: about 45 MB and 20 MB.
+PIECES_KEPT, PAIRS_KEPT = 200_000, 150_000
 #: Characters that are split into pieces at a time.
 PORTION = 300_000
 
