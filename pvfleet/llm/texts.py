@@ -31,3 +31,14 @@ def whole_row(docs: DataFrame) -> Column:
 def row_key(docs: DataFrame) -> Column:
     """A digest of id and text: rows with one key are the same document."""
     return F.md5(F.concat(F.coalesce(docs["doc_id"].cast("string"), F.lit("-")), F.lit(" "), F.coalesce(docs["text"], F.lit(""))))
+
+
+def portion_count(docs: DataFrame, chars: int) -> int:
+    """In how many portions of about ``chars`` characters the texts of ``docs`` are dealt."""
+    return int((docs.agg(F.sum(F.length("text"))).first()[0] or 0) // chars) + 1
+
+
+def portion_of(doc_id: Column, count: int, otherwise: Column | None = None) -> Column:
+    """The portion of a document, by its id; by a hash of ``otherwise`` if it has none."""
+    own = F.xxhash64(doc_id.cast("long"))
+    return F.pmod(own if otherwise is None else F.when(doc_id.isNull(), F.xxhash64(otherwise)).otherwise(own), F.lit(count)).cast("int")
