@@ -4,17 +4,17 @@ A passage recurs if a window of 13 words starts in several documents.  Most
 windows don't recur, and to compare them all would move more than the texts
 themselves.  So each window is first known by an anchor, the five words in it
 with the smallest hash: equal windows have equal anchors, and neighbours mostly share
-theirs.  Only stretches around recurring anchors go on.  They are dealt out by
-anchor, so a shard has every copy of its windows.  There, windows that recur are confirmed
-word by word and compiled to an Aho-Corasick automaton, and all stretches of the
-shard stream through it to find each place where one occurs.
+theirs.  Only windows with recurring anchors are compared, by anchor and digest.
+
+Texts are dealt into portions of bounded size.  A portion names each anchor and each
+window once, however many of its texts have it, and learns the smallest id of those that
+recur.  It compiles these to Aho-Corasick automata and streams its texts through them.
+So no task ever holds all copies of a passage.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
-from itertools import chain, groupby
+from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
@@ -23,190 +23,142 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pvfleet.llm.texts import read_table
+from pvfleet.llm.texts import portion_count, portion_of, read_table
 
 WINDOW, GRAM = 13, 5
-#: Odd multipliers, one for each word of an anchor, and one that stirs the sum.
-FACTORS = np.random.default_rng(13).integers(2**62, 2**63, GRAM + 1, dtype=np.uint64) | np.uint64(1)
-#: Words of stretches that one automaton is compiled from.
-SHARD_WORDS = 400_000
+#: Odd multipliers, one for each word, and one that stirs the sum.
+FACTORS = np.random.default_rng(13).integers(2**62, 2**63, WINDOW + 1, dtype=np.uint64) | np.uint64(1)
+#: Characters of text in a portion, and different words that one automaton is compiled from.
+PORTION, SHARD_WORDS = 4_000_000, 400_000
 #: Stands for a missing id, so that such documents come last.
 LAST = 2**63 - 1
 
 
-def window_anchors(words: list[bytes]) -> np.ndarray:
-    """The anchor of the window that starts at each word; none if there are fewer than ``WINDOW`` words."""
+def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` words from each word on."""
+    total = sum(hashes[i:len(hashes) - length + 1 + i] * FACTORS[i] for i in range(length))
+    return (total ^ (total >> np.uint64(31))) * FACTORS[WINDOW]
+
+
+def text_windows(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Anchor and digest of the window that starts at each word; none if there are fewer than ``WINDOW`` words."""
     if len(words) < WINDOW:
-        return np.zeros(0, np.int64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
     digest = xxhash.xxh64_digest
     hashes = np.frombuffer(b"".join([digest(w) for w in words]), np.uint64)
-    count = len(words) - GRAM + 1
-    grams = sum(hashes[i:count + i] * FACTORS[i] for i in range(GRAM))
-    grams = (grams ^ (grams >> np.uint64(31))) * FACTORS[GRAM]
+    grams = run_hashes(hashes, GRAM)
     least = grams[:len(words) - WINDOW + 1].copy()
     for i in range(1, WINDOW - GRAM + 1):
         np.minimum(least, grams[i:len(least) + i], out=least)
-    return least.view(np.int64)
-
-
-def anchors_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``id, tag, anchor, recurs, speaks`` for the distinct anchors of each text.
-
-    ``recurs`` is true if several texts of the batch have the anchor.  Then only the
-    first of them needs to meet those of other batches: it ``speaks`` for the rest.
-    """
-    for batch in batches:
-        own = [np.unique(window_anchors((t.as_py() or "").encode().split())) for t in batch.column(2)]
-        row = np.repeat(np.arange(len(own)), [len(a) for a in own])
-        anchors = np.concatenate([np.zeros(0, np.int64), *own])
-        _, first, group, sizes = np.unique(anchors, return_index=True, return_inverse=True, return_counts=True)
-        speaks = np.zeros(len(anchors), bool)
-        speaks[first] = True
-        take = pa.array(row)
-        yield pa.RecordBatch.from_arrays([batch.column(0).take(take), batch.column(1).take(take), pa.array(anchors),
-                                          pa.array(sizes[group] > 1), pa.array(speaks)],
-                                         ["id", "tag", "anchor", "recurs", "speaks"])
-
-
-def stretches_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words of each run of windows with one recurring anchor, and where it stands.
-
-    Equal stretches of a batch share a row: ``anchor, words``, and ``ids, tags, starts`` of each place.
-    """
-    for batch in batches:
-        found: dict[tuple[int, bytes], tuple[list, list, list]] = defaultdict(lambda: ([], [], []))
-        for key, tag, text, recurring in zip(*(c for c in batch.columns)):
-            words = (text.as_py() or "").encode().split()
-            anchors = window_anchors(words)
-            edges = np.flatnonzero(np.diff(anchors)) + 1
-            starts = np.concatenate([[0], edges])
-            ends = np.concatenate([edges, [len(anchors)]])
-            keep = np.isin(anchors[starts], recurring.values.to_numpy())
-            for a, b in zip(starts[keep].tolist(), ends[keep].tolist()):
-                ids, tags, places = found[int(anchors[a]), b" ".join(words[a:b + WINDOW - 1])]
-                ids.append(key.as_py())
-                tags.append(tag.as_py())
-                places.append(a)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([k[0] for k in found], pa.int64()), pa.array([k[1] for k in found], pa.binary()),
-             *(pa.array([v[i] for v in found.values()], pa.list_(kind)) for i, kind in enumerate((pa.int64(), pa.int16(), pa.int32())))],
-            ["anchor", "words", "ids", "tags", "starts"])
-
-
-def locate(stretches: list[tuple[list[bytes], list[int], list[int], list[int]]]) -> Iterator[tuple[int, int, int, int]]:
-    """``id, tag, start, end`` of each run of words that windows of documents with smaller ids cover.
-
-    ``stretches`` are ``words, ids, tags, starts`` and hold all copies of their windows.
-    """
-    letters: dict[bytes, str] = {}
-    coded = ["".join([letters.setdefault(w, chr(len(letters) + 1)) for w in words]) for words, *_ in stretches]
-    seen: dict[str, tuple[int, int]] = {}
-    for text, (_, ids, _, _) in zip(coded, stretches):
-        low, high = min(ids), max(ids)
-        for i in range(len(text) - WINDOW + 1):
-            a, b = seen.get(text[i:i + WINDOW], (low, high))
-            seen[text[i:i + WINDOW]] = min(a, low), max(b, high)
+    return least.view(np.int64), run_hashes(hashes, WINDOW).view(np.int64)
+
+
+def among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which ``values`` are in ``known``, which is sorted."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
+def split_texts(texts: pa.Table) -> Iterator[tuple[int, list[bytes]]]:
+    """Id and words of each text."""
+    for key, text in zip(texts["id"], texts["text"]):
+        yield key.as_py(), (text.as_py() or "").encode().split()
+
+
+def name_anchors(texts: pa.Table) -> pa.Table:
+    """``portion, anchor, several``: each anchor of a portion, and whether several of its texts have it."""
+    own = [np.unique(text_windows(words)[0]) for _, words in split_texts(texts)]
+    anchors, counts = np.unique(np.concatenate(own), return_counts=True)
+    return pa.table({"portion": np.full(len(anchors), texts["portion"][0].as_py(), np.int32), "anchor": anchors, "several": counts > 1})
+
+
+def name_windows(texts: pa.Table, recurring: pa.Table) -> pa.Table:
+    """``portion, anchor, digest, low, high``: each window with a recurring anchor, and the smallest and largest id with it."""
+    known = np.unique(recurring["anchor"].to_numpy())
+    found = [np.zeros((3, 0), np.int64)]
+    for key, words in split_texts(texts) if len(known) else ():
+        anchors, digests = text_windows(words)
+        keep = among(anchors, known)
+        found.append(np.stack([anchors[keep], digests[keep], np.full(keep.sum(), key, np.int64)]))
+    anchors, digests, ids = np.concatenate(found, 1)
+    order = np.lexsort((ids, digests, anchors))
+    anchors, digests, ids = anchors[order], digests[order], ids[order]
+    new = np.ones(len(ids) + 1, bool)
+    new[1:-1] = (anchors[1:] != anchors[:-1]) | (digests[1:] != digests[:-1])
+    first, last = new[:-1] & (len(ids) > 0), new[1:]
+    portion = texts["portion"][0].as_py() if len(texts) else 0
+    return pa.table({"portion": np.full(first.sum(), portion, np.int32), "anchor": anchors[first], "digest": digests[first],
+                     "low": ids[first], "high": ids[last[:len(ids)]]})
+
+
+def cover(texts: list[list[bytes]], ids: list[int], phrases: dict[str, int], letters: dict[bytes, str], cuts: list[np.ndarray]) -> None:
+    """Mark in ``cuts`` the words of each text that a phrase with a smaller id covers."""
     automaton = ahocorasick.Automaton()
-    for phrase, (low, high) in seen.items():
-        if low < high:
-            automaton.add_word(phrase, low)
-    if not len(automaton):
+    for phrase, first in phrases.items():
+        automaton.add_word(phrase, first)
+    if not phrases:
         return
     automaton.make_automaton()
-    for text, (_, ids, tags, starts) in zip(coded, stretches):
-        matches = [(end + 1 - WINDOW, first) for end, first in automaton.iter(text)]
-        for key, tag, start in zip(ids, tags, starts) if matches else ():
-            begin = end = None
-            for at, first in matches:
-                if first < key:
-                    if end is None or at > end:
-                        if end is not None:
-                            yield key, tag, start + begin, start + end
-                        begin = at
-                    end = at + WINDOW
-            if end is not None:
-                yield key, tag, start + begin, start + end
-
-
-def shard_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``id, tag, start, end`` of the words to remove, from stretches sorted by anchor.
-
-    Where all stretches around an anchor are equal, all their windows recur in the
-    same documents, and there is nothing to search.  The others are located over as
-    many whole anchors at a time as ``SHARD_WORDS`` allow.
-    """
-    def result(found: Iterable[tuple[int, int, int, int]]) -> pa.RecordBatch:
-        columns = list(zip(*found)) or [()] * 4
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int16(), pa.int32(), pa.int32()))],
-                                          ["id", "tag", "start", "end"])
-
-    rows = (row for b in batches for row in zip(*(c.to_pylist() for c in b.columns)))
-    held, size, plain = [], 0, []
-    for _, group in groupby(rows, lambda row: row[0]):
-        texts: dict[bytes, tuple[list, list, list]] = {}
-        for _, words, *places in group:
-            for own, more in zip(texts.setdefault(words, ([], [], [])), places):
-                own.extend(more)
-        if len(texts) == 1:
-            (words, (ids, tags, starts)), = texts.items()
-            first, length = min(ids), words.count(b" ") + 1
-            plain += [(i, t, s, s + length) for i, t, s in zip(ids, tags, starts) if i > first]
-        else:
-            held += [(words.split(b" "), *places) for words, places in texts.items()]
-            size += sum(len(h[0]) for h in held[-len(texts):])
-        if size + len(plain) >= SHARD_WORDS:
-            yield result(chain(plain, locate(held)))
-            held, size, plain = [], 0, []
-    yield result(chain(plain, locate(held)))
-
-
-def keyed(docs: DataFrame) -> DataFrame:
-    """``id, tag, text``: two texts with one id are told apart by a tag."""
-    return docs.select(F.coalesce("doc_id", F.lit(LAST)).alias("id"), F.xxhash64("text").bitwiseAND(2**15 - 1).cast("short").alias("tag"), "text")
-
-
-def repeated_ranges(docs: DataFrame) -> DataFrame:
-    """``id, tag, ranges`` of texts with words to remove: ``start`` and ``end`` of each run, in words.
-
-    A word is to be removed if a window of 13 words covers it that also starts in a
-    document with a smaller ``doc_id``.  Missing ids are the largest; texts with one id don't count
-    as earlier than each other.
-    """
-    texts = keyed(docs)
-    anchors = texts.mapInArrow(anchors_of, "id long, tag short, anchor long, recurs boolean, speaks boolean")
-    # Rows that needn't meet others are dealt out by document, so a passage in a third of all texts doesn't pile up.
-    with_same = Window.partitionBy("anchor", F.when(~F.col("speaks"), F.col("id")))
-    recurring = (anchors.withColumn("n", F.count(F.lit(1)).over(with_same)).where(F.col("recurs") | (F.col("n") > 1))
-                 .groupBy("id", "tag").agg(F.collect_list("anchor").alias("recurring")))
-    stretches = (texts.join(recurring, ["id", "tag"]).select("id", "tag", "text", "recurring")
-                 .mapInArrow(stretches_of, "anchor long, words binary, ids array<long>, tags array<short>, starts array<int>"))
-    found = stretches.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
-        shard_matches, "id long, tag short, start int, end int")
-    return found.groupBy("id", "tag").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
-
-
-def kept_words(texts: pa.Array, ranges: pa.Array) -> pa.Array:
-    """Counts of all and of removed words, and a digest of the rest."""
-    out = []
-    for text, cuts in zip(texts, ranges):
-        words = (text.as_py() or "").encode().split()
-        keep = np.ones(len(words), bool)
-        for cut in cuts.as_py() or ():
-            keep[cut["start"]:cut["end"]] = False
-        kept = b" ".join([w for w, k in zip(words, keep.tolist()) if k])
-        out.append({"n_words": len(words), "n_removed": int(len(words) - keep.sum()), "kept": kept.decode()})
-    return pa.array(out, pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.string())]))
+    for words, key, cut in zip(texts, ids, cuts):
+        for end, first in automaton.iter("".join([letters.get(w, "\0") for w in words])):
+            if first < key:
+                cut[end + 1 - WINDOW:end + 1] = True
+
+
+def remove_windows(texts: pa.Table, windows: pa.Table) -> pa.Table:
+    """``doc_id, n_words, n_removed, kept`` of each text; ``windows`` are ``anchor, digest, first`` of those that recur."""
+    known = dict(zip(zip(windows["anchor"].to_pylist(), windows["digest"].to_pylist()), windows["first"].to_pylist()))
+    digests = np.unique(windows["digest"].to_numpy())
+    rows = list(split_texts(texts))
+    cuts = [np.zeros(len(words), bool) for _, words in rows]
+    # Texts without such windows needn't be searched.
+    hits = []
+    for i, (_, words) in enumerate(rows if known else ()):
+        anchors, own = text_windows(words)
+        at = np.flatnonzero(among(own, digests))
+        if len(at):
+            hits.append((i, at.tolist(), list(zip(anchors[at].tolist(), own[at].tolist()))))
+    searched = [[rows[i][1] for i, *_ in hits], [rows[i][0] for i, *_ in hits]]
+    marks = [cuts[i] for i, *_ in hits]
+    letters: dict[bytes, str] = {}
+    phrases: dict[str, int] = {}
+    for i, places, keys in hits:
+        words = rows[i][1]
+        for at, key in zip(places, keys):
+            # Each window is compiled once.
+            first = known.pop(key, None)
+            if first is not None:
+                phrases["".join([letters.setdefault(w, chr(len(letters) + 1)) for w in words[at:at + WINDOW]])] = first
+                if len(letters) >= SHARD_WORDS:
+                    cover(*searched, phrases, letters, marks)
+                    letters, phrases = {}, {}
+    cover(*searched, phrases, letters, marks)
+    kept = [b" ".join([w for w, gone in zip(words, cut.tolist()) if not gone]).decode() for (_, words), cut in zip(rows, cuts)]
+    return pa.table({"doc_id": pa.array([None if key == LAST else key for key, _ in rows], pa.int64()),
+                     "n_words": pa.array([len(c) for c in cuts], pa.int64()),
+                     "n_removed": pa.array([int(c.sum()) for c in cuts], pa.int64()), "kept": pa.array(kept, pa.string())})
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """``doc_id, n_words, n_removed, kept``: each text of ``docs`` without repeated passages, its words joined by blanks.
 
-    Each row of ``docs`` has one in the result; null and empty texts have no words.
+    A word is removed if a window of 13 words covers it that also starts in a
+    document with a smaller ``doc_id``.  Missing ids are the largest; texts with one id don't count
+    as earlier than each other.  Each row of ``docs`` has one in the result; null and empty texts have no words.
     """
-    cut = F.arrow_udf(kept_words, "n_words long, n_removed long, kept string")
-    # The same columns of the same rows are dealt out in the same way for the ranges: Spark shuffles the texts once.
-    marked = keyed(docs).join(repeated_ranges(docs), ["id", "tag"], "left")
-    return marked.select(F.when(F.col("id") < LAST, F.col("id")).alias("doc_id"), cut("text", "ranges").alias("c")).select("doc_id", "c.*")
+    portion = portion_of(F.col("doc_id"), portion_count(docs, PORTION), F.col("text"))
+    # All three steps deal the same columns out in the same way: Spark shuffles the texts once.
+    texts = docs.select(portion.alias("portion"), F.coalesce("doc_id", F.lit(LAST)).alias("id"), "text").groupBy("portion")
+    anchors = texts.applyInArrow(name_anchors, "portion int, anchor long, several boolean")
+    recurring = (anchors.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("anchor")))
+                 .where(F.col("several") | (F.col("n") > 1)).select("portion", "anchor"))
+    windows = texts.cogroup(recurring.groupBy("portion")).applyInArrow(
+        name_windows, "portion int, anchor long, digest long, low long, high long")
+    earlier = (windows.withColumn("first", F.min("low").over(Window.partitionBy("anchor", "digest")))
+               .where(F.col("first") < F.col("high")).select("portion", "anchor", "digest", "first"))
+    return texts.cogroup(earlier.groupBy("portion")).applyInArrow(
+        remove_windows, "doc_id long, n_words long, n_removed long, kept string")
 
 
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 import random
 
+import pyarrow as pa
+
 from pvfleet.llm import passages
 from tests.llm.rows import documents, odd_texts
 
@@ -47,6 +49,28 @@ def test_odd_rows(spark):
     assert passages.remove_repeated_passages(documents(spark, odd_texts()).limit(0)).count() == 0
 
 
-def test_shards_of_any_size_agree(monkeypatch):
-    rows = [([b"w%d" % (i % 5) for i in range(30)], [3, 1], [0, 0], [0, 7]), ([b"w%d" % (i % 5) for i in range(14)], [2], [0], [4])]
-    assert sorted(passages.locate(rows)) == [(2, 0, 4, 18), (3, 0, 0, 30)]
+def test_portions_of_any_size_agree(spark, monkeypatch):
+    pick = random.Random(3)
+    passage = " ".join(f"p{i}" for i in range(20))
+    texts = [f"{pick.random()} {pick.random()} {passage} {pick.random()} {i}" for i in range(60)]
+    for size in (200, 2000, 10**6):
+        monkeypatch.setattr(passages, "PORTION", size)
+        check(spark, texts)
+
+
+def test_automata_of_any_size_agree(monkeypatch):
+    pick = random.Random(4)
+    rows = [(i, " ".join(pick.choice(["a b c d e f g h", "i j k l m n o", "p q r s t u v w x"]) for _ in range(6))) for i in range(40)]
+    texts = pa.table({"portion": pa.array([0] * 40, pa.int32()), "id": [i for i, _ in rows], "text": [t for _, t in rows]})
+    windows = passages.name_windows(texts, passages.name_anchors(texts)).rename_columns(["portion", "anchor", "digest", "first", "high"])
+    for size in (1, 15, 1000):
+        monkeypatch.setattr(passages, "SHARD_WORDS", size)
+        out = passages.remove_windows(texts, windows).to_pylist()
+        assert sorted((tuple(r.values()) for r in out), key=str) == plain_removal(rows)
+
+
+def test_a_common_passage_is_named_once_by_each_portion():
+    passage = " ".join(f"p{i}" for i in range(20))
+    texts = pa.table({"portion": pa.array([0] * 500, pa.int32()), "id": range(500), "text": [f"{passage} {i}" for i in range(500)]})
+    windows = passages.name_windows(texts, passages.name_anchors(texts)).to_pylist()
+    assert sum((w["low"], w["high"]) == (0, 499) for w in windows) == 8 and len(windows) == 508
