@@ -3,8 +3,8 @@
 Texts are searched for assignments to secret-sounding names, access key ids and
 long hexadecimal runs.  Any other opaque token is a candidate too: alone, it
 can't be told from a file hash or a sample key.  How the corpus owns it can:
-a value that many repositories of many owners hold is a copied example, one
-that a single owner holds looks live.  Only hashes of values are gathered.
+a value that many repositories of many owners hold is a copied example, any
+other looks live.  Only hashes of values are gathered.
 """
 
 from __future__ import annotations
@@ -85,18 +85,21 @@ def value_ownership(scanned: DataFrame) -> DataFrame:
             .groupBy("value").agg(F.sum("repositories").alias("repositories"), F.count(F.lit(1)).alias("owners")))
 
 
-def judge_secrets(scanned: DataFrame, max_owners: int = 1, max_repositories: int = 20) -> DataFrame:
+def judge_secrets(scanned: DataFrame) -> DataFrame:
     """Add ``secrets`` to ``row_id, repository, owner, found``: the spans that count, each live or not.
 
-    ``secrets`` is an array of ``start, kind, end, live``, sorted.  A value is live if at most
-    ``max_owners`` owners and ``max_repositories`` repositories hold it.  Opaque
+    ``secrets`` is an array of ``start, kind, end, live``, sorted.  A value is a copied
+    example if at least two owners and two repositories hold it, and of either at least the square
+    root of how many have candidates at all; any other value is live.  Opaque
     tokens count only if live; the other kinds always stay.  ``row_id`` must be
     unique.  A null owner counts as one owner.
     """
     some = scanned.where(F.size("found") > 0)
     spans = some.select("row_id", F.explode("found").alias("f")).select("row_id", "f.*")
-    judged = (spans.join(value_ownership(some), "value")
-              .withColumn("live", (F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories))
+    # A struct counts a null as one more.
+    repositories, owners = some.agg(*[F.count_distinct(F.struct(c)) for c in ("repository", "owner")]).first()
+    copied = (F.col("owners") >= max(2, math.sqrt(owners))) & (F.col("repositories") >= max(2, math.sqrt(repositories)))
+    judged = (spans.join(value_ownership(some), "value").withColumn("live", ~copied)
               .where((F.col("kind") != KINDS.index("opaque")) | F.col("live"))
               .groupBy("row_id").agg(F.array_sort(F.collect_list(F.struct("start", "kind", "end", "live"))).alias("secrets")))
     none = F.array().cast("array<struct<start:int,kind:int,end:int,live:boolean>>")
