@@ -74,3 +74,10 @@ def test_a_common_passage_is_named_once_by_each_portion():
     texts = pa.table({"portion": pa.array([0] * 500, pa.int32()), "id": range(500), "text": [f"{passage} {i}" for i in range(500)]})
     windows = passages.name_windows(texts, passages.name_anchors(texts)).to_pylist()
     assert sum((w["low"], w["high"]) == (0, 499) for w in windows) == 8 and len(windows) == 508
+
+
+def test_many_texts_without_an_id_are_told_apart(spark):
+    pick = random.Random(9)
+    passage = " ".join(f"p{i}" for i in range(20))
+    texts = [(None, " ".join(pick.choices("abcdefghijklmnopqrst", k=pick.choice([3, 30]))) + (f" {passage}" if i % 2 else ""), "s") for i in range(1500)]
+    check(spark, [(1, passage, "s"), *texts])
