@@ -24,7 +24,7 @@ BEGINNINGS = range(3, 10)
 EDGES = ".,;:!?\"'()[]{}*#$%&|<>-"
 #: Most rated texts to learn from, and most terms that the model keeps.
 TRAINING_TEXTS, TERMS, FACTORS = 12_000, 4096, 4
-#: Standard deviations above chance from which a term counts as a sign of toxicity.
+#: Standard deviations from chance at which a term counts as a sign for or against toxicity.
 SURPRISE = 3.5
 TOXIC = 0.7
 
@@ -98,8 +98,8 @@ def learn_terms(docs: DataFrame, ratings: DataFrame, texts: int = TRAINING_TEXTS
     """Learn a model from ``docs`` (``doc_id, text``) and ``ratings`` (``doc_id, toxic`` 0 or 1).
 
     At most ``texts`` rated texts are used, chosen by a hash of the id.  Of their
-    terms the ``terms`` that tell both kinds apart best are kept: Spark counts them,
-    and the driver gets only these.
+    terms the ``terms`` that tell both kinds apart best are kept, and as many that do so only
+    among texts with one of the first: Spark counts them, and the driver gets only these.
     """
     chosen = (ratings.where("toxic is not null").select("doc_id", "toxic").distinct()
               .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(texts))
@@ -109,14 +109,24 @@ def learn_terms(docs: DataFrame, ratings: DataFrame, texts: int = TRAINING_TEXTS
 
     picked = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     hashed = picked.select("doc_id", "toxic", F.arrow_udf(of_texts, "array<int>")("text").alias("terms")).persist()
-    n, toxic = hashed.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    # How far the toxic texts with a term are from what chance gives, in standard deviations.
-    share = (toxic + 0.5) / (n + 1)
-    surprise = (F.col("bad") - F.col("n") * share) / F.sqrt(F.col("n") * share * (1 - share) + 1)
-    best = (hashed.select(F.explode("terms").alias("term"), "toxic").groupBy("term")
-            .agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("bad")).where((F.col("n") >= 3) & (surprise >= SURPRISE))
-            .orderBy(surprise.desc(), "term").limit(terms))
-    kept = sorted(r.term for r in best.collect())
+
+    def signs(of: DataFrame) -> set[int]:
+        n, toxic = of.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+        # How far the toxic texts with a term are from what chance gives, in standard deviations.
+        share = (toxic + 0.5) / (n + 1)
+        surprise = F.abs(F.col("bad") - F.col("n") * share) / F.sqrt(F.col("n") * share * (1 - share) + 1)
+        best = (of.select(F.explode("terms").alias("term"), "toxic").groupBy("term")
+                .agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("bad")).where((F.col("n") >= 3) & (surprise >= SURPRISE))
+                .orderBy(surprise.desc(), "term").limit(terms))
+        return {r.term for r in best.collect()}
+
+    alone = np.array(sorted(signs(hashed)), np.int32)
+
+    def has_sign(rows: pa.Array) -> pa.Array:
+        return pa.array([bool(np.isin(alone, r.values.to_numpy()).any()) for r in rows], pa.bool_())
+
+    # A term that is harmless by itself may weigh much next to a sign.
+    kept = sorted({*alone.tolist(), *signs(hashed.where(F.arrow_udf(has_sign, "boolean")("terms")))})
     known = np.array(kept, np.int32)
 
     def only_kept(rows: pa.Array) -> pa.Array:

@@ -37,6 +37,15 @@ def test_pairs_of_terms_can_count_more_than_their_sum():
     assert all(model.base + w < -0.5 for w in own[:, 0])
 
 
+def test_a_term_that_only_counts_next_to_a_sign_is_learnt(spark):
+    # "bakers" is as common in toxic texts as in others, but decides whether "fool" is toxic.
+    texts = ["the fool bakers"] * 60 + ["the fool sat"] * 60 + ["the bakers sat"] * 340 + ["the hill was wet"] * 480 + ["an oaf"] * 60
+    docs = documents(spark, texts)
+    model = toxicity.learn_terms(docs, docs.selectExpr("doc_id", "int(doc_id < 60 OR doc_id >= 940) AS toxic"))
+    assert model.score("the fool bakers") > 0.5 > model.score("the fool sat")
+    assert model.score("the bakers sat") < 0.3
+
+
 def test_odd_rows_and_missing_ratings(spark):
     docs, ratings = rated(spark)
     model = toxicity.learn_terms(docs, ratings)
