@@ -67,10 +67,18 @@ def vector_text(vector: Column) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """How much two texts share by their fingerprints, from 0 to 1; equal ones give 1."""
+    """How much two texts share by their fingerprints, from 0 to 1; equal ones give 1.
+
+    Counters are known modulo 2^20, so twice a counter less the number of pairs is taken as the
+    remainder modulo 2^21 that is nearest to 0.  It is right while no bit is set in
+    2^20 more pairs than not, or the reverse.
+    """
+    def nearest(x: Column) -> Column:
+        return (x + COUNTER + 1).bitwiseAND(2 * COUNTER + 1) - COUNTER - 1
+
     def places(v: Column) -> Column:
         return F.flatten(F.transform(F.slice(v, 4, BITS_EACH), lambda x: F.array(*[
-            (2 * F.shiftright(x, BITS_EACH * i).bitwiseAND(COUNTER) - v[2]).cast("double") for i in range(PACKED)])))
+            nearest(2 * F.shiftright(x, BITS_EACH * i).bitwiseAND(COUNTER) - v[2]).cast("double") for i in range(PACKED)])))
 
     def product(x: Column, y: Column) -> Column:
         return F.aggregate(F.zip_with(x, y, lambda p, q: p * q), F.lit(0.0), lambda s, p: s + p)

@@ -1,4 +1,5 @@
 import math
+import random
 
 from pyspark.sql import functions as F
 
@@ -55,6 +56,17 @@ def test_likeness_follows_the_shared_part(spark):
     assert math.isclose(near, 2 / 3, abs_tol=0.25) and far < 0.4
 
 
+def test_unrelated_long_texts_are_unlike(spark):
+    # Counters of texts with 3 million pairs, as independent hashes would fill them.
+    pick, pairs = random.Random(7), 3_000_000
+
+    def vector():
+        counts = [(pairs // 2 + round(pick.gauss(0, 866))) % 2**20 for _ in range(63)]
+        return [1, pick.randrange(2**60), pairs] + [sum(c << (21 * j) for j, c in enumerate(counts[i:i + 3])) for i in range(0, 63, 3)]
+    row = spark.createDataFrame([(vector(), vector())], "a array<long>, b array<long>")
+    assert row.select(multiset_hash.likeness(F.col("a"), F.col("b"))).first()[0] < 0.5
+
+
 def test_odd_rows(spark, tmp_path):
     docs = documents(spark, odd_texts())
     docs.write.parquet(str(tmp_path / "documents.parquet"))
