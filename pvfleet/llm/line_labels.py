@@ -27,6 +27,8 @@ MIN_WORDS, MAX_REPEATED_PERCENT = 10, 20
 MIN_CONTENT = 0.5
 #: Rated texts of each kind that the labeller learns from, and lines of each.
 TRAINING_TEXTS, TRAINING_LINES = 1500, 60
+#: Runs of neighbouring lines that are taken from a longer text.
+RUNS = 4
 FEATURES = ("any", "short", "long", "symbols", "capitals", "digits", "marks", "repeated words", "earlier line",
             "sentence end", "long words")
 
@@ -168,18 +170,27 @@ def fit_lines(texts: list[tuple[np.ndarray, int]], rounds: int = 300, rate: floa
     return LineModel(tuple(w.tolist()), tuple(map(tuple, t.tolist())))
 
 
+def spread_lines(features: list[list[float]], lines: int) -> list[list[float]]:
+    """At most ``lines`` lines, as runs spread evenly over the whole text."""
+    if len(features) <= lines:
+        return features
+    ends = [lines * (i + 1) // RUNS for i in range(RUNS)]
+    skipped = len(features) - lines
+    return [features[j + skipped * i // (RUNS - 1)] for i, end in enumerate(ends) for j in range(ends[i - 1] if i else 0, end)]
+
+
 def learn_lines(docs: DataFrame, ratings: DataFrame, texts: int = TRAINING_TEXTS, lines: int = TRAINING_LINES) -> LineModel:
     """Learn a labeller from ``docs`` (``doc_id, text``) and their ``ratings`` (``doc_id, quality`` 0 or 1).
 
     At most ``texts`` texts of either rating are used, chosen by a hash of the id,
-    and the first ``lines`` lines of each: that bounds what the driver gets.
+    and ``lines`` lines of each, in runs from its beginning to its end: that bounds what the driver gets.
     """
     def chosen(quality: int) -> DataFrame:
         return (ratings.where(F.col("quality") == quality).select("doc_id", "quality").distinct()
                 .orderBy(F.xxhash64("doc_id"), "doc_id").limit(texts))
 
     def of_lines(rows: pa.Array) -> pa.Array:
-        return pa.array([sum(text_lines((t.as_py() or "").encode())[0][:lines], []) for t in rows], pa.list_(pa.float64()))
+        return pa.array([sum(spread_lines(text_lines((t.as_py() or "").encode())[0], lines), []) for t in rows], pa.list_(pa.float64()))
 
     picked = docs.select("doc_id", "text").join(F.broadcast(chosen(0).union(chosen(1))), "doc_id")
     rows = picked.select("doc_id", "quality", F.arrow_udf(of_lines, "array<double>")("text").alias("f")).collect()

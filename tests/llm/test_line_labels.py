@@ -67,3 +67,11 @@ def test_odd_rows_and_missing_ratings(spark, model):
     assert line_labels.keep_content(docs.limit(0), model).count() == 0
     none = docs.selectExpr("doc_id", "1 AS quality").limit(0)
     assert line_labels.learn_lines(docs, none) == line_labels.LineModel()
+
+
+def test_lines_to_learn_from_reach_the_end_of_a_text():
+    lines = [[float(i)] for i in range(1000)]
+    taken = [int(x) for x, in line_labels.spread_lines(lines, 60)]
+    assert len(set(taken)) == 60 and taken == sorted(taken)
+    assert taken[:15] == list(range(15)) and taken[-15:] == list(range(985, 1000))
+    assert line_labels.spread_lines(lines[:60], 60) == lines[:60]
