@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,3 +44,21 @@ def portion_of(doc_id: Column, count: int, otherwise: Column | None = None) -> C
     """The portion of a document, by its id; by a hash of ``otherwise`` if it has none."""
     own = F.xxhash64(doc_id.cast("long"))
     return F.pmod(own if otherwise is None else F.when(doc_id.isNull(), F.xxhash64(otherwise)).otherwise(own), F.lit(count)).cast("int")
+
+
+class Memory(dict):
+    """What ``find`` gave for the keys used of late: between ``room`` and twice as many.
+
+    When the memory is full it becomes the older one, and keys that are used again move back.
+    """
+
+    def __init__(self, find: Callable, room: int):
+        super().__init__()
+        self.find, self.room, self.older = find, room, {}
+
+    def __missing__(self, key):
+        if len(self) >= self.room:
+            self.older = dict(self)
+            self.clear()
+        self[key] = value = self.older[key] if key in self.older else self.find(key)
+        return value
