@@ -63,8 +63,10 @@ def remember_texts(spark: SparkSession, path: str, store: str, batch: int = BATC
     documents.  After a stop, or when files have been added, a further call goes on from there.
     """
     kinds = dict(spark.read.parquet(path).dtypes)
+    # A stream takes a single file only where a pattern names it; this one fits the path itself, file or folder.
+    pattern = f"{path.rstrip('/')[:-1]}[{path.rstrip('/')[-1]}]"
     arriving = (spark.readStream.schema(f"doc_id {kinds['doc_id']}, text string")
-                .option("maxBytesPerTrigger", batch).parquet(path))
+                .option("maxBytesPerTrigger", batch).parquet(pattern))
     # Copies are merged within each task, so a text that is everywhere costs one row a task.
     groups = located(arriving, key_bytes).groupBy("key").agg(
         F.max(F.struct("doc_id", "place")).alias("stays"), F.count(F.lit(1)).alias("size"))

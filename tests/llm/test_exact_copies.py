@@ -58,3 +58,10 @@ def test_no_documents(spark):
     folder = run_folder(spark, "test_copies")
     documents(spark, ["a"]).limit(0).write.parquet(f"{folder}/docs")
     assert exact_copies.mark_copies(spark, f"{folder}/docs", f"{folder}/store").count() == 0
+
+
+def test_a_table_of_one_file(spark):
+    folder = run_folder(spark, "test_copies")
+    documents(spark, ["a", "A", "b"]).coalesce(1).write.parquet(f"{folder}/docs")
+    file = spark.read.parquet(f"{folder}/docs").inputFiles()[0]
+    check(exact_copies.mark_copies(spark, file, f"{folder}/store"), [(0, "a"), (1, "A"), (2, "b")])
