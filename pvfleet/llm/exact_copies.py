@@ -23,10 +23,11 @@ from pvfleet.session import run_folder, write_table
 
 #: Bytes of input that one micro-batch takes.
 BATCH = 256 * 2**30
-#: The state is kept on disk, within a bounded share of an executor's memory.
+#: The state is kept on disk, within a bounded share of an executor's memory, and takes only the disk that it fills.
 STATE = {"spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
          "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
-         "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256"}
+         "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
+         "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false"}
 
 
 @contextmanager
