@@ -104,7 +104,7 @@ def mark_copies(spark: SparkSession, path: str, store: str, batch: int = BATCH,
     copies = met.where("group_size > 1")
     first = copies.where("kept").select("key", F.col("text").alias("other"))
     differ = (F.col("text") != F.col("other")) & (folded("text") != folded("other"))
-    mixed = write_table(copies.where("NOT kept").join(first, "key").where(differ).select("key").distinct(), f"{work}/mixed")
+    mixed = write_table(copies.where("NOT kept").join(first, "key").where(differ).select("key"), f"{work}/mixed")
     # Different texts with one digest are grouped by the texts themselves.
     same = Window.partitionBy("folded")
     apart = (copies.join(mixed, "key", "left_semi").withColumn("folded", folded("text"))
