@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -29,8 +30,12 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-#: Pieces and token pairs that a process remembers: about 45 MB and 20 MB.
-PIECES_KEPT, PAIRS_KEPT = 200_000, 150_000
+#: The same for ASCII texts, which the standard library splits in half the time.
+ASCII_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.ASCII)
+#: Pieces and token pairs that a process remembers: about 35 MB and 30 MB.
+PIECES_KEPT, PAIRS_KEPT = 160_000, 300_000
+#: Bits of a token's rank; a pair of neighbours is one number.
+RANK_BITS = 32
 #: Characters that are split into pieces at a time.
 PORTION = 300_000
 
@@ -44,7 +49,7 @@ class Vocabulary:
         #: Every ending of a token; its rank if it is a token too, else -1.
         self.endings = {t[i:]: -1 for t in ranks for i in range(len(t))} | ranks
         self.halves: dict[int, tuple[int, int] | None] = {}
-        self.neighbours: dict[tuple[int, int], bool] = {}
+        self.neighbours: dict[int, bool] = {}
 
     def merged_from(self, token: int) -> tuple[int, int] | None:
         """The two tokens whose merge makes ``token``; None if no merge does."""
@@ -86,7 +91,7 @@ class Vocabulary:
         """Whether ``b`` can be the token after ``a``, or the first one if ``a`` is -1."""
         if len(self.neighbours) >= PAIRS_KEPT:
             self.neighbours.clear()
-        holds = self.neighbours[a, b] = self.arises(b) and (a < 0 or self.border_holds(a, b))
+        holds = self.neighbours[a << RANK_BITS | b] = self.arises(b) and (a < 0 or self.border_holds(a, b))
         return holds
 
 
@@ -107,8 +112,8 @@ class PrefixTable:
                 if token is None:
                     raise ValueError(f"the vocabulary can't encode byte {data[end - 1]}")
                 if token >= 0:
-                    pair = last[begin], token
-                    if known[pair] if pair in known else v.can_follow(*pair):
+                    pair = last[begin] << RANK_BITS | token
+                    if known[pair] if pair in known else v.can_follow(last[begin], token):
                         last.append(token)
                         break
 
@@ -131,7 +136,7 @@ class Codec:
     """Encodes and decodes texts; remembers the pieces that it met."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.vocabulary, self.known = Vocabulary(ranks), {}
+        self.vocabulary, self.known, self.older = Vocabulary(ranks), {}, {}
         self.names = {rank: str(rank) for rank in ranks.values()}
 
     def learn(self, pieces: set[str]) -> None:
@@ -141,16 +146,21 @@ class Codec:
             if (whole := self.vocabulary.ranks.get(data)) is not None:
                 self.known[piece] = (whole,)
                 continue
-            shared = len(os.path.commonprefix((table.data, data)))
+            shared, most, before = 0, min(len(table.data), len(data)), table.data
+            while shared < most and before[shared] == data[shared]:
+                shared += 1
             table.replace(shared, len(table.data), data[shared:])
             self.known[piece] = tuple(table.ids())
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         """Token ids of each text."""
-        split = [PIECES.findall(t) for t in texts]
-        if len(self.known) > PIECES_KEPT:
-            self.known.clear()
-        self.learn(set().union(*split).difference(self.known))
+        split = [(ASCII_PIECES if t.isascii() else PIECES).findall(t) for t in texts]
+        if len(self.known) > PIECES_KEPT // 2:  # pieces that are still used come back from the older half
+            self.known, self.older = {}, self.known
+        new = set().union(*split).difference(self.known)
+        back = self.older.keys() & new
+        self.known.update((p, self.older[p]) for p in back)
+        self.learn(new - back)
         return [list(chain.from_iterable(map(self.known.__getitem__, pieces))) for pieces in split]
 
     def decode(self, ids: list[int]) -> bytes:

@@ -40,26 +40,25 @@ def count_terms(docs: DataFrame) -> DataFrame:
 
     Each language and source also has a row without a term, so that none is lost.
     """
-    def hand_on(held: dict) -> pa.RecordBatch:
-        rows = [(lang, source, term, n, docs[term]) for (lang, source), (terms, docs) in held.items() for term, n in terms.items()]
-        rows += [(*group, None, 0, 0) for group in held]
-        kinds = (pa.string(), pa.string(), pa.binary(), pa.int64(), pa.int64())
-        lang, source, term, n, docs = (pa.array(c, kind) for c, kind in zip(zip(*rows), kinds))
-        return pa.RecordBatch.from_arrays([lang, source, term.cast(pa.string()), n, docs], ["lang", "source", "term", "n", "docs"])
+    def hand_on(held: dict) -> Iterator[pa.RecordBatch]:
+        while held:
+            group, (terms, docs) = held.popitem()
+            names, n = [None, *terms], [0, *terms.values()]
+            yield pa.RecordBatch.from_arrays(
+                [*(pa.array([name] * len(n), pa.string()) for name in group), pa.array(names, pa.binary()).cast(pa.string()),
+                 pa.array(n, pa.int64()), pa.array([0, *map(docs.__getitem__, terms)], pa.int64())], ["lang", "source", "term", "n", "docs"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = defaultdict(lambda: (Counter(), Counter()))
         for batch in batches:
-            for lang, source, text in zip(*(c.to_pylist() for c in batch.columns)):
-                terms, docs = held[lang, source]
-                words = text.translate(LETTERS).split()
+            for lang, source, text in zip(*batch.columns):
+                terms, docs = held[lang.as_py(), source.as_py()]
+                words = text.as_py().translate(LETTERS).split()
                 terms.update(words)
                 docs.update(set(words))
             if sum(len(terms) for terms, _ in held.values()) > HELD:
-                yield hand_on(held)
-                held.clear()
-        if held:
-            yield hand_on(held)
+                yield from hand_on(held)
+        yield from hand_on(held)
 
     texts = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source")], F.coalesce("text", F.lit("")).cast("binary"))
     return texts.mapInArrow(count, "lang string, source string, term string, n long, docs long")
