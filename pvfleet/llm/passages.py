@@ -8,7 +8,8 @@ theirs.  Only windows with recurring anchors are compared, by anchor and digest.
 
 Texts are dealt into portions of bounded size.  A portion names each anchor and each
 window once, however many of its texts have it, and learns the smallest id of those that
-recur.  It compiles these to Aho-Corasick automata and streams its texts through them.
+recur.  It compiles the anchors of these to Aho-Corasick automata, streams its texts through
+them to locate every occurrence, and compares the windows there.
 So no task ever holds all copies of a passage.
 """
 
@@ -40,14 +41,17 @@ def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     return (total ^ (total >> np.uint64(31))) * FACTORS[WINDOW]
 
 
-def text_windows(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    digest = xxhash.xxh64_digest
+    return np.frombuffer(b"".join([digest(w) for w in words]), np.uint64)
+
+
+def text_windows(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Anchor and digest of the window that starts at each word; none if there are fewer than ``WINDOW`` words."""
-    if len(words) < WINDOW:
+    if len(hashes) < WINDOW:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    digest = xxhash.xxh64_digest
-    hashes = np.frombuffer(b"".join([digest(w) for w in words]), np.uint64)
     grams = run_hashes(hashes, GRAM)
-    least = grams[:len(words) - WINDOW + 1].copy()
+    least = grams[:len(hashes) - WINDOW + 1].copy()
     for i in range(1, WINDOW - GRAM + 1):
         np.minimum(least, grams[i:len(least) + i], out=least)
     return least.view(np.int64), run_hashes(hashes, WINDOW).view(np.int64)
@@ -68,17 +72,20 @@ def split_texts(texts: pa.Table) -> Iterator[tuple[int, list[bytes]]]:
 
 def name_anchors(texts: pa.Table) -> pa.Table:
     """``portion, anchor, several``: each anchor of a portion, and whether several of its texts have it."""
-    own = [np.unique(text_windows(words)[0]) for _, words in split_texts(texts)]
+    own = [np.unique(text_windows(word_hashes(words))[0]) for _, words in split_texts(texts)]
     anchors, counts = np.unique(np.concatenate(own), return_counts=True)
     return pa.table({"portion": np.full(len(anchors), texts["portion"][0].as_py(), np.int32), "anchor": anchors, "several": counts > 1})
 
 
 def name_windows(texts: pa.Table, recurring: pa.Table) -> pa.Table:
-    """``portion, anchor, digest, low, high``: each window with a recurring anchor, and the smallest and largest id with it."""
+    """``portion, anchor, digest, low, high``: each window with a recurring anchor, and the smallest and largest id with it.
+
+    Of the anchor, half is enough to tell windows with equal digests apart.
+    """
     known = np.unique(recurring["anchor"].to_numpy())
     found = [np.zeros((3, 0), np.int64)]
     for key, words in split_texts(texts) if len(known) else ():
-        anchors, digests = text_windows(words)
+        anchors, digests = text_windows(word_hashes(words))
         keep = among(anchors, known)
         found.append(np.stack([anchors[keep], digests[keep], np.full(keep.sum(), key, np.int64)]))
     anchors, digests, ids = np.concatenate(found, 1)
@@ -88,56 +95,76 @@ def name_windows(texts: pa.Table, recurring: pa.Table) -> pa.Table:
     new[1:-1] = (anchors[1:] != anchors[:-1]) | (digests[1:] != digests[:-1])
     first, last = new[:-1] & (len(ids) > 0), new[1:]
     portion = texts["portion"][0].as_py() if len(texts) else 0
-    return pa.table({"portion": np.full(first.sum(), portion, np.int32), "anchor": anchors[first], "digest": digests[first],
+    return pa.table({"portion": np.full(first.sum(), portion, np.int32), "anchor": anchors[first].astype(np.int32), "digest": digests[first],
                      "low": ids[first], "high": ids[last[:len(ids)]]})
 
 
-def cover(texts: list[list[bytes]], ids: list[int], phrases: dict[str, int], letters: dict[bytes, str], cuts: list[np.ndarray]) -> None:
-    """Mark in ``cuts`` the words of each text that a phrase with a smaller id covers."""
-    automaton = ahocorasick.Automaton()
-    for phrase, first in phrases.items():
-        automaton.add_word(phrase, first)
-    if not phrases:
-        return
-    automaton.make_automaton()
-    for words, key, cut in zip(texts, ids, cuts):
-        for end, first in automaton.iter("".join([letters.get(w, "\0") for w in words])):
-            if first < key:
-                cut[end + 1 - WINDOW:end + 1] = True
+class Phrases:
+    """Aho-Corasick automata of short runs of words, each over a bounded number of different words."""
+
+    def __init__(self):
+        self.shards: list[tuple[dict[bytes, str], ahocorasick.Automaton]] = []
+
+    def add(self, words: list[bytes]) -> None:
+        if not self.shards or len(self.shards[-1][0]) >= SHARD_WORDS:
+            self.shards.append(({}, ahocorasick.Automaton()))
+        letters, automaton = self.shards[-1]
+        automaton.add_word("".join([letters.setdefault(w, chr(len(letters) + 1)) for w in words]), True)
+
+    def compile(self) -> None:
+        for _, automaton in self.shards:
+            automaton.make_automaton()
+
+    def starts(self, words: list[bytes]) -> np.ndarray:
+        """At which words one of the phrases starts."""
+        found = [end for letters, automaton in self.shards for end, _ in automaton.iter("".join([letters.get(w, "\0") for w in words]))]
+        return np.array(found, np.int64) - (GRAM - 1)
+
+
+def anchor_phrases(texts: list[tuple[list[bytes], np.ndarray]], anchors: np.ndarray) -> Phrases:
+    """The words of all ``anchors`` (sorted halves of hashes), each taken from the first text that has it."""
+    phrases, spelled = Phrases(), set()
+    for words, hashes in texts if len(anchors) else ():
+        grams = run_hashes(hashes, GRAM) if len(hashes) >= WINDOW else hashes[:0]
+        at = np.flatnonzero(among(grams.astype(np.int32), anchors))
+        which, first = np.unique(grams[at], return_index=True)
+        for gram, place in zip(which.tolist(), at[first].tolist()):
+            if gram not in spelled:
+                spelled.add(gram)
+                phrases.add(words[place:place + GRAM])
+    phrases.compile()
+    return phrases
 
 
 def remove_windows(texts: pa.Table, windows: pa.Table) -> pa.Table:
-    """``doc_id, n_words, n_removed, kept`` of each text; ``windows`` are ``anchor, digest, first`` of those that recur."""
-    known = dict(zip(zip(windows["anchor"].to_pylist(), windows["digest"].to_pylist()), windows["first"].to_pylist()))
-    digests = np.unique(windows["digest"].to_numpy())
-    rows = list(split_texts(texts))
-    cuts = [np.zeros(len(words), bool) for _, words in rows]
-    # Texts without such windows needn't be searched.
-    hits = []
-    for i, (_, words) in enumerate(rows if known else ()):
-        anchors, own = text_windows(words)
-        at = np.flatnonzero(among(own, digests))
-        if len(at):
-            hits.append((i, at.tolist(), list(zip(anchors[at].tolist(), own[at].tolist()))))
-    searched = [[rows[i][1] for i, *_ in hits], [rows[i][0] for i, *_ in hits]]
-    marks = [cuts[i] for i, *_ in hits]
-    letters: dict[bytes, str] = {}
-    phrases: dict[str, int] = {}
-    for i, places, keys in hits:
-        words = rows[i][1]
-        for at, key in zip(places, keys):
-            # Each window is compiled once.
-            first = known.pop(key, None)
-            if first is not None:
-                phrases["".join([letters.setdefault(w, chr(len(letters) + 1)) for w in words[at:at + WINDOW]])] = first
-                if len(letters) >= SHARD_WORDS:
-                    cover(*searched, phrases, letters, marks)
-                    letters, phrases = {}, {}
-    cover(*searched, phrases, letters, marks)
-    kept = [b" ".join([w for w, gone in zip(words, cut.tolist()) if not gone]).decode() for (_, words), cut in zip(rows, cuts)]
-    return pa.table({"doc_id": pa.array([None if key == LAST else key for key, _ in rows], pa.int64()),
-                     "n_words": pa.array([len(c) for c in cuts], pa.int64()),
-                     "n_removed": pa.array([int(c.sum()) for c in cuts], pa.int64()), "kept": pa.array(kept, pa.string())})
+    """``doc_id, n_words, n_removed, kept`` of each text; ``windows`` are ``anchor, digest, first`` of those that recur.
+
+    Automata locate the anchors of these windows in all texts; only around them are windows compared.
+    """
+    windows = windows.sort_by("digest")
+    anchors, digests, firsts = (windows[c].to_numpy() for c in ("anchor", "digest", "first"))
+    rows = [(key, words, word_hashes(words)) for key, words in split_texts(texts)]
+    phrases = anchor_phrases([(words, hashes) for _, words, hashes in rows], np.unique(anchors))
+    out = []
+    for key, words, hashes in rows:
+        gone = np.zeros(len(words) + 1, np.int64)  # +1 where a removed window starts, -1 behind its end
+        places = phrases.starts(words) if len(words) >= WINDOW else ()
+        if len(places):
+            near = np.zeros(len(words) - WINDOW + 1, bool)
+            for back in range(WINDOW - GRAM + 1):
+                at = places - back
+                near[at[(at >= 0) & (at < len(near))]] = True
+            at = np.flatnonzero(near)
+            own, digest = (x[at] for x in text_windows(hashes))
+            known = np.minimum(np.searchsorted(digests, digest), len(digests) - 1)
+            at = at[(digests[known] == digest) & (anchors[known] == own.astype(np.int32)) & (firsts[known] < key)]
+            gone[at] += 1
+            gone[at + WINDOW] -= 1
+        cut = np.cumsum(gone[:-1]) > 0
+        kept = b" ".join([w for w, c in zip(words, cut.tolist()) if not c]) if cut.any() else b" ".join(words)
+        out.append((None if key == LAST else key, len(words), int(cut.sum()), kept.decode()))
+    kinds = {"doc_id": pa.int64(), "n_words": pa.int64(), "n_removed": pa.int64(), "kept": pa.string()}
+    return pa.table([pa.array(c, k) for c, k in zip(zip(*out) if out else [[]] * 4, kinds.values())], list(kinds))
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -154,7 +181,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     recurring = (anchors.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("anchor")))
                  .where(F.col("several") | (F.col("n") > 1)).select("portion", "anchor"))
     windows = texts.cogroup(recurring.groupBy("portion")).applyInArrow(
-        name_windows, "portion int, anchor long, digest long, low long, high long")
+        name_windows, "portion int, anchor int, digest long, low long, high long")
     earlier = (windows.withColumn("first", F.min("low").over(Window.partitionBy("anchor", "digest")))
                .where(F.col("first") < F.col("high")).select("portion", "anchor", "digest", "first"))
     return texts.cogroup(earlier.groupBy("portion")).applyInArrow(
