@@ -29,8 +29,10 @@ from pvfleet.llm.texts import portion_count, portion_of, read_table
 WINDOW, GRAM = 13, 5
 #: Odd multipliers, one for each word, and one that stirs the sum.
 FACTORS = np.random.default_rng(13).integers(2**62, 2**63, WINDOW + 1, dtype=np.uint64) | np.uint64(1)
-#: Characters of text in a portion, and different words that one automaton is compiled from.
-PORTION, SHARD_WORDS = 4_000_000, 400_000
+#: Characters of text in a portion, and phrases that one automaton is compiled from.
+PORTION, SHARD = 4_000_000, 50_000
+#: Letters that stand for a word in an automaton.  There are 16, as its nodes look through all that follow them.
+LETTERS = 4
 #: Stands for a missing id, so that such documents come last.
 LAST = 2**63 - 1
 
@@ -80,7 +82,7 @@ def name_anchors(texts: pa.Table) -> pa.Table:
 def name_windows(texts: pa.Table, recurring: pa.Table) -> pa.Table:
     """``portion, anchor, digest, low, high``: each window with a recurring anchor, and the smallest and largest id with it.
 
-    Of the anchor, half is enough to tell windows with equal digests apart.
+    A null ``high`` equals ``low``.  Of the anchor, half is enough to tell windows with equal digests apart.
     """
     known = np.unique(recurring["anchor"].to_numpy())
     found = [np.zeros((3, 0), np.int64)]
@@ -94,46 +96,42 @@ def name_windows(texts: pa.Table, recurring: pa.Table) -> pa.Table:
     new = np.ones(len(ids) + 1, bool)
     new[1:-1] = (anchors[1:] != anchors[:-1]) | (digests[1:] != digests[:-1])
     first, last = new[:-1] & (len(ids) > 0), new[1:]
+    low, high = ids[first], ids[last[:len(ids)]]
     portion = texts["portion"][0].as_py() if len(texts) else 0
     return pa.table({"portion": np.full(first.sum(), portion, np.int32), "anchor": anchors[first].astype(np.int32), "digest": digests[first],
-                     "low": ids[first], "high": ids[last[:len(ids)]]})
+                     "low": low, "high": pa.array(high, mask=low == high)})
 
 
-class Phrases:
-    """Aho-Corasick automata of short runs of words, each over a bounded number of different words."""
+def letters(hashes: np.ndarray) -> str:
+    """Words as automata read them: ``LETTERS`` hexadecimal digits of each hash."""
+    return hashes.astype(np.uint16).tobytes().hex()
 
-    def __init__(self):
-        self.shards: list[tuple[dict[bytes, str], ahocorasick.Automaton]] = []
 
-    def add(self, words: list[bytes]) -> None:
-        if not self.shards or len(self.shards[-1][0]) >= SHARD_WORDS:
-            self.shards.append(({}, ahocorasick.Automaton()))
-        letters, automaton = self.shards[-1]
-        automaton.add_word("".join([letters.setdefault(w, chr(len(letters) + 1)) for w in words]), True)
-
-    def compile(self) -> None:
-        for _, automaton in self.shards:
-            automaton.make_automaton()
-
-    def starts(self, words: list[bytes]) -> np.ndarray:
-        """At which words one of the phrases starts."""
-        found = [end for letters, automaton in self.shards for end, _ in automaton.iter("".join([letters.get(w, "\0") for w in words]))]
-        return np.array(found, np.int64) - (GRAM - 1)
-
-
-def anchor_phrases(texts: list[tuple[list[bytes], np.ndarray]], anchors: np.ndarray) -> Phrases:
+def anchor_phrases(texts: list[np.ndarray], anchors: np.ndarray) -> list[str]:
     """The words of all ``anchors`` (sorted halves of hashes), each taken from the first text that has it."""
-    phrases, spelled = Phrases(), set()
-    for words, hashes in texts if len(anchors) else ():
+    phrases: dict[int, str] = {}
+    for hashes in texts if len(anchors) else ():
         grams = run_hashes(hashes, GRAM) if len(hashes) >= WINDOW else hashes[:0]
         at = np.flatnonzero(among(grams.astype(np.int32), anchors))
         which, first = np.unique(grams[at], return_index=True)
         for gram, place in zip(which.tolist(), at[first].tolist()):
-            if gram not in spelled:
-                spelled.add(gram)
-                phrases.add(words[place:place + GRAM])
-    phrases.compile()
-    return phrases
+            if gram not in phrases:
+                phrases[gram] = letters(hashes[place:place + GRAM])
+    return list(phrases.values())
+
+
+def locate(texts: list[np.ndarray], phrases: list[str]) -> list[np.ndarray]:
+    """At which words of each text a phrase starts."""
+    found = [[] for _ in texts]
+    for start in range(0, len(phrases), SHARD):
+        automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        for phrase in phrases[start:start + SHARD]:
+            automaton.add_word(phrase)
+        automaton.make_automaton()
+        for places, hashes in zip(found, texts):
+            places += [end for end, _ in automaton.iter(letters(hashes))]
+    ends = [np.array(places, np.int64) + 1 for places in found]
+    return [e[e % LETTERS == 0] // LETTERS - GRAM for e in ends]  # others begin within a word
 
 
 def remove_windows(texts: pa.Table, windows: pa.Table) -> pa.Table:
@@ -144,12 +142,11 @@ def remove_windows(texts: pa.Table, windows: pa.Table) -> pa.Table:
     windows = windows.sort_by("digest")
     anchors, digests, firsts = (windows[c].to_numpy() for c in ("anchor", "digest", "first"))
     rows = [(key, words, word_hashes(words)) for key, words in split_texts(texts)]
-    phrases = anchor_phrases([(words, hashes) for _, words, hashes in rows], np.unique(anchors))
+    texts = [hashes for *_, hashes in rows]
     out = []
-    for key, words, hashes in rows:
+    for (key, words, hashes), places in zip(rows, locate(texts, anchor_phrases(texts, np.unique(anchors)))):
         gone = np.zeros(len(words) + 1, np.int64)  # +1 where a removed window starts, -1 behind its end
-        places = phrases.starts(words) if len(words) >= WINDOW else ()
-        if len(places):
+        if len(places) and len(words) >= WINDOW:
             near = np.zeros(len(words) - WINDOW + 1, bool)
             for back in range(WINDOW - GRAM + 1):
                 at = places - back
@@ -183,7 +180,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     windows = texts.cogroup(recurring.groupBy("portion")).applyInArrow(
         name_windows, "portion int, anchor int, digest long, low long, high long")
     earlier = (windows.withColumn("first", F.min("low").over(Window.partitionBy("anchor", "digest")))
-               .where(F.col("first") < F.col("high")).select("portion", "anchor", "digest", "first"))
+               .where(F.col("first") < F.coalesce("high", "low")).select("portion", "anchor", "digest", "first"))
     return texts.cogroup(earlier.groupBy("portion")).applyInArrow(
         remove_windows, "doc_id long, n_words long, n_removed long, kept string")
 

@@ -64,7 +64,7 @@ def test_automata_of_any_size_agree(monkeypatch):
     texts = pa.table({"portion": pa.array([0] * 40, pa.int32()), "id": [i for i, _ in rows], "text": [t for _, t in rows]})
     windows = passages.name_windows(texts, passages.name_anchors(texts)).rename_columns(["portion", "anchor", "digest", "first", "high"])
     for size in (1, 15, 1000):
-        monkeypatch.setattr(passages, "SHARD_WORDS", size)
+        monkeypatch.setattr(passages, "SHARD", size)
         out = passages.remove_windows(texts, windows).to_pylist()
         assert sorted((tuple(r.values()) for r in out), key=str) == plain_removal(rows)
 
@@ -73,7 +73,7 @@ def test_a_common_passage_is_named_once_by_each_portion():
     passage = " ".join(f"p{i}" for i in range(20))
     texts = pa.table({"portion": pa.array([0] * 500, pa.int32()), "id": range(500), "text": [f"{passage} {i}" for i in range(500)]})
     windows = passages.name_windows(texts, passages.name_anchors(texts)).to_pylist()
-    assert sum((w["low"], w["high"]) == (0, 499) for w in windows) == 8 and len(windows) == 508
+    assert sum((w["low"], w["high"]) == (0, 499) for w in windows) == 8 and sum(w["high"] is None for w in windows) == 500 and len(windows) == 508
 
 
 def test_many_texts_without_an_id_are_told_apart(spark):
