@@ -1,3 +1,4 @@
+import csv
 import io
 import zipfile
 
@@ -6,7 +7,7 @@ from pyspark.sql import functions as F
 from pvfleet.functions.parsing import parse_timestamp
 from pvfleet.plans.parse import plan_entries, plan_overview
 from pvfleet.plans.resolve import resolve_entries
-from pvfleet.sources.csv_files import csv_cells, read_csv_files
+from pvfleet.sources.csv_files import csv_cells, csv_layouts, read_csv_files, read_layout, scan_csv_files
 from pvfleet.sources.excel import date_text, scan_workbooks
 
 MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
@@ -52,6 +53,37 @@ def test_csv_files_of_any_layout_are_read_by_their_own_header(spark, tmp_path):
         ("a.csv", 3, 0, "date", None), ("a.csv", 3, 1, "k,Wh", None), ("b.csv", 1, 0, "kWh", 'say "hi"')]
 
 
+def test_large_files_and_cells_are_read_in_order(spark, tmp_path):
+    """Files are split among tasks, a cell may be longer than a block, and names may hold any characters."""
+    rows = [[f"{i}", "x" * (300_000 if i == 700 else i % 50), "a\nb" if i == 3 else 'say "hi"'] for i in range(2000)]
+    for name, own in (("plain+ [1].csv", [r[:2] for r in rows]), ("with breaks.csv", rows)):
+        with open(tmp_path / name, "w", newline="") as f:
+            csv.writer(f).writerows([["no", "long\r\ntext", "note"][:len(own[0])], *own])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+    try:
+        files, lines = scan_csv_files(spark, str(tmp_path))
+        found = {r.path.rpartition("/")[2]: r.headers for r in files.collect()}
+        cells = {(r.path.rpartition("/")[2], r.line_no): r.cells for r in lines.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert found == {"plain+ [1].csv": ["no", "long\r\ntext"], "with breaks.csv": ["no", "long\r\ntext", "note"]}
+    none = {"": None}
+    assert cells == {(name, i + 1): [none.get(c, c) for c in r[:n]] for name, n in (("plain+ [1].csv", 2), ("with breaks.csv", 3)) for i, r in enumerate(rows)}
+
+
+def test_a_file_without_line_breaks_in_cells_is_split(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("no,kWh\n" + "".join(f'{i},"{i}"\n' for i in range(5000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10k")
+    try:
+        (layout,) = csv_layouts(spark, str(tmp_path))
+        assert read_layout(spark, *layout).select("block").distinct().count() > 3
+        assert scan_csv_files(spark, str(tmp_path))[1].where("line_no = cells[0] + 1 AND cells[0] = cells[1]").count() == 5000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_a_faulty_plan_affects_only_its_own_row(spark):
     texts = ['{"files": [{"filename": "a", "ignored_columns": "Parameter", "column_mapping": {"x": "energy", "y": "timestamp", "x": "humidity"}}],'
              ' "warnings": "none"}', '{"files": [{"filename": "b"}]} trailing {x}', '{"files": [{"filename": "c"}]}', "no plan", '{"files": ']
