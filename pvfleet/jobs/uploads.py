@@ -188,16 +188,16 @@ def file_suppliers(catalog: DataFrame, std: DataFrame) -> list[Supplier]:
             for fid, cols in sorted(by_file.items(), key=lambda kv: min(uploads.NUMERIC_FIELDS.index(c) for c in kv[1]))]
 
 
-def files_rollup_stages(spark: SparkSession, data_dir: str, folder: str):
-    """Map, standardise, route, enrich and roll up all uploaded files.
+def files_rollup_stages(files: DataFrame, lines: DataFrame, folder: str):
+    """Map, standardise, route, enrich and roll up ``files`` (``file_id, file_name, file_format, headers``) with their ``lines``.
 
     The standardised lines are written once below ``folder``: the inverter
     rows and every supplying file read them from there.
     """
-    catalog = uploads.file_catalog(_files(spark, data_dir))
+    catalog = uploads.file_catalog(files)
     if catalog.where(F.col("role") == "inverter").isEmpty():
         raise ValueError("no inverter data: no uploaded file has the inverter role")
-    std = write_table(uploads.standardise(_lines(spark, data_dir), catalog), os.path.join(folder, "standardised"))
+    std = write_table(uploads.standardise(lines, catalog), os.path.join(folder, "standardised"))
     inverter_ids = catalog.where(F.col("role") == "inverter").select("file_id")
     rows = std.join(inverter_ids, "file_id", "left_semi").select(
         "source_id", "timestamp", "energy", "ambient_temp", "irradiance", "wind_speed", "module_temp",
@@ -207,19 +207,34 @@ def files_rollup_stages(spark: SparkSession, data_dir: str, folder: str):
     return build_stages(merged, "1D", GRID)
 
 
-def files_to_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily rollup of all uploaded files: written as CSV, with a per-source
-    energy summary written beside it; returns the rollup read back."""
-    folder = run_folder(spark, "files_to_rollup")
-    daily = files_rollup_stages(spark, data_dir, folder).get("aggregated").select(
+def write_rollup(files: DataFrame, lines: DataFrame, folder: str) -> DataFrame:
+    """Daily rollup of ``files`` with their ``lines``, written below ``folder`` as CSV with a
+    per-source energy summary beside it; returns the rollup read back."""
+    daily = files_rollup_stages(files, lines, folder).get("aggregated").select(
         "timestamp", "source_id", "energy", "ambient_temp", "irradiance", "wind_speed", "module_temp",
         "humidity", "observation_count")
     write_csv(daily, os.path.join(folder, "daily"))
-    back = read_csv(spark, os.path.join(folder, "daily"), FILE_ROLLUP_SCHEMA)
+    back = read_csv(daily.sparkSession, os.path.join(folder, "daily"), FILE_ROLLUP_SCHEMA)
     write_table(reports.energy_summary(back), os.path.join(folder, "summary"))
     return back
 
 
+def files_to_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily rollup of all uploaded files, with the energy of each source and in total."""
+    return write_rollup(_files(spark, data_dir), _lines(spark, data_dir), run_folder(spark, "files_to_rollup"))
+
+
+def folder_to_rollup(spark: SparkSession, path: str) -> DataFrame:
+    """Daily rollup of a folder of vendor CSV files and workbooks, with the energy of each source and in total.
+
+    Each file lies in a folder named for its upload, such as ``file_id=12/inverter_7.csv``; where several
+    weather files have a column, the one with the smallest id supplies it.  Files of other kinds are left out.
+    """
+    folder = run_folder(spark, "folder_to_rollup")
+    files, lines = uploads.scan_folder(spark, path, os.path.join(folder, "scanned"))
+    return write_rollup(files, lines, folder)
+
+
 def rollup_lines(lines: DataFrame, mapping: dict[str, str], folder: str) -> DataFrame:
     """Daily energy from scanned lines (``file_name, headers, line_no, cells``) by an explicit header mapping.
 

@@ -15,6 +15,8 @@ import re
 import zipfile
 from collections.abc import Iterator
 from datetime import datetime, timedelta
+from itertools import islice
+from typing import IO
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -25,6 +27,9 @@ NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
       "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
       "p": "http://schemas.openxmlformats.org/package/2006/relationships"}
 
+#: Lines that are handed back to Spark at a time.
+LINES_AT_ONCE = 10_000
+
 SHEET_SCHEMA = "path string, headers array<string>, line_no long, cells array<string>"
 
 #: Built-in number formats that show a date or a time of day.
@@ -54,8 +59,19 @@ def _first_sheet(z: zipfile.ZipFile) -> str:
 def _shared_strings(z: zipfile.ZipFile) -> list[str]:
     if "xl/sharedStrings.xml" not in z.namelist():
         return []
-    root = ElementTree.fromstring(z.read("xl/sharedStrings.xml"))
-    return ["".join(t.text or "" for t in si.iter(f"{{{NS['m']}}}t")) for si in root.findall("m:si", NS)]
+    with z.open("xl/sharedStrings.xml") as part:
+        return ["".join(t.text or "" for t in si.iter(f"{{{NS['m']}}}t")) for si in _elements(part, "sst", "si")]
+
+
+def _elements(part: IO[bytes], parent: str, name: str) -> Iterator[ElementTree.Element]:
+    """Each ``name`` within ``parent``, read one after another and then forgotten."""
+    above = None
+    for event, e in ElementTree.iterparse(part, ("start", "end")):
+        if event == "start" and e.tag == f"{{{NS['m']}}}{parent}":
+            above = e
+        elif event == "end" and e.tag == f"{{{NS['m']}}}{name}":
+            yield e
+            above.remove(e)
 
 
 def _date_styles(z: zipfile.ZipFile) -> set[int]:
@@ -100,35 +116,44 @@ def _cell_text(c, strings: list[str], dates: set[int], from_1904: bool) -> str |
     return v.text
 
 
-def decode_first_sheet(data: bytes) -> list[list[str | None]]:
-    """Rows of the first sheet as lists of cell text (sparse cells become NULL)."""
+def decode_first_sheet(data: bytes) -> Iterator[list[str | None]]:
+    """Rows of the first sheet as lists of cell text (sparse cells become NULL), one at a time."""
     with zipfile.ZipFile(io.BytesIO(data)) as z:
         strings, dates = _shared_strings(z), _date_styles(z)
         settings = ElementTree.fromstring(z.read("xl/workbook.xml")).find("m:workbookPr", NS)
         from_1904 = settings is not None and settings.get("date1904") in ("1", "true")
-        sheet = ElementTree.fromstring(z.read(_first_sheet(z)))
-    rows = []
-    for row in sheet.iter(f"{{{NS['m']}}}row"):
-        cells: dict[int, str | None] = {}
-        for i, c in enumerate(row.findall("m:c", NS)):
-            ref = c.get("r")
-            cells[_column_index(ref) if ref else i] = _cell_text(c, strings, dates, from_1904)
-        width = max(cells) + 1 if cells else 0
-        rows.append([cells.get(i) for i in range(width)])
-    return rows
+        with z.open(_first_sheet(z)) as sheet:
+            for row in _elements(sheet, "sheetData", "row"):
+                cells: dict[int, str | None] = {}
+                for i, c in enumerate(row.findall("m:c", NS)):
+                    ref = c.get("r")
+                    cells[_column_index(ref) if ref else i] = _cell_text(c, strings, dates, from_1904)
+                yield [cells.get(i) for i in range(max(cells, default=-1) + 1)]
 
 
 def _decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         for path, content in zip(pdf["path"], pdf["content"]):
-            headers, *lines = decode_first_sheet(bytes(content)) or [[]]
-            yield pd.DataFrame({"path": path, "headers": [headers] * len(lines), "line_no": range(1, len(lines) + 1), "cells": lines})
+            rows = decode_first_sheet(bytes(content))
+            headers, start = next(rows, []), 1
+            yield pd.DataFrame({"path": [path], "headers": [headers], "line_no": [0], "cells": [headers]})
+            while lines := list(islice(rows, LINES_AT_ONCE)):
+                yield pd.DataFrame({"path": path, "headers": [headers] * len(lines), "line_no": range(start, start + len(lines)), "cells": lines})
+                start += len(lines)
 
 
-def scan_workbooks(spark: SparkSession, path: str) -> DataFrame:
-    """One row per data line of every ``.xlsx`` workbook under ``path``: file name, headers, line number, cells."""
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
+def workbook_rows(spark: SparkSession, path: str) -> DataFrame:
+    """``path, headers, line_no, cells`` of every ``.xlsx`` workbook under ``path``; line 0 is the header itself.
+
+    The ending counts in either case.
+    """
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.[xX][lL][sS][xX]")
                   .option("recursiveFileLookup", "true").load(path)
                   .select("path", "content"))
+    return files.mapInPandas(_decode, SHEET_SCHEMA)
+
+
+def scan_workbooks(spark: SparkSession, path: str) -> DataFrame:
+    """One row per data line of every ``.xlsx`` workbook under ``path``: file name, headers, line number, cells."""
     name = F.url_decode(F.regexp_replace(F.regexp_extract("path", r"([^/]+)$", 1), r"\+", "%2B"))
-    return files.mapInPandas(_decode, SHEET_SCHEMA).select(name.alias("file_name"), "headers", "line_no", "cells")
+    return workbook_rows(spark, path).where("line_no > 0").select(name.alias("file_name"), "headers", "line_no", "cells")

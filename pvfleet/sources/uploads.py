@@ -9,13 +9,16 @@ array, and each line picks its cells by the positions its file maps.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pvfleet.fields import FIELDS, Field
 from pvfleet.functions.parsing import (BOOLEAN_WORDS, INTEGER_PATTERN, NUMBER_PATTERN,
                                        is_missing, parse_number, parse_timestamp,
                                        source_from_filename)
+from pvfleet.session import write_table
+from pvfleet.sources.csv_files import scan_csv_files
+from pvfleet.sources.excel import workbook_rows
 
 # Canonical columns of a standardised reading, in output order.
 READING_FIELDS = ("timestamp", "source_id", "energy", "ambient_temp", "irradiance",
@@ -202,3 +205,18 @@ def layout_inventory(source_files: DataFrame, lines: DataFrame, fields: tuple[Fi
 
 def is_integer_text(c: Column) -> Column:
     return c.rlike(INTEGER_PATTERN)
+
+
+def scan_folder(spark: SparkSession, path: str, work: str) -> tuple[DataFrame, DataFrame]:
+    """The registry and the data lines of a folder of CSV files and workbooks, as :func:`standardise` takes them.
+
+    Each file lies in a folder ``file_id=N``.  Cells that mark a missing value are null.  What workbooks
+    hold is written to ``work``, so that each is decoded once.
+    """
+    csv_heads, csv_lines = scan_csv_files(spark, path, "*.[cC][sS][vV]")
+    sheets = write_table(workbook_rows(spark, path), work)
+    heads = csv_heads.union(sheets.where("line_no = 0").select("path", "headers"))
+    lines = csv_lines.union(sheets.where("line_no > 0").select("path", "line_no", "cells"))
+    file_id, name = F.regexp_extract("path", "file_id=([0-9]+)/[^/]*$", 1).cast("long").alias("file_id"), F.regexp_extract("path", "[^/]*$", 0)
+    files = heads.select(file_id, name.alias("file_name"), F.lower(F.regexp_extract(name, "[^.]*$", 0)).alias("file_format"), "headers")
+    return files, lines.select(file_id, "line_no", F.transform("cells", lambda c: F.when(~is_missing(c), c)).alias("cells"))
