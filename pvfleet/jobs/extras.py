@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +35,16 @@ def extra_names(headers: Column, targets: Column) -> Column:
     return F.transform(headers, name)
 
 
+def unique_names(headers: Iterable[str], taken: Iterable[str]) -> dict[str, str]:
+    """A column name for each header, different from all others even where case doesn't count."""
+    used, out = {t.lower() for t in taken}, {}
+    for header in headers:
+        name = next(n for i in count(1) if (n := header if i == 1 else f"{header} ({i})").lower() not in used)
+        used.add(name.lower())
+        out[header] = name
+    return out
+
+
 def extra_kinds(catalog: DataFrame, types: DataFrame) -> dict[str, str]:
     """``numeric``, ``boolean`` or ``string`` for each extra column over all files that have it.
 
@@ -86,7 +98,8 @@ def files_to_rollup_extras(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = nan_to_null(enrich_unowned(inverter, suppliers, tolerance=TOLERANCE).drop("__owned"))
     daily = rollup_period(align_to_grid(merged, GRID, order_cols=("timestamp", "file_id", "line_no")), "1D")
     daily = write_table(daily, os.path.join(folder, "daily"))
-    wide = daily.select("source_id", "timestamp", *MEASURES, "observation_count", *[F.col(c).alias(n) for n, c in columns.items()])
+    own = ("source_id", "timestamp", *MEASURES, "observation_count")
+    wide = daily.select(*own, *[F.col(columns[n]).alias(unique, metadata={"header": n}) for n, unique in unique_names(columns, own).items()])
     wide.write.parquet(os.path.join(folder, "wide"))
 
     numbers = {m: m for m in MEASURES} | {n: c for n, c in columns.items() if kinds[n] != "string"}

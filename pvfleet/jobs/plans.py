@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pvfleet.plans import ingest
+from pvfleet.plans import compare, ingest
 from pvfleet.plans.parse import plan_entries, plan_overview as overview
 from pvfleet.plans.resolve import resolve_entries
 from pvfleet.session import run_folder, write_table
@@ -63,3 +63,9 @@ def plan_to_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
                               folder=folder)
     written = write_table(daily.select(*PLAN_ROLLUP_COLUMNS), os.path.join(folder, "daily"), ["reply_id"])
     return written.select(*PLAN_ROLLUP_COLUMNS)
+
+
+def compare_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each planned file would deliver under its plan and under keyword mapping."""
+    return compare.compare_mappings(_paired(spark, data_dir), read_table(spark, data_dir, "source_files"),
+                                    read_table(spark, data_dir, "meter_lines"), run_folder(spark, "compare_mappings"))

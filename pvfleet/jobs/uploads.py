@@ -12,7 +12,7 @@ from pvfleet.jobs.telemetry import GRID, TOLERANCE
 from pvfleet.operators import fleet, reports
 from pvfleet.operators.enrich import Supplier, enrich_unowned
 from pvfleet.pipeline import build_stages
-from pvfleet.plans import profile
+from pvfleet.plans import profile, summaries
 from pvfleet.session import run_folder, write_table
 from pvfleet.sources import uploads
 from pvfleet.sources.sinks import read_csv, write_csv
@@ -99,7 +99,7 @@ def overlapping_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which several origins delivered readings of one source for the same 15-minute slots."""
     logger = logger_readings(read_table(spark, data_dir, "inverter_log"), with_arrival=False)
     feed = logger.select("source_id", "timestamp", "energy", F.lit(None).cast("long").alias("file_id"))
-    files = _inverter_file_rows(spark, data_dir).select("source_id", "timestamp", "energy", "file_id")
+    files = inverter_file_rows(spark, data_dir).select("source_id", "timestamp", "energy", "file_id")
     files = write_table(files, os.path.join(run_folder(spark, "overlapping_deliveries"), "readings"))  # keeps generated code small
     return fleet.shared_slots(feed.unionByName(files), GRID)
 
@@ -114,6 +114,13 @@ def profile_samples_whole(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.profile_samples_whole(_files(spark, data_dir), _lines(spark, data_dir))
 
 
+def fleet_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vendor column across all uploaded files, from one stored summary for each file and column."""
+    store = run_folder(spark, "fleet_column_profile")
+    summaries.add_summaries(store, _files(spark, data_dir), _lines(spark, data_dir))
+    return summaries.profile_from_summaries(spark, store)
+
+
 def _with_all_columns(df: DataFrame) -> DataFrame:
     have = set(df.columns)
     types = {"source_id": "string", "timestamp": "timestamp_ntz", "status": "string"}
@@ -122,7 +129,7 @@ def _with_all_columns(df: DataFrame) -> DataFrame:
                      *[c for c in df.columns if c not in CANONICAL])
 
 
-def _inverter_file_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def inverter_file_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = uploads.file_catalog(_files(spark, data_dir)).where(F.col("role") == "inverter")
     return _with_all_columns(uploads.standardise(_lines(spark, data_dir), catalog))
 
@@ -130,7 +137,7 @@ def _inverter_file_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logger readings and inverter-role file rows in one table by column name."""
     logger = logger_readings(read_table(spark, data_dir, "inverter_log"), with_arrival=False)
-    files = _inverter_file_rows(spark, data_dir).select(*CANONICAL)
+    files = inverter_file_rows(spark, data_dir).select(*CANONICAL)
     return nan_to_null(_with_all_columns(logger).select(*CANONICAL)
                                .unionByName(files))
 
@@ -141,7 +148,7 @@ def fleet_merged(spark: SparkSession, data_dir: str, folder: str | None = None)
     standardised file rows are written there once before the joins."""
     logger = _with_all_columns(logger_readings(read_table(spark, data_dir, "inverter_log"))) \
         .withColumn("__owned", F.array(*[F.lit(c) for c in LOGGER_OWNS]))
-    files = _inverter_file_rows(spark, data_dir)
+    files = inverter_file_rows(spark, data_dir)
     if folder is not None:
         files = write_table(files, os.path.join(folder, "standardised"))
     files = files.withColumn("received_at", F.lit(None).cast("timestamp_ntz"))
@@ -163,7 +170,7 @@ def fleet_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(daily, os.path.join(folder, "daily"))
 
 
-def file_suppliers(catalog: DataFrame, std: DataFrame) -> list[Supplier]:
+def supplying_files(catalog: DataFrame) -> dict[str, int]:
     """Which file supplies each measure to inverter files lacking it.
 
     A measure comes from the first environment-role file (by ``file_id``)
@@ -179,6 +186,11 @@ def file_suppliers(catalog: DataFrame, std: DataFrame) -> list[Supplier]:
         irr = catalog.where(F.col("role") == "irradiance").agg(F.max("file_id").alias("f")).first()["f"]
         if irr is not None:
             first["irradiance"] = irr
+    return first
+
+
+def suppliers_from(first: dict[str, int], std: DataFrame) -> list[Supplier]:
+    """The standardised lines of each supplying file, with the measures that it lends."""
     by_file: dict[int, list[str]] = {}
     for field in uploads.NUMERIC_FIELDS:
         if field in first:
@@ -188,6 +200,10 @@ def file_suppliers(catalog: DataFrame, std: DataFrame) -> list[Supplier]:
             for fid, cols in sorted(by_file.items(), key=lambda kv: min(uploads.NUMERIC_FIELDS.index(c) for c in kv[1]))]
 
 
+def file_suppliers(catalog: DataFrame, std: DataFrame) -> list[Supplier]:
+    return suppliers_from(supplying_files(catalog), std)
+
+
 def files_rollup_stages(files: DataFrame, lines: DataFrame, folder: str):
     """Map, standardise, route, enrich and roll up ``files`` (``file_id, file_name, file_format, headers``) with their ``lines``.
 

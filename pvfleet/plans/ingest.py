@@ -45,16 +45,14 @@ def plan_readings(paired: DataFrame, source_files: DataFrame, lines: DataFrame)
 
 def plan_suppliers(readings: DataFrame, paired: DataFrame, source_files: DataFrame) -> list[Supplier]:
     """Per measure, the supplying environment file of each document: the first
-    environment entry (by file id, then entry) whose mapping has the measure."""
+    environment entry of the plan whose mapping has the measure."""
     files = (paired.where(F.col("role") == "environment")
                    .join(source_files.select("file_id", "headers"), "file_id")
-                   .select(RUN, "entry_index", "file_id",
+                   .select(RUN, "entry_index",
                            uploads.owned_fields(uploads.mapping_targets(F.col("headers"),
                                                                         F.col("column_mapping"))).alias("owned")))
-    firsts = (files.select(RUN, "entry_index", "file_id", F.explode("owned").alias("field"))
-                   .groupBy(RUN, "field")
-                   .agg(F.min(F.struct("file_id", "entry_index")).alias("__f"))
-                   .select(RUN, "field", F.col("__f.entry_index").alias("entry_index")))
+    firsts = (files.select(RUN, "entry_index", F.explode("owned").alias("field"))
+                   .groupBy(RUN, "field").agg(F.min("entry_index").alias("entry_index")))
     out = []
     for field in uploads.NUMERIC_FIELDS:
         chosen = firsts.where(F.col("field") == field).select(RUN, "entry_index")

@@ -3,8 +3,8 @@
 The store keeps every merged reading below ``readings`` and the rollup below
 ``daily``, both partitioned by day and by a hash bucket of the source.  A delivery
 appends the readings of batches that the store doesn't hold yet, so merging it
-again changes nothing.  Then the buckets that it touched are rolled up anew from
-their stored readings, and only those partitions are replaced.
+again changes nothing.  Then the sources and days that it touched are rolled up anew from
+their stored readings.  Their partitions are replaced, with all other rows as they were.
 """
 
 from __future__ import annotations
@@ -12,11 +12,12 @@ from __future__ import annotations
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pvfleet.operators.enrich import Feed
 from pvfleet.pipeline import build_stages, merge_readings
+from pvfleet.session import run_folder, write_table
 from pvfleet.sources.telemetry import logger_readings
 
 READINGS = "readings"
@@ -44,27 +45,39 @@ def with_parts(df: DataFrame) -> DataFrame:
 def merge_delivery(spark: SparkSession, store: str, delivery: DataFrame, weather: Feed,
                    irradiance: Feed | None, tolerance: str = "15min") -> None:
     """Merge one delivery, the inverter landing rows of one or more whole batches, into ``store``."""
-    rows = with_parts(delivery)
-    touched = rows.select(*PARTS).distinct().collect()
-    if not touched:
-        return
-    days = [r.day for r in touched if r.day is not None]
-    in_days = F.col("day").isin(days) | F.col("day").isNull()
-    path = os.path.join(store, READINGS)
+    rows, path, work = with_parts(delivery), os.path.join(store, READINGS), run_folder(spark, "merge_delivery")
+    key = ["source_id", *PARTS]
+    # All of the delivery counts as touched, so that a merge that was stopped half way is mended by the next.
+    touched = write_table(rows.select(key).distinct(), os.path.join(work, "touched"))
+    parts = touched.where("day IS NOT NULL").select(*PARTS).distinct().collect()
     held = stored_table(spark, path)
     if held is not None:
+        in_days = F.col("day").isin({p.day for p in parts}) | F.col("day").isNull()
         rows = rows.join(held.where(in_days).select("batch_id").distinct(), "batch_id", "left_anti").select(*rows.columns)
     rows.hint("rebalance", *PARTS).write.mode("append").partitionBy(*PARTS).parquet(path)
-    if not days:
+    if not parts:
         return
-    buckets = [r.bucket for r in touched if r.day is not None]
-    pairs = spark.createDataFrame([(r.day, r.bucket) for r in touched if r.day is not None], "day date, bucket int")
-    readings = (spark.read.parquet(path).where(F.col("day").isin(days) & F.col("bucket").isin(buckets))
-                .join(F.broadcast(pairs), list(PARTS), "left_semi"))
+    readings = in_parts(spark.read.parquet(path), parts).join(touched, key, "left_semi")
     merged = merge_readings([logger_readings(readings)], [weather], irradiance, tolerance)
-    daily = with_parts(build_stages(merged).get("aggregated"))
+    replace_rows(build_stages(merged).get("aggregated"), os.path.join(store, DAILY), touched, parts, work)
+
+
+def in_parts(table: DataFrame, parts: list[Row]) -> DataFrame:
+    """The rows of ``table`` in the given partitions; no others are read."""
+    pairs = table.sparkSession.createDataFrame(parts, "day date, bucket int")
+    return (table.where(F.col("day").isin({p.day for p in parts}) & F.col("bucket").isin({p.bucket for p in parts}))
+            .join(F.broadcast(pairs), list(PARTS), "left_semi"))
+
+
+def replace_rows(daily: DataFrame, path: str, touched: DataFrame, parts: list[Row], work: str) -> None:
+    """Put ``daily`` in the place of the stored rows of the ``touched`` sources and days, which lie in ``parts``."""
+    daily, before = with_parts(daily), stored_table(daily.sparkSession, path)
+    if before is not None:
+        daily = daily.unionByName(in_parts(before, parts).join(touched, ["source_id", *PARTS], "left_anti"))
+    # Written apart first, as the new partitions hold rows of the old ones.
+    daily = write_table(daily, os.path.join(work, "daily"))
     (daily.hint("rebalance", *PARTS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*PARTS).parquet(os.path.join(store, DAILY)))
+     .partitionBy(*PARTS).parquet(path))
 
 
 def stored_daily(spark: SparkSession, store: str) -> DataFrame:

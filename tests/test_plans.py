@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from pvfleet.plans.ingest import plan_daily
 from pvfleet.plans.parse import plan_entries, plan_overview
 from pvfleet.plans.resolve import resolve_entries
 
@@ -48,3 +49,15 @@ def test_overview(spark):
     assert not rows[4]["parsed"] and rows[4]["analysis_summary"] is None
     assert rows[6]["parsed"] and rows[6]["file_count"] == 0
     assert all(r["paired_files"] == 2 for r in rows.values())
+
+
+def test_the_earlier_entry_of_a_plan_supplies_the_weather(spark):
+    """Entries name files in another order than their ids."""
+    files = spark.createDataFrame([(3, "inv", ["t", "e"]), (2, "first", ["t", "a"]), (1, "second", ["t", "a"])], "file_id long, file_name string, headers array<string>")
+    lines = spark.createDataFrame([(3, 1, ["2025-03-01 10:00", "5"]), (2, 1, ["2025-03-01 10:00", "20"]), (1, 1, ["2025-03-01 10:00", "10"])],
+                                  "file_id long, line_no long, cells array<string>")
+    entries = [(7, i, f, "P", {"t": "timestamp", target: field}, role) for i, (f, target, field, role) in enumerate(
+        [(3, "e", "energy", "inverter"), (2, "a", "ambient_temp", "environment"), (1, "a", "ambient_temp", "environment")])]
+    paired = spark.createDataFrame(entries, "reply_id long, entry_index int, file_id long, source_id string, column_mapping map<string,string>, role string")
+    (row,) = plan_daily(paired, files, lines).collect()
+    assert (row.energy, row.ambient_temp) == (5.0, 20.0)

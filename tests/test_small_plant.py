@@ -5,7 +5,8 @@ import json
 
 import pytest
 
-from pvfleet.jobs import extras, plans, uploads
+from pvfleet.jobs import extras, incremental_files, plans, uploads
+from tests.compare import rows_of_spark
 
 FILES = {
     "inv01_data.csv": """measured_on,ac_output_kwh,dc_voltage,status
@@ -111,3 +112,28 @@ def test_extra_columns_roll_up_too(spark, tmp_path):
     assert rows[1, "INV02", "status"] == "y" and (1, "INV02", "dc_voltage") not in rows  # lent by the weather file
     assert not any(name == "dni" for _, _, name in rows)
     assert {r.observation_count for r in out if r.source_id == "INV01" and r.timestamp.day == 1} == {2}
+
+
+def test_extra_headers_may_differ_in_case_only(spark, tmp_path):
+    files = {"inv09_data.csv": "date,kwh,Energy,Note,note\n01/03/2024 10:00,1,9,a,b"}
+    out = extras.files_to_rollup_extras(spark, put(spark, tmp_path, files)).collect()
+    assert {r.column_name: r.text if r.number is None else r.number for r in out} == {"energy": 1.0, "Energy": 9.0, "Note": "a", "note": "b"}
+    assert extras.unique_names(["Note", "note", "NOTE", "energy"], ["Energy"]) == {"Note": "Note", "note": "note (2)", "NOTE": "NOTE (3)", "energy": "energy (2)"}
+
+
+def test_weekly_deliveries_log_what_they_change(spark, tmp_path):
+    """Late weather changes earlier days, and only those; the last state is that of one run over all files."""
+    texts = {"a.csv": "date,kwh\n01/03/2024 10:00,1\n02/03/2024 10:00,2", "b.csv": "date,kwh,ambient_temp\n01/03/2024 10:00,4,7",
+             "w.csv": "time,ambient_temp\n01/03/2024 10:05,20", "c.csv": "date,kwh\n01/03/2024 11:00,3", "a_data.csv": "date,kwh\n02/03/2024 12:00,5"}
+    folder = put(spark, tmp_path, texts)
+    files = spark.read.parquet(f"{folder}/source_files.parquet").drop("uploaded_at")
+    weeks = {name: dt.datetime(2024, 3, 4) + dt.timedelta(days=7 * week, hours=5) for name, week in zip(texts, (0, 0, 1, 2, 2))}
+    uploaded = spark.createDataFrame(list(weeks.items()), "file_name string, uploaded_at timestamp_ntz")
+    log = incremental_files.roll_up_deliveries(files.join(uploaded, "file_name"), spark.read.parquet(f"{folder}/meter_lines.parquet"), str(tmp_path / "store"))
+    rows = sorted(((r.delivery.day, r.source_id, r.timestamp.day), (r.change, r.changed_columns, r.energy_before, r.energy)) for r in log.collect())
+    assert rows == [((4, "A", 1), ("new", None, None, 1.0)), ((4, "A", 2), ("new", None, None, 2.0)), ((4, "B", 1), ("new", None, None, 4.0)),
+                    ((11, "A", 1), ("changed", ["ambient_temp"], 1.0, 1.0)),
+                    ((18, "A", 2), ("changed", ["energy", "observation_count"], 2.0, 7.0)), ((18, "C", 1), ("new", None, None, 3.0))]
+    columns = ["source_id", "timestamp", "energy", "ambient_temp", "observation_count"]
+    stored = incremental_files.stored_rollup(spark, str(tmp_path / "store")).select(columns)
+    assert rows_of_spark(stored) == rows_of_spark(uploads.files_to_rollup(spark, folder).select(columns))

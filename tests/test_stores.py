@@ -57,6 +57,17 @@ def test_deliveries_merge_into_a_store_named_by_a_url(spark, feeds, tmp_path):
         assert_rows(rows_of_spark(stored_daily(spark, store)), batch_result(log, weather))
 
 
+def test_other_sources_of_a_day_stay_as_they_are(spark, feeds, tmp_path, monkeypatch):
+    """New weather changes only the sources that are delivered after it, even where all share a partition."""
+    monkeypatch.setattr("pvfleet.streaming.upsert.BUCKETS", 1)
+    log, weather = feeds
+    warmer = Feed(weather.df.withColumn("ambient_temp", F.lit(35.0)))
+    for source, feed in (("a", weather), ("b", warmer)):
+        merge_delivery(spark, str(tmp_path), log.where(F.col("source_id") == source).withColumn("batch_id", F.lit(ord(source)).cast("long")), feed, None)
+    stored = {(r.source_id, r.timestamp.day): r.ambient_temp for r in stored_daily(spark, str(tmp_path)).collect()}
+    assert stored == {("a", 1): 20.0, ("b", 1): 35.0}
+
+
 def test_a_replayed_batch_changes_nothing(spark, feeds, tmp_path):
     log, weather = feeds
     keep = IncrementalRollup(str(tmp_path), weather)
