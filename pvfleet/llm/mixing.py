@@ -10,6 +10,7 @@ order.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -62,12 +63,27 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), share
                    most * F.col("source_size")).alias("target"))
 
 
+def deal_slices(sized: DataFrame, seed: int, slices: int) -> DataFrame:
+    """``row, doc_id, source, size`` with ``mix_key``, the random order of rows, and ``mix_slice``, an even part of that order.
+
+    Keys are exponential, the faster the better the quality.  So how they spread over all rows follows
+    from how many rows have which quality, and slices are even shares of that whatever the qualities are.
+    """
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "size"), 11) + F.lit(0.5)) / F.lit(2.0**53)
+    grade = F.round(2 * F.log2("quality"))
+    grades = sized.groupBy(grade.alias("grade")).agg(F.count(F.lit(1)).alias("n")).collect()
+    rows = sum(g.n for g in grades)
+    below = reduce(Column.__add__, [(1 - F.exp(-F.col("mix_key") * 2 ** (g.grade / 2))) * (g.n / rows) for g in grades], F.lit(0.0))
+    return (sized.select(whole_row(sized), "doc_id", "source", "size", (-F.log(uniform) / F.col("quality")).alias("mix_key"))
+             .withColumn("mix_slice", F.floor(below * slices).cast("int")))
+
+
 def mix_sources(sized: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5,
                 most: float = 2.0, seed: int = 17, slices: int = SLICES) -> DataFrame:
     """Decide how many words the mix takes of each row of ``sized``.
 
     ``sized`` has ``doc_id, source, size`` (words), ``quality`` (a weight above
-    0) and any other columns, which stay.  Added: ``source_size``, ``target``
+    0) and any other columns, which stay, but for those with the name of an added one.  Added: ``source_size``, ``target``
     (of the row's source, a double) and ``taken`` (long): ``size`` once for each
     complete pass, and once more for rows in the last, partial pass.  Rows are
     taken whole; the row at the border is taken if more than half of it fits,
@@ -77,9 +93,7 @@ def mix_sources(sized: DataFrame, weights: Sequence[float] = (5, 2, 1), share: f
     depends on ``doc_id``, the size and ``seed`` only, so reruns agree; repeated
     rows have equal keys and follow each other.  An empty table gives an empty one.
     """
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "size"), 11) + F.lit(0.5)) / F.lit(2.0**53)
-    keyed = (sized.withColumn("mix_key", -F.log(uniform) / F.col("quality"))
-             .withColumn("mix_slice", F.floor((1 - F.exp(-F.col("mix_key"))) * slices).cast("int")))
+    keyed = deal_slices(sized, seed, slices)
     totals = keyed.groupBy("source", "mix_slice").agg(F.sum("size").alias("slice_size"))
     targets = source_targets(totals.groupBy("source").agg(F.sum("slice_size").alias("source_size")),
                              weights, share, most)
@@ -95,8 +109,9 @@ def mix_sources(sized: DataFrame, weights: Sequence[float] = (5, 2, 1), share: f
     passes = F.floor(F.col("target") / F.greatest(F.col("source_size"), F.lit(1)))
     rest = F.col("target") - passes * F.col("source_size")
     middle = F.col("slice_start") + F.sum("size").over(within) - F.col("size") / 2
-    return (joined.withColumn("taken", (F.col("size") * (passes + F.when(middle < rest, 1).otherwise(0))).cast("long"))
-            .drop("mix_key", "mix_slice", "plan_source", "plan_slice", "slice_start"))
+    taken = (F.col("size") * (passes + F.when(middle < rest, 1).otherwise(0))).cast("long").alias("taken")
+    added = ("source_size", "target", "taken")
+    return joined.select("row", "source_size", "target", taken).select(*[f"row.`{c}`" for c in sized.columns if c not in added], *added)
 
 
 def repeat_by_mix(docs: DataFrame, **options) -> DataFrame:

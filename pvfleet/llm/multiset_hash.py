@@ -40,7 +40,9 @@ def paragraph_vectors(text: Column) -> Column:
 
     def word_pairs(paragraph: Column) -> Column:
         words = F.split(paragraph, r"[\x20\x09-\x0D]+")
-        return F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.xxhash64(a, b))
+        # Where no blank parts two words, as in Chinese or in a list, neighbouring characters count instead.
+        parts = F.when(F.size(words) > 1, words).otherwise(F.split(paragraph, ""))
+        return F.zip_with(parts, F.slice(parts, 2, F.size(parts)), lambda a, b: F.xxhash64(a, b))
 
     pairs = F.flatten(F.transform(paragraphs, word_pairs))
     # The pairs are computed once and bound to a name by a transform over an array of one.

@@ -12,7 +12,9 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
+from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,6 +44,25 @@ def is_random(token: str) -> bool:
     return -sum(n / len(token) * math.log2(n / len(token)) for n in counts) >= RANDOM_BITS
 
 
+def join_spans(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The same places in spans that don't overlap, sorted."""
+    out: list[tuple[int, int]] = []
+    for a, b in sorted(spans):
+        if out and a < out[-1][1]:
+            out[-1] = out[-1][0], max(b, out[-1][1])
+        else:
+            out.append((a, b))
+    return out
+
+
+def replace_spans(text: str, spans: Iterable[tuple[int, int]], placeholder: str) -> str:
+    parts, at = [], 0
+    for a, b in join_spans(spans):
+        parts += text[at:a], placeholder
+        at = b
+    return "".join([*parts, text[at:]])
+
+
 def find_spans(text: str | None) -> list[tuple[int, int, int, str]]:
     """``(start, kind, end, value)`` of all candidates, sorted; none for a null text.
 
@@ -55,10 +76,13 @@ def find_spans(text: str | None) -> list[tuple[int, int, int, str]]:
         found = [(m.start(), 0, m.end(), m[2]) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [(m.start(), 1, m.end(), m[0]) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [(m.start(), 2, m.end(), m[0]) for m in HEX.finditer(text)]
-    taken = sorted((a, b) for a, _, b, _ in found)
+    taken = join_spans((a, b) for a, _, b, _ in found)
+    ends = [b for _, b in taken]
     for m in OPAQUE.finditer(text):
-        if is_random(m[0]) and not any(a < m.end() and m.start() < b for a, b in taken):
-            found.append((m.start(), 3, m.end(), m[0]))
+        if is_random(m[0]):
+            after = bisect_right(ends, m.start())  # the first span that ends behind the token's start
+            if after == len(taken) or taken[after][0] >= m.end():
+                found.append((m.start(), 3, m.end(), m[0]))
     return sorted(found)
 
 
@@ -125,17 +149,13 @@ def redact_secrets(docs: DataFrame, work: str, placeholder: str = "[secret]") ->
     scanned = write_table(scanned.where(F.size("found") > 0), work).dropDuplicates(["row_id"])
     live = (judge_secrets(scanned).select("row_id", F.filter("secrets", lambda s: s["live"]).alias("cuts"))
             .where(F.size("cuts") > 0))
-    # Kept text runs from the furthest end so far to the next start: spans of different kinds may overlap.
-    step = F.struct(F.lit("").alias("done"), F.lit(0).alias("at"))
-    cut = F.aggregate(
-        "cuts", step,
-        lambda a, s: F.struct(
-            F.when(s["start"] >= a["at"],
-                   F.concat(a["done"], F.substring(F.col("row.text"), a["at"] + 1, s["start"] - a["at"]), F.lit(placeholder)))
-            .otherwise(a["done"]).alias("done"), F.greatest(a["at"], s["end"]).alias("at")),
-        lambda a: F.concat(a["done"], F.substring(F.col("row.text"), a["at"] + 1, F.length("row.text"))))
+
+    def cut(texts: pa.Array, cuts: pa.Array) -> pa.Array:
+        return pa.array([replace_spans(t.as_py(), [(s["start"], s["end"]) for s in c.as_py()], placeholder) if t.is_valid else None
+                         for t, c in zip(texts, cuts)], pa.string())
+    clean = F.arrow_udf(cut, "string")(F.when(F.col("cuts").isNotNull(), F.col("row.text")), F.col("cuts"))  # others stay in the JVM
     joined = (docs.select(key.alias("row_id"), whole_row(docs)).join(live, "row_id", "left")
-              .withColumn("clean", F.when(F.col("cuts").isNull(), F.col("row.text")).otherwise(cut)))
+              .withColumn("clean", F.when(F.col("cuts").isNull(), F.col("row.text")).otherwise(clean)))
     changed = {"text": F.col("clean"), "n_chars": F.when(F.col("cuts").isNull(), F.col("row.n_chars"))
                .otherwise(F.length("clean").cast("long")) if "n_chars" in docs.columns else None}
     return joined.select(*[(changed[c] if c in changed else F.col(f"row.`{c}`")).alias(c) for c in docs.columns])

@@ -60,3 +60,14 @@ def test_texts_repeat_as_often_as_they_are_taken(spark):
     assert out.columns == docs.columns
     assert all((r.text or "").strip() for r in out.collect())
     assert mixing.repeat_by_mix(docs.limit(0)).count() == 0
+
+
+def test_slices_are_even_whatever_the_quality(spark):
+    """Two thirds of the texts are poor, and columns may have the names that the mix uses."""
+    rows = [(i, "poor" if i % 3 else "good", 10, 0.05 if i % 3 else 1.0, "t", "s") for i in range(6000)]
+    sized = spark.createDataFrame(rows, "doc_id long, source string, size long, quality double, target string, slice_start string")
+    slices = mixing.deal_slices(sized, 17, 10).groupBy("mix_slice").count().collect()
+    assert len(slices) == 10 and max(r["count"] for r in slices) < 900
+    out = mixing.mix_sources(sized, slices=10)
+    assert out.columns == ["doc_id", "source", "size", "quality", "slice_start", "source_size", "target", "taken"]
+    assert out.where("slice_start = 's' AND target > 0").count() == 6000

@@ -73,3 +73,15 @@ def test_odd_rows(spark, tmp_path):
     rows = multiset_hash.document_fingerprints(spark, str(tmp_path)).collect()
     assert len(rows) == len(odd_texts())
     assert len({r.fingerprint for r in rows}) == len({t[1] if isinstance(t, tuple) else t or "" for t in odd_texts()} - {None})
+
+
+def test_likeness_of_texts_without_blanks(spark):
+    """Chinese text, and lists with one word a line."""
+    pick = random.Random(2)
+    signs = ["".join(chr(pick.randint(0x4E00, 0x9FA5)) for _ in range(900)), "\n".join("".join(pick.choices("abcdefghij", k=9)) for _ in range(300))]
+    for text in signs:
+        cut = len(text) * 2 // 3
+        a, b, c = vectors(spark, [text, text[:cut] + text[:len(text) - cut][::-1], text[::-1]])
+        row = spark.createDataFrame([(a, b, c)], "a array<long>, b array<long>, c array<long>")
+        near, far = row.select(multiset_hash.likeness(F.col("a"), F.col("b")), multiset_hash.likeness(F.col("a"), F.col("c"))).first()
+        assert near > 0.4 and far < near
