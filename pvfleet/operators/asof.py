@@ -29,6 +29,8 @@ from pvfleet.functions.timecols import (MICROS_PER_DAY, MICROS_PER_SECOND,
 # Broadcast the cell table only below this estimated size.
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 _CELL_OVERHEAD_BYTES = 48
+#: Copies of each cell when both sides are shuffled: so many tasks share the readings of one moment.
+COPIES = 8
 
 
 def _idiv(x, n: int):
@@ -132,7 +134,8 @@ def nearest_asof(left: DataFrame, right: DataFrame, tolerance: str | int = "15mi
 
     ``broadcast=None`` measures the cell table and broadcasts it only when
     its estimated size is under ``broadcast_bytes``; otherwise both sides are
-    shuffled on the grid bucket and merged.
+    shuffled on the grid bucket and merged, with ``COPIES`` of each cell so that the readings
+    of one moment are spread over as many tasks.
     """
     value_cols = value_cols if value_cols is not None else [
         c for c in right.columns if c != right_time and c not in by]
@@ -156,10 +159,14 @@ def nearest_asof(left: DataFrame, right: DataFrame, tolerance: str | int = "15mi
     lu = to_micros(left_time)
     # Readings without a time match nothing; any bucket will do, as long as they don't share one.
     anywhere = F.pmod(F.xxhash64(*[col_of(c) for c in left.columns]), F.lit(4096))
-    probe = left.select("*", lu.alias("__lu"), F.coalesce(_idiv(lu, g), anywhere).alias("__gb"))
+    probe = left.select("*", lu.alias("__lu"), F.coalesce(_idiv(lu, g), anywhere).alias("__gb"), F.pmod(anywhere, F.lit(COPIES)).alias("__copy"))
     cond = (probe["__gb"] == gridded["__gb"]) & (probe["__lu"] >= gridded["lo"]) & (probe["__lu"] <= gridded["hi"])
     for b, k in zip(by, keys):
         cond = cond & (probe[f"`{b}`"] == gridded[k])
+    if not broadcast:
+        # A fleet that reports at the same second would else meet in one task.
+        gridded = gridded.withColumn("__of", F.explode(F.sequence(F.lit(0), F.lit(COPIES - 1))))
+        cond = cond & (probe["__copy"] == gridded["__of"])
     joined = probe.join(gridded, cond, "left")
     return joined.select(*[probe[f"`{c}`"] for c in left.columns],
                          *[F.col(f"__match.`{c}`").alias(c) for c in value_cols])
