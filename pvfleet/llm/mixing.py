@@ -121,6 +121,7 @@ def repeat_by_mix(docs: DataFrame, **options) -> DataFrame:
     """
     sized = docs.select(whole_row(docs), "doc_id", "source", word_count(F.col("text")).alias("size"),
                         text_quality(F.col("text")).alias("quality"))
+    sized = write_table(sized, run_folder(docs.sparkSession, "repeat_by_mix"))  # texts are counted and judged once
     mixed = mix_sources(sized, **options).where("taken > 0")
     times = F.sequence(F.lit(1), (F.col("taken") / F.col("size")).cast("int"))
     return mixed.select("row", F.explode(times).alias("time")).select("row.*")
