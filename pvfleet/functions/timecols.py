@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
-MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
+MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
+MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 _UNITS = {
     "us": 1, "ms": 1_000, "s": MICROS_PER_SECOND, "sec": MICROS_PER_SECOND,

@@ -12,8 +12,12 @@ shuffle-merge, with a bounded number of candidates per left row.
 
 The neighbour search on the right side uses windows partitioned by a coarse
 time bucket; rows near a bucket edge are copied into the adjacent bucket so
-that neighbours across the edge are still seen.  No step uses a window over
-the left side or a single partition.
+that neighbours across the edge are still seen.  No step uses a single partition.
+
+Where the cells are too many to broadcast, or where several right sides are attached
+and the readings are shuffled for an aggregation anyway, :func:`attach_nearest` deals readings
+and cells by time and source instead.  In time order, the last cell that began before a
+reading is the only one that can hold it, so one shuffle and one sort serve all right sides.
 """
 
 from __future__ import annotations
@@ -23,7 +27,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pvfleet.functions.timecols import (MICROS_PER_DAY, MICROS_PER_SECOND,
+from pvfleet.functions.timecols import (MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_PER_SECOND,
                                         col_of, duration_micros, to_micros)
 
 # Broadcast the cell table only below this estimated size.
@@ -31,6 +35,9 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 _CELL_OVERHEAD_BYTES = 48
 #: Copies of each cell when both sides are shuffled: so many tasks share the readings of one moment.
 COPIES = 8
+#: Where :func:`attach_nearest` dealt a reading: its span of time, and the share of sources that it belongs to.
+PLACE = ("__span", "__share")
+SPAN = 6 * MICROS_PER_HOUR
 
 
 def _idiv(x, n: int):
@@ -115,6 +122,39 @@ def cell_stats(cells: DataFrame, tolerance: str | int, grid: str | int | None =
     return CellStats(n, covered, g, n + covered // g + n)
 
 
+def attach_nearest(left: DataFrame, rights: list[tuple[DataFrame, list[str]]], tolerance: str | int = "15min",
+                   left_time: str = "timestamp", right_time: str = "timestamp", by: tuple[str, ...] = ()) -> DataFrame:
+    """Left join each left row to the nearest row of each of ``rights``, in one shuffle of the left side.
+
+    Each right side comes with the columns that it adds; otherwise its rows, ``by`` and the
+    matches are those of :func:`nearest_asof`.  The result also has the columns ``PLACE``. They follow from the
+    source and from the time in steps of ``SPAN``, so a grouping by source and any shorter period that
+    also names them needs no further shuffle.
+    """
+    tol, keys = duration_micros(tolerance), [f"__k{i}" for i in range(len(by))]
+    span, share = PLACE
+    width = SPAN * -(-2 * tol // SPAN)
+    at = to_micros(left_time)
+    everything = F.xxhash64(*[col_of(c) for c in left.columns])
+    # Readings without a time match nothing; any span will do, as long as they don't share one.
+    rows = left.select("*", at.alias("__at"), F.lit(True).alias("__reading"),
+                       F.coalesce(_idiv(at, width), F.pmod(everything, F.lit(4096))).alias(span),
+                       F.pmod(F.xxhash64("source_id") if "source_id" in left.columns else everything, F.lit(COPIES)).alias(share))
+    for i, (right, cols) in enumerate(rights):
+        cells = nearest_cells(right, tol, right_time, cols, by).dropna(subset=["lo", *keys])
+        spans = F.explode(F.sequence(_idiv(F.col("lo"), width), _idiv(F.col("hi"), width))).alias(span)
+        dealt = cells.select(*[F.col(k).alias(b) for k, b in zip(keys, by)], F.col("lo").alias("__at"), F.lit(False).alias("__reading"), F.struct("hi", "__match").alias(f"__cell{i}"), spans)
+        rows = rows.unionByName(dealt.select("*", F.explode(F.sequence(F.lit(0), F.lit(COPIES - 1)).cast("array<bigint>")).alias(share)),
+                                allowMissingColumns=True)
+    so_far = Window.partitionBy(*map(col_of, by), span, share).orderBy("__at", "__reading").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last = rows.select(*[col_of(c) for c in left.columns], *PLACE, "__at", "__reading",
+                       *[F.last(f"__cell{i}", ignorenulls=True).over(so_far).alias(f"__cell{i}") for i in range(len(rights))])
+    return last.where("__reading").select(
+        *[col_of(c) for c in left.columns],
+        *[F.when(F.col("__at") <= F.col(f"__cell{i}.hi"), F.col(f"__cell{i}.__match.`{c}`")).alias(c)
+          for i, (_, cols) in enumerate(rights) for c in cols], *PLACE)
+
+
 def nearest_asof(left: DataFrame, right: DataFrame, tolerance: str | int = "15min",
                  left_time: str = "timestamp", right_time: str = "timestamp",
                  value_cols: list[str] | None = None, grid: str | int | None = None,
@@ -133,9 +173,8 @@ def nearest_asof(left: DataFrame, right: DataFrame, tolerance: str | int = "15mi
     has one row per key and timestamp); rows only match within their key.
 
     ``broadcast=None`` measures the cell table and broadcasts it only when
-    its estimated size is under ``broadcast_bytes``; otherwise both sides are
-    shuffled on the grid bucket and merged, with ``COPIES`` of each cell so that the readings
-    of one moment are spread over as many tasks.
+    its estimated size is under ``broadcast_bytes``; otherwise :func:`attach_nearest`
+    shuffles both sides.
     """
     value_cols = value_cols if value_cols is not None else [
         c for c in right.columns if c != right_time and c not in by]
@@ -152,21 +191,15 @@ def nearest_asof(left: DataFrame, right: DataFrame, tolerance: str | int = "15mi
             broadcast = est <= broadcast_bytes
     else:
         g = duration_micros(grid)
+    if not broadcast:
+        return attach_nearest(left, [(right, value_cols)], tolerance, left_time, right_time, by).drop(*PLACE)
     lo_b, hi_b = _idiv(F.col("lo"), g), _idiv(F.col("hi"), g)
-    gridded = cells.select(*keys, F.explode(F.sequence(lo_b, hi_b)).alias("__gb"), "lo", "hi", "__match")
-    if broadcast:
-        gridded = F.broadcast(gridded)
+    gridded = F.broadcast(cells.select(*keys, F.explode(F.sequence(lo_b, hi_b)).alias("__gb"), "lo", "hi", "__match"))
     lu = to_micros(left_time)
-    # Readings without a time match nothing; any bucket will do, as long as they don't share one.
-    anywhere = F.pmod(F.xxhash64(*[col_of(c) for c in left.columns]), F.lit(4096))
-    probe = left.select("*", lu.alias("__lu"), F.coalesce(_idiv(lu, g), anywhere).alias("__gb"), F.pmod(anywhere, F.lit(COPIES)).alias("__copy"))
+    probe = left.select("*", lu.alias("__lu"), _idiv(lu, g).alias("__gb"))
     cond = (probe["__gb"] == gridded["__gb"]) & (probe["__lu"] >= gridded["lo"]) & (probe["__lu"] <= gridded["hi"])
     for b, k in zip(by, keys):
         cond = cond & (probe[f"`{b}`"] == gridded[k])
-    if not broadcast:
-        # A fleet that reports at the same second would else meet in one task.
-        gridded = gridded.withColumn("__of", F.explode(F.sequence(F.lit(0), F.lit(COPIES - 1))))
-        cond = cond & (probe["__copy"] == gridded["__of"])
     joined = probe.join(gridded, cond, "left")
     return joined.select(*[probe[f"`{c}`"] for c in left.columns],
                          *[F.col(f"__match.`{c}`").alias(c) for c in value_cols])

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pvfleet.operators.asof import nearest_asof
+from pvfleet.operators.asof import PLACE, attach_nearest, nearest_asof
 from pvfleet.operators.dedupe import first_per_timestamp
 
 TIME = "timestamp"
@@ -58,6 +58,21 @@ def enrich_irradiance(readings: DataFrame, feed: Feed | None, tolerance: str = "
                         value_cols=["irradiance"], **asof_options)
 
 
+def enrich_all(readings: DataFrame, feeds: list[Feed], irradiance: Feed | None, tolerance: str = "15min") -> DataFrame:
+    """:func:`enrich_environment` and :func:`enrich_irradiance` in one shuffle of the readings, for an aggregation that follows.
+
+    The result also has the columns ``PLACE``, unless no table has anything new.
+    """
+    rights, have = [], set(readings.columns)
+    for feed in feeds:
+        cols = [c for c in feed.value_columns() if c not in have]
+        rights += [(feed.deduplicated(cols), cols)] if cols else []
+        have.update(cols)
+    if irradiance is not None and "irradiance" not in have and "irradiance" in irradiance.value_columns():
+        rights.append((irradiance.deduplicated(["irradiance"]), ["irradiance"]))
+    return attach_nearest(readings, rights, tolerance) if rights else readings
+
+
 @dataclass(frozen=True)
 class Supplier:
     """Right-hand rows offering ``columns`` to readings whose layout lacks them.
@@ -72,18 +87,19 @@ class Supplier:
 
 
 def enrich_unowned(readings: DataFrame, suppliers: list[Supplier], owned_col: str = "__owned",
-                   tolerance: str = "15min", **asof_options) -> DataFrame:
+                   tolerance: str = "15min") -> DataFrame:
     """Nearest-time enrichment with per-row column ownership.
 
     ``readings`` come from several file layouts at once and carry every
     canonical column plus ``owned_col``, the columns their layout supplies.
     A row keeps an owned column's value even when it is NULL; every other
     column comes from the first supplier offering it.  Each supplier is
-    deduplicated and joined once for all layouts together, instead of once
-    per file.
+    deduplicated once, and all that share their ``by`` keys are joined together.
+    The result also has the columns ``PLACE`` if a supplier was joined.
     """
     out = readings
     chosen: dict[str, str] = {}
+    rights: dict[tuple[str, ...], list[tuple[DataFrame, list[str]]]] = {}
     for j, s in enumerate(suppliers):
         cols = [c for c in s.columns if c not in chosen]
         if not cols:
@@ -92,8 +108,10 @@ def enrich_unowned(readings: DataFrame, suppliers: list[Supplier], owned_col: st
         order = [s.order_col] if s.order_col else []
         right = first_per_timestamp(s.df.select(*s.by, *order, TIME, *cols), s.order_col, TIME, s.by)
         right = right.select(*s.by, TIME, *[F.col(c).alias(alias[c]) for c in cols])
-        out = nearest_asof(out, right, tolerance, value_cols=list(alias.values()), by=s.by, **asof_options)
+        rights.setdefault(s.by, []).append((right, list(alias.values())))
         chosen.update(alias)
+    for by, together in rights.items():
+        out = attach_nearest(out.drop(*PLACE), together, tolerance, by=by)
     owned = F.coalesce(F.col(owned_col), F.array().cast("array<string>"))
     resolved = []
     for c in readings.columns:
@@ -101,4 +119,4 @@ def enrich_unowned(readings: DataFrame, suppliers: list[Supplier], owned_col: st
             resolved.append(F.when(F.array_contains(owned, c), F.col(c)).otherwise(F.col(chosen[c])).alias(c))
         else:
             resolved.append(F.col(c))
-    return out.select(*resolved)
+    return out.select(*resolved, *[c for c in PLACE if c in out.columns])

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from pvfleet.fields import FIELDS, LOGGER_EXTRAS, Field, Rule, rules
 from pvfleet.functions.timecols import (col_of, duration_micros, floor_time,
                                         period_start)
+from pvfleet.operators.asof import PLACE, SPAN
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
             T.DoubleType, T.DecimalType)
@@ -69,17 +70,20 @@ def align_to_grid(df: DataFrame, width: str = "15min", order_cols: tuple[str, ..
     created.  ``by`` adds grouping keys ahead of the source.  ``order_cols`` decide "first" for FIRST-rule columns (reading
     time, then e.g. arrival time).  Columns in ``order_cols`` that are not
     in ``keep`` are consumed, not output.  Output starts ``source_id, timestamp``.
+    Where the readings say how they were dealt (``PLACE``), they are aggregated where they are.
     """
     w = duration_micros(width)
+    # Only a slot that lies within one span has all of its readings in one place.
+    place = [c for c in PLACE if c in df.columns and SPAN % w == 0]
     keys = (*by, "source_id", "timestamp")
     drop = tuple(c for c in order_cols if c not in keys and (keep is None or c not in keep))
-    measures = df.drop(*drop)
+    measures = df.drop(*drop, *PLACE)
     col_rules = column_rules(measures, keys, fields, extras)
     order = F.struct(*[col_of(c) for c in order_cols])
     slotted = df.where(col_of("timestamp").isNotNull() & col_of("source_id").isNotNull())
     return (slotted.groupBy(*[col_of(b) for b in by], col_of("source_id").alias("source_id"),
-                            floor_time("timestamp", w).alias("timestamp"))
-                   .agg(*rule_aggregates(measures, col_rules, order)))
+                            floor_time("timestamp", w).alias("timestamp"), *place)
+                   .agg(*rule_aggregates(measures, col_rules, order)).drop(*place))
 
 
 def rollup_period(aligned: DataFrame, freq: str = "1D", fields: tuple[Field, ...] = FIELDS,

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from pvfleet.fields import STAGE_MEASURES
 from pvfleet.functions.timecols import col_of
-from pvfleet.operators.enrich import Feed, enrich_environment, enrich_irradiance
+from pvfleet.operators.asof import PLACE
+from pvfleet.operators.enrich import Feed, enrich_all
 from pvfleet.operators.resample import align_to_grid, rollup_period
 from pvfleet.session import write_table
 from pvfleet.sources.telemetry import nan_to_null
@@ -38,23 +39,22 @@ class Stages:
         if stage not in STAGES:
             raise ValueError(f"unknown stage {stage!r}; expected one of {', '.join(STAGES)}")
         df = getattr(self, stage)
-        return df.drop(ARRIVAL) if ARRIVAL in df.columns else df
+        return df.drop(ARRIVAL, *PLACE)
 
 
 def merge_readings(inverter: list[DataFrame], environment: list[Feed] | None = None,
-                   irradiance: Feed | None = None, tolerance: str = "15min",
-                   **asof_options) -> DataFrame:
+                   irradiance: Feed | None = None, tolerance: str = "15min") -> DataFrame:
     """Enrich each inverter table (column ownership decided per table), then union by name.
 
-    Raises when there is no inverter table.  NaN measures become NULL.
+    Raises when there is no inverter table.  NaN measures become NULL.  A single table keeps the
+    columns ``PLACE``, which spare the alignment a shuffle.
     """
     if not inverter:
         raise ValueError("no inverter data: add at least one inverter table")
     enriched = []
     for table in inverter:
-        df = enrich_environment(table, environment or [], tolerance, **asof_options)
-        df = enrich_irradiance(df, irradiance, tolerance, **asof_options)
-        enriched.append(nan_to_null(df))
+        df = enrich_all(table, environment or [], irradiance, tolerance)
+        enriched.append(nan_to_null(df if len(inverter) == 1 else df.drop(*PLACE)))
     out = enriched[0]
     for df in enriched[1:]:
         out = out.unionByName(df, allowMissingColumns=True)
@@ -63,8 +63,8 @@ def merge_readings(inverter: list[DataFrame], environment: list[Feed] | None = N
 
 def _canonical_order(df: DataFrame) -> DataFrame:
     first = ["source_id", "timestamp"] + [c for c in STAGE_MEASURES if c in df.columns]
-    rest = [c for c in df.columns if c not in first and c != ARRIVAL]
-    tail = [ARRIVAL] if ARRIVAL in df.columns else []
+    tail = [c for c in (ARRIVAL, *PLACE) if c in df.columns]
+    rest = [c for c in df.columns if c not in first + tail]
     return df.select(*[col_of(c) for c in first + rest + tail])
 
 
@@ -79,7 +79,7 @@ def build_stages(merged: DataFrame, freq: str = "1D", align_freq: str = "15min")
 def keep_stages(merged: DataFrame, folder: str, freq: str = "1D",
                 align_freq: str = "15min") -> Stages:
     """Write the three stages below ``folder`` and return them read back."""
-    merged_t = write_table(merged, os.path.join(folder, "merged"))
+    merged_t = write_table(merged.drop(*PLACE), os.path.join(folder, "merged"))
     order = ("timestamp", ARRIVAL) if ARRIVAL in merged.columns else ("timestamp",)
     aligned_t = write_table(align_to_grid(merged_t, align_freq, order_cols=order),
                             os.path.join(folder, "aligned"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pvfleet.functions.timecols import col_of, duration_micros, floor_time
+from pvfleet.operators.asof import PLACE, SPAN
 
 MEANS = ("dc_voltage", "module_temp", "ambient_temp", "wind_speed", "humidity", "irradiance")
 
@@ -20,15 +21,16 @@ def slot_partials(readings: DataFrame, width: str = "15min") -> DataFrame:
     reading count.  Partials of any split of the readings merge exactly."""
     w = duration_micros(width)
     means = [c for c in MEANS if c in readings.columns]
+    place = [c for c in PLACE if c in readings.columns and SPAN % w == 0]
     order = F.struct(col_of("timestamp"), col_of("received_at"), col_of("status"))
     rows = readings.where(col_of("timestamp").isNotNull() & col_of("source_id").isNotNull())
     return rows.groupBy(col_of("source_id").alias("source_id"),
-                        floor_time("timestamp", w).alias("timestamp")).agg(
+                        floor_time("timestamp", w).alias("timestamp"), *place).agg(
         F.sum(_clean("energy")).alias("energy_sum"),
         *[F.sum(_clean(c)).alias(f"{c}_sum") for c in means],
         *[F.count(_clean(c)).alias(f"{c}_n") for c in means],
         F.min(F.when(col_of("status").isNotNull(), order)).alias("first_status"),
-        F.count(F.lit(1)).alias("readings"))
+        F.count(F.lit(1)).alias("readings")).drop(*place)
 
 
 def merge_partials(partials: DataFrame) -> DataFrame:
