@@ -8,31 +8,33 @@ logs what it added and changed.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pvfleet.functions.timecols import duration_micros, from_micros, to_micros
 from pvfleet.jobs.telemetry import GRID, TOLERANCE
-from pvfleet.jobs.uploads import suppliers_from, supplying_files
+from pvfleet.jobs.uploads import suppliers_from, suppliers_over_time
 from pvfleet.operators.enrich import enrich_unowned
 from pvfleet.pipeline import build_stages
 from pvfleet.session import run_folder, write_table
 from pvfleet.sources import uploads
 from pvfleet.sources.telemetry import nan_to_null, read_table
-from pvfleet.streaming.upsert import PARTS, in_parts, replace_rows, stored_daily, stored_table, with_parts
+from pvfleet.streaming.upsert import KEY, add_version, latest, stored_daily, stored_table
 
 VALUES = (*uploads.NUMERIC_FIELDS, "observation_count")
 #: A value has changed if it moved by more than this, and by more than this share of what it was.
 LEAST_CHANGE = 1e-6
 
 
-def reached_days(weather: DataFrame) -> DataFrame:
-    """``day``: every day with a time within the tolerance of a weather row."""
+def reached_days(weather: DataFrame, fields: Column) -> DataFrame:
+    """``day, field``: every day with a time within the tolerance of a weather row, for each of the row's ``fields``."""
     reach, at = duration_micros(TOLERANCE), to_micros("timestamp")
     ends = F.array(*[from_micros(at + F.lit(x)).cast("date") for x in (-reach, reach)])
-    return weather.where("timestamp IS NOT NULL").select(F.explode(ends).alias("day")).distinct()
+    rows = weather.where("timestamp IS NOT NULL").select(F.array_distinct(ends).alias("days"), fields.alias("fields"))
+    return rows.select(F.explode("days").alias("day"), "fields").distinct().select("day", F.explode(F.array_compact("fields")).alias("field"))
 
 
 def changes(before: DataFrame | None, after: DataFrame) -> DataFrame:
@@ -53,40 +55,42 @@ def changes(before: DataFrame | None, after: DataFrame) -> DataFrame:
             .where("change = 'new' OR size(changed_columns) > 0"))
 
 
-def take_delivery(files: DataFrame, lines: DataFrame, store: str, earlier: dict[str, int]) -> tuple[DataFrame | None, dict[str, int]]:
-    """Bring ``store`` up to date with ``files``, all that have arrived so far; ``lines`` are those of the new ones.
+def take_delivery(week: dt.date, lines: DataFrame, catalog: DataFrame, store: str, now: dict[str, int],
+                  earlier: dict[str, int]) -> DataFrame | None:
+    """Bring ``store`` up to date with the ``lines`` of the files that arrived in ``week``; ``catalog`` describes these.
 
-    ``earlier`` names the file that supplied each measure before.  Returns the changes, or None
-    if no inverter file has arrived yet, and the files that supply each measure now.
+    ``now`` names the file that supplies each measure, and ``earlier`` the one that did so before.
+    Returns the changes, or None if the delivery can't change any day.
     """
-    spark, work, key = files.sparkSession, run_folder(files.sparkSession, "take_delivery"), ["source_id", *PARTS]
-    catalog = uploads.file_catalog(files)
-    path = os.path.join(store, "readings")
-    new = write_table(uploads.standardise(lines, catalog).join(catalog.select("file_id", "role"), "file_id"), os.path.join(work, "new"))
-    with_parts(new).hint("rebalance", *PARTS).write.mode("append").partitionBy(*PARTS).parquet(path)
-    now, stored = supplying_files(catalog), spark.read.parquet(path)
-    inverter = stored.where("role = 'inverter' AND source_id IS NOT NULL AND day IS NOT NULL")
-    touched = [with_parts(new.where("role = 'inverter' AND source_id IS NOT NULL AND timestamp IS NOT NULL")).select(key)]
-    for field in now:
-        if now[field] != earlier.get(field):
-            weather = stored.where(F.col("file_id").isin([now[field], earlier.get(field, now[field])]))
-            lacking = inverter.where(~F.array_contains("__owned", field))
-            touched.append(lacking.join(reached_days(weather), "day", "left_semi").select(key))
-    all_touched = touched[0]
-    for more in touched[1:]:
-        all_touched = all_touched.union(more)
-    all_touched = write_table(all_touched.distinct(), os.path.join(work, "touched"))
-    parts = all_touched.select(*PARTS).distinct().collect()
-    if not parts:
-        return None, now
-    readings = in_parts(inverter, parts).join(all_touched, key, "left_semi").select(
+    spark, work = lines.sparkSession, run_folder(lines.sparkSession, "take_delivery")
+    path, month = os.path.join(store, "readings"), F.trunc(F.col("timestamp").cast("date"), "month")
+    new = uploads.standardise(lines, catalog).join(catalog.select("file_id", "role"), "file_id")
+    (new.select("*", F.col("timestamp").cast("date").alias("day"), month.alias("month"), F.lit(week).alias("delivery"))
+     .hint("rebalance", "month").write.mode("append").partitionBy("delivery", "month").parquet(path))
+    stored = stored_table(spark, path)
+    if stored is None:
+        return None
+    stored = stored.where("day IS NOT NULL")
+    inverter = stored.where("role = 'inverter' AND source_id IS NOT NULL")
+    touched = inverter.where(F.col("delivery") == F.lit(week)).select(*KEY, "month")
+    swapped = [field for field in now if now[field] != earlier.get(field)]
+    if swapped:
+        files = {field: {now[field], earlier.get(field, now[field])} for field in swapped}
+        weather = stored.where(F.col("file_id").isin(set().union(*files.values())))
+        days = reached_days(weather, F.array(*[F.when(F.col("file_id").isin(ids), F.lit(field)) for field, ids in files.items()]))
+        lacking = inverter.select(*KEY, "month", F.explode(F.array_except(F.array(*map(F.lit, swapped)), "__owned")).alias("field")).distinct()
+        touched = touched.union(lacking.join(days, ["day", "field"], "left_semi").select(*touched.columns))
+    touched = write_table(touched.distinct(), os.path.join(work, "touched"))
+    months = {r.month for r in touched.select("month").distinct().collect()}
+    if not months:
+        return None
+    readings = inverter.where(F.col("month").isin(months)).join(touched, list(KEY), "left_semi").select(
         "source_id", "timestamp", *uploads.NUMERIC_FIELDS, "__owned")
     merged = nan_to_null(enrich_unowned(readings, suppliers_from(now, stored), tolerance=TOLERANCE).drop("__owned"))
-    daily = write_table(build_stages(merged, "1D", GRID).get("aggregated"), os.path.join(work, "rolled_up"))
-    before = stored_table(spark, os.path.join(store, "daily"))
-    log = write_table(changes(None if before is None else in_parts(before, parts), daily), os.path.join(work, "changes"))
-    replace_rows(daily, os.path.join(store, "daily"), all_touched, parts, work)
-    return log, now
+    daily = os.path.join(store, "daily")
+    before = stored_table(spark, daily)
+    after = spark.read.parquet(add_version(build_stages(merged, "1D", GRID).get("aggregated"), daily))
+    return write_table(changes(None if before is None else latest(before.where(month.isin(months))), after), os.path.join(work, "changes"))
 
 
 def roll_up_deliveries(files: DataFrame, lines: DataFrame, store: str) -> DataFrame:
@@ -94,12 +98,18 @@ def roll_up_deliveries(files: DataFrame, lines: DataFrame, store: str) -> DataFr
 
     Weeks run from Monday to Sunday; ``delivery`` is the Monday.
     """
-    monday = F.trunc(F.col("uploaded_at").cast("date"), "week")
-    earlier, logs = {}, files.sparkSession.createDataFrame(
+    spark, work = files.sparkSession, run_folder(files.sparkSession, "roll_up_deliveries")
+    monday = F.trunc(F.col("uploaded_at").cast("date"), "week").alias("week")
+    catalog = write_table(uploads.file_catalog(files).join(files.select("file_id", monday), "file_id"), os.path.join(work, "catalog"))
+    # Each delivery comes with its own lines.
+    arrived = write_table(lines.join(catalog.select("file_id", "week"), "file_id").hint("rebalance", "week"), os.path.join(work, "lines"), ["week"])
+    earlier = {}
+    logs = spark.createDataFrame(
         [], "delivery date, source_id string, timestamp timestamp_ntz, change string, changed_columns array<string>, energy_before double, energy double")
-    for week in [r.week for r in files.select(monday.alias("week")).distinct().orderBy("week").collect()]:
-        own = lines.join(files.where(monday == F.lit(week)).select("file_id"), "file_id", "left_semi")
-        log, earlier = take_delivery(files.where(monday <= F.lit(week)), own, store, earlier)
+    for week, now in suppliers_over_time(catalog, F.col("week")).items():
+        of_week = F.col("week") == F.lit(week)
+        log = take_delivery(week, arrived.where(of_week).drop("week"), catalog.where(of_week), store, now, earlier)
+        earlier = now
         if log is not None:
             logs = logs.union(log.select(F.lit(week).alias("delivery"), *logs.columns[1:]))
     return logs

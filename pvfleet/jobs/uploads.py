@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pvfleet.functions.parsing import parse_number, parse_timestamp
 from pvfleet.jobs.telemetry import GRID, TOLERANCE
 from pvfleet.operators import fleet, reports
+from pvfleet.operators.asof import PLACE
 from pvfleet.operators.enrich import Supplier, enrich_unowned
 from pvfleet.pipeline import build_stages
 from pvfleet.plans import profile, summaries
@@ -160,7 +161,7 @@ def fleet_merged(spark: SparkSession, data_dir: str, folder: str | None = None)
                  Supplier(irr, ("irradiance",))]
     merged = enrich_unowned(rows, suppliers, tolerance=TOLERANCE).drop("__owned")
     return nan_to_null(merged).select("source_id", "timestamp", "energy", "dc_voltage", "module_temp", "status",
-                                      "ambient_temp", "wind_speed", "humidity", "irradiance", "received_at")
+                                      "ambient_temp", "wind_speed", "humidity", "irradiance", "received_at", *PLACE)
 
 
 def fleet_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,23 +171,30 @@ def fleet_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(daily, os.path.join(folder, "daily"))
 
 
-def supplying_files(catalog: DataFrame) -> dict[str, int]:
-    """Which file supplies each measure to inverter files lacking it.
+def suppliers_over_time(catalog: DataFrame, step: Column) -> dict:
+    """Which file supplies each measure to inverter files lacking it, with the files up to each ``step``.
 
     A measure comes from the first environment-role file (by ``file_id``)
     whose layout maps it; irradiance, when no environment file has it, from
     the irradiance-role file with the highest ``file_id``.  Only these few
-    ids reach the driver.
+    ids of each step reach the driver.
     """
-    env = (catalog.where(F.col("role") == "environment")
-                  .select("file_id", F.explode(uploads.owned_fields(F.col("targets"))).alias("field"))
-                  .groupBy("field").agg(F.min("file_id").alias("file_id")))
-    first = {r["field"]: r["file_id"] for r in env.collect()}
-    if "irradiance" not in first:
-        irr = catalog.where(F.col("role") == "irradiance").agg(F.max("file_id").alias("f")).first()["f"]
-        if irr is not None:
-            first["irradiance"] = irr
-    return first
+    fields = F.explode_outer(uploads.owned_fields(F.col("targets"))).alias("field")
+    found = (catalog.select(step.alias("step"), "role", "file_id", fields).where("step IS NOT NULL").groupBy("step", "role", "field")
+             .agg(F.min("file_id").alias("first"), F.max("file_id").alias("last")).orderBy("step").collect())
+    out, first, sensors = {}, {}, []
+    for r in found:
+        if r.role == "environment" and r.field is not None:
+            first[r.field] = min(first.get(r.field, r.first), r.first)
+        elif r.role == "irradiance":
+            sensors.append(r.last)
+        out[r.step] = ({"irradiance": max(sensors)} if sensors else {}) | first
+    return out
+
+
+def supplying_files(catalog: DataFrame) -> dict[str, int]:
+    """Which file supplies each measure, with all files of the catalog."""
+    return suppliers_over_time(catalog, F.lit(0)).get(0, {})
 
 
 def suppliers_from(first: dict[str, int], std: DataFrame) -> list[Supplier]:

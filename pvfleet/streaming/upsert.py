@@ -1,15 +1,16 @@
 """Merge inverter deliveries into a stored daily rollup.
 
-The store keeps every merged reading below ``readings`` and the rollup below
-``daily``, both partitioned by day and by a hash bucket of the source.  A delivery
-appends the readings of batches that the store doesn't hold yet, so merging it
-again changes nothing.  Then the sources and days that it touched are rolled up anew from
-their stored readings.  Their partitions are replaced, with all other rows as they were.
+The store keeps every merged reading below ``readings``, partitioned by month and by a hash
+bucket of the source.  A delivery appends the readings of batches that the store doesn't hold
+yet, so merging it again changes nothing.  Then the sources and days that it touched are rolled
+up anew from their stored readings.  Their rows are added below ``daily`` as a new version; no
+stored file is rewritten, and the latest version of a source and day counts.
 """
 
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -22,9 +23,10 @@ from pvfleet.sources.telemetry import logger_readings
 
 READINGS = "readings"
 DAILY = "daily"
-PARTS = ("day", "bucket")
-#: Buckets of a day. One rewrite covers the sources of one bucket.
-BUCKETS = 32
+PARTS = ("month", "bucket")
+KEY = ("source_id", "day")
+#: Buckets of a month. A delivery of few sources reads only theirs.
+BUCKETS = 4
 
 
 def stored_table(spark: SparkSession, path: str) -> DataFrame | None:
@@ -38,48 +40,58 @@ def stored_table(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def with_parts(df: DataFrame) -> DataFrame:
-    return df.select("*", F.col("timestamp").cast("date").alias("day"),
+    day = F.col("timestamp").cast("date")
+    return df.select("*", day.alias("day"), F.trunc(day, "month").alias("month"),
                      F.pmod(F.xxhash64("source_id"), F.lit(BUCKETS)).cast("int").alias("bucket"))
 
 
+def append_readings(rows: DataFrame, path: str) -> None:
+    rows.hint("rebalance", *PARTS).write.mode("append").partitionBy(*PARTS).parquet(path)
+
+
 def merge_delivery(spark: SparkSession, store: str, delivery: DataFrame, weather: Feed,
                    irradiance: Feed | None, tolerance: str = "15min") -> None:
     """Merge one delivery, the inverter landing rows of one or more whole batches, into ``store``."""
     rows, path, work = with_parts(delivery), os.path.join(store, READINGS), run_folder(spark, "merge_delivery")
-    key = ["source_id", *PARTS]
     # All of the delivery counts as touched, so that a merge that was stopped half way is mended by the next.
-    touched = write_table(rows.select(key).distinct(), os.path.join(work, "touched"))
+    touched = write_table(rows.select(*KEY, *PARTS).distinct(), os.path.join(work, "touched"))
     parts = touched.where("day IS NOT NULL").select(*PARTS).distinct().collect()
     held = stored_table(spark, path)
     if held is not None:
-        in_days = F.col("day").isin({p.day for p in parts}) | F.col("day").isNull()
-        rows = rows.join(held.where(in_days).select("batch_id").distinct(), "batch_id", "left_anti").select(*rows.columns)
-    rows.hint("rebalance", *PARTS).write.mode("append").partitionBy(*PARTS).parquet(path)
+        near = F.col("month").isin({p.month for p in parts}) | F.col("month").isNull()
+        rows = rows.join(held.where(near).select("batch_id").distinct(), "batch_id", "left_anti").select(*rows.columns)
+    append_readings(rows, path)
     if not parts:
         return
-    readings = in_parts(spark.read.parquet(path), parts).join(touched, key, "left_semi")
+    readings = in_parts(spark.read.parquet(path), parts).join(touched, list(KEY), "left_semi")
     merged = merge_readings([logger_readings(readings)], [weather], irradiance, tolerance)
-    replace_rows(build_stages(merged).get("aggregated"), os.path.join(store, DAILY), touched, parts, work)
+    add_version(build_stages(merged).get("aggregated"), os.path.join(store, DAILY))
 
 
 def in_parts(table: DataFrame, parts: list[Row]) -> DataFrame:
-    """The rows of ``table`` in the given partitions; no others are read."""
-    pairs = table.sparkSession.createDataFrame(parts, "day date, bucket int")
-    return (table.where(F.col("day").isin({p.day for p in parts}) & F.col("bucket").isin({p.bucket for p in parts}))
-            .join(F.broadcast(pairs), list(PARTS), "left_semi"))
+    """The rows of ``table`` in the months and buckets of ``parts``; no others are read."""
+    return table.where(F.col("month").isin({p.month for p in parts}) & F.col("bucket").isin({p.bucket for p in parts}))
+
+
+def add_version(daily: DataFrame, path: str) -> str:
+    """Add ``daily`` to the table at ``path``, where its rows take the place of those of the same source and day.
+
+    Returns the folder with the new rows.
+    """
+    before = stored_table(daily.sparkSession, path)
+    versions = [] if before is None else [int(v) for f in before.inputFiles() for v in re.findall(r"/version=(\d+)/", f)]
+    folder = os.path.join(path, f"version={max(versions, default=0) + 1}")
+    daily.write.mode("append").parquet(folder)  # the folder may be there, but empty, after a merge that was stopped
+    return folder
 
 
-def replace_rows(daily: DataFrame, path: str, touched: DataFrame, parts: list[Row], work: str) -> None:
-    """Put ``daily`` in the place of the stored rows of the ``touched`` sources and days, which lie in ``parts``."""
-    daily, before = with_parts(daily), stored_table(daily.sparkSession, path)
-    if before is not None:
-        daily = daily.unionByName(in_parts(before, parts).join(touched, ["source_id", *PARTS], "left_anti"))
-    # Written apart first, as the new partitions hold rows of the old ones.
-    daily = write_table(daily, os.path.join(work, "daily"))
-    (daily.hint("rebalance", *PARTS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*PARTS).parquet(path))
+def latest(table: DataFrame) -> DataFrame:
+    """The latest version of each source and day."""
+    values = [c for c in table.columns if c not in ("source_id", "timestamp", "version")]
+    last = table.groupBy("source_id", "timestamp").agg(F.max_by(F.struct(*values), "version").alias("last"))
+    return last.select("timestamp", "source_id", *[F.col(f"last.{c}").alias(c) for c in values])
 
 
 def stored_daily(spark: SparkSession, store: str) -> DataFrame:
     """The daily rollup as it stands."""
-    return spark.read.parquet(os.path.join(store, DAILY)).drop(*PARTS)
+    return latest(spark.read.parquet(os.path.join(store, DAILY)))

@@ -5,10 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from pvfleet.jobs import telemetry
-from pvfleet.operators.asof import nearest_asof
+from pvfleet.operators.asof import PLACE, attach_nearest, nearest_asof
 from pvfleet.operators.enrich import Feed
 from pvfleet.operators.fleet import shared_slots
-from pvfleet.operators.resample import rollup_period
+from pvfleet.operators.resample import align_to_grid, rollup_period
 from pvfleet.pipeline import build_stages, merge_readings
 from pvfleet.sources.sinks import EXACT_FORMAT, read_csv, write_csv
 from pvfleet.sources.telemetry import logger_readings
@@ -117,3 +117,31 @@ def test_slots_are_shared_between_origins_only(spark):
     df = spark.createDataFrame(rows, "source_id string, timestamp timestamp_ntz, energy double, file_id long")
     assert sorted(map(tuple, shared_slots(df).collect())) == [
         ("a", dt.date(2025, 3, 1), 1, 2, 1.0, 4.0), ("b", dt.date(2025, 3, 1), 1, 2, 0.0, 3.0)]
+
+
+def test_several_right_sides_take_one_shuffle_of_the_readings(spark):
+    """Readings around the edge of a span, without a time or without a source match as in separate joins."""
+    times = [at(1, 5, 59), at(1, 6), at(1, 6, 1), at(1, 12), at(2, 0), None]
+    readings = spark.createDataFrame([(s, t, float(i)) for i, t in enumerate(times) for s in ("a", "b", None)],
+                                     "source_id string, timestamp timestamp_ntz, energy double")
+    warm = spark.createDataFrame([(at(1, 5, 50), 1.0), (at(1, 6, 8), None), (at(1, 12, 15), 3.0), (at(1, 23, 44), 4.0)], "timestamp timestamp_ntz, warm double")
+    bright = spark.createDataFrame([(at(1, 6), 5.0), (at(2, 0, 10), 6.0)], "timestamp timestamp_ntz, bright double")
+    both = attach_nearest(readings, [(warm, ["warm"]), (bright, ["bright"])])
+    apart = nearest_asof(nearest_asof(readings, warm, broadcast=True), bright, broadcast=True)
+    assert rows_of_spark(both.drop(*PLACE)) == rows_of_spark(apart)
+    slots = align_to_grid(both)
+    assert_rows(rows_of_spark(slots), rows_of_spark(align_to_grid(apart)))
+
+    def shuffles(df):
+        return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+    assert shuffles(align_to_grid(both)) == shuffles(both.select("*")) > 0  # the slots need no shuffle of their own
+
+
+def test_a_delivery_of_many_days_is_stored_in_few_files(spark, tmp_path):
+    days = [dt.datetime(2025, 3, 1, 9) + dt.timedelta(days=i) for i in range(60)]
+    log = spark.createDataFrame([("a", "x", d, 1.0, None, None, "ok", d, 1) for d in days], LOG)
+    weather = Feed(spark.createDataFrame([(1, days[0], 20.0, 1.0, 50.0)], WEATHER))
+    for _ in range(2):
+        merge_delivery(spark, str(tmp_path), log, weather, None)
+    assert_rows(rows_of_spark(stored_daily(spark, str(tmp_path))), batch_result(log, weather))
+    assert len(list(tmp_path.rglob("part-*.parquet"))) < 20
