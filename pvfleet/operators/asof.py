@@ -18,6 +18,7 @@ Where the cells are too many to broadcast, or where several right sides are atta
 and the readings are shuffled for an aggregation anyway, :func:`attach_nearest` deals readings
 and cells by time and source instead.  In time order, the last cell that began before a
 reading is the only one that can hold it, so one shuffle and one sort serve all right sides.
+The number of tasks follows the number of readings, so that sorting them needs no disk.
 """
 
 from __future__ import annotations
@@ -38,6 +39,8 @@ COPIES = 8
 #: Where :func:`attach_nearest` dealt a reading: its span of time, and the share of sources that it belongs to.
 PLACE = ("__span", "__share")
 SPAN = 6 * MICROS_PER_HOUR
+#: Readings that :func:`attach_nearest` gives to a task on average. A task sorts its readings, and this many fit its memory.
+ROWS_PER_TASK = 500_000
 
 
 def _idiv(x, n: int):
@@ -146,6 +149,9 @@ def attach_nearest(left: DataFrame, rights: list[tuple[DataFrame, list[str]]], t
         dealt = cells.select(*[F.col(k).alias(b) for k, b in zip(keys, by)], F.col("lo").alias("__at"), F.lit(False).alias("__reading"), F.struct("hi", "__match").alias(f"__cell{i}"), spans)
         rows = rows.unionByName(dealt.select("*", F.explode(F.sequence(F.lit(0), F.lit(COPIES - 1)).cast("array<bigint>")).alias(share)),
                                 allowMissingColumns=True)
+    tasks = left.count() // ROWS_PER_TASK + 1
+    if tasks > int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        rows = rows.repartition(tasks, *map(col_of, by), span, share)
     so_far = Window.partitionBy(*map(col_of, by), span, share).orderBy("__at", "__reading").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     last = rows.select(*[col_of(c) for c in left.columns], *PLACE, "__at", "__reading",
                        *[F.last(f"__cell{i}", ignorenulls=True).over(so_far).alias(f"__cell{i}") for i in range(len(rights))])

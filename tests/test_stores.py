@@ -137,6 +137,19 @@ def test_several_right_sides_take_one_shuffle_of_the_readings(spark):
     assert shuffles(align_to_grid(both)) == shuffles(both.select("*")) > 0  # the slots need no shuffle of their own
 
 
+def test_many_readings_are_dealt_to_more_tasks(spark, monkeypatch):
+    """However few shuffle partitions the session has, no task sorts more readings than fit its memory."""
+    times = [at(1, 0) + dt.timedelta(hours=i) for i in range(600)]
+    readings = spark.createDataFrame([(s, t, 1.0) for t in times for s in ("a", "b")], "source_id string, timestamp timestamp_ntz, energy double")
+    warm = spark.createDataFrame([(t, float(i)) for i, t in enumerate(times)], "timestamp timestamp_ntz, warm double")
+    few = rows_of_spark(attach_nearest(readings, [(warm, ["warm"])]))
+    monkeypatch.setattr("pvfleet.operators.asof.ROWS_PER_TASK", 30)
+    many = attach_nearest(readings, [(warm, ["warm"])])
+    assert rows_of_spark(many) == few
+    held = [r["count"] for r in many.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(held) > 20 and max(held) < 300
+
+
 def test_a_delivery_of_many_days_is_stored_in_few_files(spark, tmp_path):
     days = [dt.datetime(2025, 3, 1, 9) + dt.timedelta(days=i) for i in range(60)]
     log = spark.createDataFrame([("a", "x", d, 1.0, None, None, "ok", d, 1) for d in days], LOG)
