@@ -4,8 +4,10 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from pvfleet.jobs import extras, incremental_files, plans, uploads
+from pvfleet.operators.enrich import enrich_unowned
 from tests.compare import rows_of_spark
 
 FILES = {
@@ -137,3 +139,18 @@ def test_weekly_deliveries_log_what_they_change(spark, tmp_path):
     columns = ["source_id", "timestamp", "energy", "ambient_temp", "observation_count"]
     stored = incremental_files.stored_rollup(spark, str(tmp_path / "store")).select(columns)
     assert rows_of_spark(stored) == rows_of_spark(uploads.files_to_rollup(spark, folder).select(columns))
+
+
+def test_weeks_that_wait_are_rolled_up_together(spark, tmp_path, monkeypatch):
+    """The second weather file gives way to the first, which comes later."""
+    texts = {"a.csv": "date,kwh\n01/03/2024 10:00,1", "w1.csv": "time,ambient_temp\n01/03/2024 10:05,25",
+             "w2.csv": "time,ambient_temp\n01/03/2024 10:05,20", "b.csv": "date,kwh,ambient_temp\n01/03/2024 10:00,2,7"}
+    folder = put(spark, tmp_path, texts)
+    week = F.element_at(F.array(*map(F.lit, (0, 2, 1, 3))), F.col("file_id").cast("int"))
+    files = spark.read.parquet(f"{folder}/source_files.parquet").withColumn("uploaded_at", F.date_add(F.lit(dt.date(2024, 3, 6)), 7 * week))
+    rollups = []
+    monkeypatch.setattr(incremental_files, "enrich_unowned", lambda *a, **b: rollups.append(a) or enrich_unowned(*a, **b))
+    log = incremental_files.roll_up_deliveries(files, spark.read.parquet(f"{folder}/meter_lines.parquet"), str(tmp_path / "store"))
+    assert sorted((r.delivery.day, r.source_id, r.change, r.changed_columns, r.energy) for r in log.collect()) == [
+        (4, "A", "new", None, 1.0), (11, "A", "changed", ["ambient_temp"], 1.0), (18, "A", "changed", ["ambient_temp"], 1.0), (25, "B", "new", None, 2.0)]
+    assert len(rollups) == 1
