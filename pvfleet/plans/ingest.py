@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pvfleet.operators.enrich import Supplier, enrich_unowned
 from pvfleet.operators.resample import align_to_grid, rollup_period
-from pvfleet.session import write_table
+from pvfleet.session import deal_out, write_table
 from pvfleet.sources import uploads
 from pvfleet.sources.telemetry import nan_to_null
 
@@ -34,12 +34,16 @@ def pair_entries(resolved: DataFrame, docs: DataFrame, source_files: DataFrame)
 
 
 def plan_readings(paired: DataFrame, source_files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Standardised lines of every paired file, keyed by document and entry."""
+    """Standardised lines of every paired file, keyed by document and entry.
+
+    Each entry brings all lines of its file, so the entries are dealt to all tasks first.
+    """
     files = (paired.join(source_files.select("file_id", "headers"), "file_id")
                    .select(RUN, "entry_index", "file_id", "role",
                            uploads.mapping_targets(F.col("headers"), F.col("column_mapping")).alias("targets"),
                            F.col("source_id").alias("plan_source")))
-    std = uploads.standardise(lines, files, source_col="plan_source", keys=(RUN, "entry_index"))
+    dealt = deal_out(files, RUN, "entry_index")
+    std = uploads.standardise(lines, dealt, source_col="plan_source", keys=(RUN, "entry_index"))
     return std.join(files.select(RUN, "entry_index", "role"), [RUN, "entry_index"])
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pvfleet.jobs import extras, incremental_files, plans, uploads
 from pvfleet.operators.enrich import enrich_unowned
+from pvfleet.plans.ingest import plan_daily
 from tests.compare import rows_of_spark
 
 FILES = {
@@ -85,6 +86,14 @@ def test_plan_rolls_up_its_own_files(spark, tmp_path):
     assert paired[1] == ("INV01", "inverter", True) and paired[3] == ("WEATH", "environment", True)
 
 
+def test_plans_are_parsed_once_and_by_all_tasks(spark, tmp_path, monkeypatch):
+    folder, seen = put(spark, tmp_path, FILES, "{}"), []
+    monkeypatch.setattr(plans.ingest, "plan_daily", lambda paired, *a, **b: seen.append(paired) or plan_daily(paired, *a, **b))
+    assert plans.plan_to_rollup(spark, folder).count() == 0
+    assert "from_json" not in seen[0]._jdf.queryExecution().toString()
+    assert plans.parse_mapping_plans(spark, folder).rdd.getNumPartitions() >= int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_profiles_and_layouts(spark, tmp_path):
     folder = put(spark, tmp_path, FILES | {"copy_of_weather.csv": FILES["weather.csv"], "empty.csv": ""})
     profile = {(r.file_id, r.column_name): r for r in uploads.profile_columns(spark, folder).collect()}
