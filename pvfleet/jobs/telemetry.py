@@ -151,7 +151,7 @@ def stage_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = []
     for stage in STAGES:
         path = os.path.join(folder, stage)
-        write_stage_csv(stages, path, stage, EXACT_FORMAT)
+        write_stage_csv(stages, path, stage, EXACT_FORMAT, "snappy")
         back, written = read_stage_csv(spark, path, stage, EXACT_FORMAT), stages.get(stage)
         if checksum(back) != checksum(written.select(*back.columns)):
             raise ValueError(f"the {stage} stage changed on its way through CSV")

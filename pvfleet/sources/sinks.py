@@ -30,13 +30,13 @@ TEXT_OPTIONS = {"header": True, "quote": '"', "escape": '"', "multiLine": True,
 MISSING = "\0missing"
 
 
-def write_csv(df: DataFrame, folder: str, timestamp_format: str = TIMESTAMP_FORMAT) -> None:
+def write_csv(df: DataFrame, folder: str, timestamp_format: str = TIMESTAMP_FORMAT, compression: str | None = None) -> None:
     """Write ``df`` as CSV part files with one header line each, replacing the folder.
 
-    NULL is an empty cell, and empty text is a pair of quotes.
+    NULL is an empty cell, and empty text is a pair of quotes.  ``compression`` is a codec such as ``gzip`` or ``snappy``.
     """
     (df.write.mode("overwrite").options(**TEXT_OPTIONS, timestampNTZFormat=timestamp_format, nullValue="", emptyValue='""')
-     .csv(folder))
+     .csv(folder, compression=compression))
 
 
 def read_csv(spark: SparkSession, folder: str, schema: str, timestamp_format: str = TIMESTAMP_FORMAT) -> DataFrame:
@@ -46,11 +46,11 @@ def read_csv(spark: SparkSession, folder: str, schema: str, timestamp_format: st
 
 
 def write_stage_csv(stages: Stages, folder: str, stage: str = "aggregated",
-                    timestamp_format: str = TIMESTAMP_FORMAT) -> None:
+                    timestamp_format: str = TIMESTAMP_FORMAT, compression: str | None = None) -> None:
     """Write one stage (``merged``, ``aligned`` or ``aggregated``); other names fail."""
     if stage not in STAGES:
         raise ValueError(f"unknown stage {stage!r}; expected one of {', '.join(STAGES)}")
-    write_csv(stages.get(stage), folder, timestamp_format)
+    write_csv(stages.get(stage), folder, timestamp_format, compression)
 
 
 def read_stage_csv(spark: SparkSession, folder: str, stage: str = "aggregated",

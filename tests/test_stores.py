@@ -94,6 +94,11 @@ def test_text_survives_csv(spark, tmp_path):
     assert sorted(back.collect()) == sorted(df.collect())
 
 
+def test_stages_checked_through_csv_are_compressed(spark, sf0001):
+    files = telemetry.stage_csv_roundtrip(spark, sf0001).inputFiles()
+    assert files and all(f.endswith(".csv.snappy") for f in files)
+
+
 def test_an_empty_inverter_log_fails(spark, sf0001, tmp_path):
     for name in ("weather_obs", "irradiance_obs"):
         os.symlink(os.path.join(sf0001, f"{name}.parquet"), tmp_path / f"{name}.parquet")
