@@ -2,9 +2,10 @@
 
 The store keeps every merged reading below ``readings``, partitioned by month and by a hash
 bucket of the source.  A delivery appends the readings of batches that the store doesn't hold
-yet, so merging it again changes nothing.  Then the sources and days that it touched are rolled
-up anew from their stored readings.  Their rows are added below ``daily`` as a new version; no
-stored file is rewritten, and the latest version of a source and day counts.
+yet.  Then the sources and days that it touched are rolled up anew from their stored readings.
+Their rows are added below ``daily`` as a new version; no stored file is rewritten, and the latest
+version of a source and day counts.  Last, the delivery's batches are listed below ``merged``: if
+they come again, nothing is left to do.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import os
 import re
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,7 @@ from pvfleet.sources.telemetry import logger_readings
 
 READINGS = "readings"
 DAILY = "daily"
+MERGED = "merged"
 PARTS = ("month", "bucket")
 KEY = ("source_id", "day")
 #: Buckets of a month. A delivery of few sources reads only theirs.
@@ -49,23 +52,41 @@ def append_readings(rows: DataFrame, path: str) -> None:
     rows.hint("rebalance", *PARTS).write.mode("append").partitionBy(*PARTS).parquet(path)
 
 
+def without_batches(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows whose batch has no row in ``known``."""
+    return rows.join(known.select("batch_id").distinct(), "batch_id", "left_anti").select(*rows.columns)
+
+
 def merge_delivery(spark: SparkSession, store: str, delivery: DataFrame, weather: Feed,
                    irradiance: Feed | None, tolerance: str = "15min") -> None:
-    """Merge one delivery, the inverter landing rows of one or more whole batches, into ``store``."""
-    rows, path, work = with_parts(delivery), os.path.join(store, READINGS), run_folder(spark, "merge_delivery")
-    # All of the delivery counts as touched, so that a merge that was stopped half way is mended by the next.
-    touched = write_table(rows.select(*KEY, *PARTS).distinct(), os.path.join(work, "touched"))
-    parts = touched.where("day IS NOT NULL").select(*PARTS).distinct().collect()
-    held = stored_table(spark, path)
-    if held is not None:
+    """Merge one delivery, the inverter landing rows of one or more whole batches, into ``store``.
+
+    The delivery is read once: executors keep it on their disks until its readings are stored.
+    """
+    path, merged_path, work = os.path.join(store, READINGS), os.path.join(store, MERGED), run_folder(spark, "merge_delivery")
+    rows = with_parts(delivery).persist(StorageLevel.DISK_ONLY)
+    try:
+        # All of the delivery counts as touched, so that a merge that was stopped half way is mended by the next.
+        touched = write_table(rows.select(*KEY, *PARTS).distinct(), os.path.join(work, "touched"))
+        batches = write_table(rows.select("batch_id", "month").distinct(), os.path.join(work, "batches"))
+        parts = touched.where("day IS NOT NULL").select(*PARTS).distinct().collect()
         near = F.col("month").isin({p.month for p in parts}) | F.col("month").isNull()
-        rows = rows.join(held.where(near).select("batch_id").distinct(), "batch_id", "left_anti").select(*rows.columns)
-    append_readings(rows, path)
-    if not parts:
-        return
-    readings = in_parts(spark.read.parquet(path), parts).join(touched, list(KEY), "left_semi")
-    merged = merge_readings([logger_readings(readings)], [weather], irradiance, tolerance)
-    add_version(build_stages(merged).get("aggregated"), os.path.join(store, DAILY))
+        done, held = stored_table(spark, merged_path), stored_table(spark, path)
+        if done is not None and without_batches(batches, done.where(near)).isEmpty():
+            return
+        if held is None:
+            append_readings(rows, path)
+        else:
+            # Few batches come again, so the delivery need not be shuffled to leave them out.
+            again = batches.join(held.where(near).select("batch_id").distinct(), "batch_id", "left_semi")
+            append_readings(without_batches(rows, write_table(again, os.path.join(work, "again"))), path)
+    finally:
+        rows.unpersist()
+    if parts:
+        readings = in_parts(spark.read.parquet(path), parts).join(touched, list(KEY), "left_semi")
+        merged = merge_readings([logger_readings(readings)], [weather], irradiance, tolerance)
+        add_version(build_stages(merged).get("aggregated"), os.path.join(store, DAILY))
+    batches.write.mode("append").parquet(merged_path)
 
 
 def in_parts(table: DataFrame, parts: list[Row]) -> DataFrame:

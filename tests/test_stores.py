@@ -68,6 +68,41 @@ def test_other_sources_of_a_day_stay_as_they_are(spark, feeds, tmp_path, monkeyp
     assert stored == {("a", 1): 20.0, ("b", 1): 35.0}
 
 
+def test_a_delivery_is_read_once_and_rolled_up_once(spark, feeds, tmp_path):
+    log, weather = feeds
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    merge_delivery(spark, str(tmp_path), log.mapInArrow(counted, log.schema), weather, None)
+    assert read.value == log.count()
+    for part in (log, log.where("batch_id = 2")):
+        merge_delivery(spark, str(tmp_path), part, weather, None)
+    assert len(list(tmp_path.glob("daily/version=*"))) == 1
+    assert_rows(rows_of_spark(stored_daily(spark, str(tmp_path))), batch_result(log, weather))
+
+
+def test_a_merge_that_was_stopped_is_mended_by_the_next(spark, feeds, tmp_path, monkeypatch):
+    log, weather = feeds
+    merge_delivery(spark, str(tmp_path), log.where("batch_id = 1"), weather, None)
+    with monkeypatch.context() as stopped, pytest.raises(ZeroDivisionError):
+        stopped.setattr("pvfleet.streaming.upsert.add_version", lambda *_: 1 / 0)
+        merge_delivery(spark, str(tmp_path), log.where("batch_id = 2"), weather, None)
+    merge_delivery(spark, str(tmp_path), log, weather, None)
+    assert_rows(rows_of_spark(stored_daily(spark, str(tmp_path))), batch_result(log, weather))
+
+
+def test_readings_without_a_batch_are_always_new(spark, feeds, tmp_path):
+    log, weather = feeds
+    unnamed = log.withColumn("batch_id", F.lit(None).cast("long"))
+    for _ in range(2):
+        merge_delivery(spark, str(tmp_path), unnamed, weather, None)
+    assert_rows(rows_of_spark(stored_daily(spark, str(tmp_path))), batch_result(unnamed.union(unnamed), weather))
+
+
 def test_a_replayed_batch_changes_nothing(spark, feeds, tmp_path):
     log, weather = feeds
     keep = IncrementalRollup(str(tmp_path), weather)
