plan_to_rollup: choose the lines that lend weather before they are read

Symptom: Rolling up the files of 0.1 scale's mapping documents shuffled 56 MB, many times what it reads.
Evidence: All standardised lines were shuffled once for each of six measures, only to find the entry that lends it. Then eight copies of every weather row were sent to the readings.
Fix: Each plan entry is marked with the measures that it lends before its lines are read, so a filter finds them. Documents are told apart by their key, so one copy of their weather is enough.
Effect: at 1 GB of input CPU 2499 -> 2031 s, shuffle 6.83 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.39 GB, longest task 105 -> 103 s, peak JVM execution memory of a task 678 -> 973 MB; at 6 GB of input CPU 10771 -> 9466 s, shuffle 40.11 -> 9.02 GB, spill 17.83 -> 0.00 GB, read 2.23 -> 2.21 GB, longest task 484 -> 547 s, peak JVM execution memory of a task 1091 -> 738 MB; with hot keys, at 1 GB of input CPU 2233 -> 2072 s, shuffle 6.83 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.39 GB, longest task 94 -> 106 s, peak JVM execution memory of a task 678 -> 973 MB.

@@ -126,13 +126,14 @@ def cell_stats(cells: DataFrame, tolerance: str | int, grid: str | int | None =
 
 
 def attach_nearest(left: DataFrame, rights: list[tuple[DataFrame, list[str]]], tolerance: str | int = "15min",
-                   left_time: str = "timestamp", right_time: str = "timestamp", by: tuple[str, ...] = ()) -> DataFrame:
+                   left_time: str = "timestamp", right_time: str = "timestamp", by: tuple[str, ...] = (), copies: int = COPIES) -> DataFrame:
     """Left join each left row to the nearest row of each of ``rights``, in one shuffle of the left side.
 
     Each right side comes with the columns that it adds; otherwise its rows, ``by`` and the
     matches are those of :func:`nearest_asof`.  The result also has the columns ``PLACE``. They follow from the
     source and from the time in steps of ``SPAN``, so a grouping by source and any shorter period that
-    also names them needs no further shuffle.
+    also names them needs no further shuffle.  The sources of one moment are dealt to ``copies`` places, and
+    each place gets its own copy of the right sides; one is enough where ``by`` leaves few readings to a moment.
     """
     tol, keys = duration_micros(tolerance), [f"__k{i}" for i in range(len(by))]
     span, share = PLACE
@@ -142,12 +143,12 @@ def attach_nearest(left: DataFrame, rights: list[tuple[DataFrame, list[str]]], t
     # Readings without a time match nothing; any span will do, as long as they don't share one.
     rows = left.select("*", at.alias("__at"), F.lit(True).alias("__reading"),
                        F.coalesce(_idiv(at, width), F.pmod(everything, F.lit(4096))).alias(span),
-                       F.pmod(F.xxhash64("source_id") if "source_id" in left.columns else everything, F.lit(COPIES)).alias(share))
+                       F.pmod(F.xxhash64("source_id") if "source_id" in left.columns else everything, F.lit(copies)).alias(share))
     for i, (right, cols) in enumerate(rights):
         cells = nearest_cells(right, tol, right_time, cols, by).dropna(subset=["lo", *keys])
         spans = F.explode(F.sequence(_idiv(F.col("lo"), width), _idiv(F.col("hi"), width))).alias(span)
         dealt = cells.select(*[F.col(k).alias(b) for k, b in zip(keys, by)], F.col("lo").alias("__at"), F.lit(False).alias("__reading"), F.struct("hi", "__match").alias(f"__cell{i}"), spans)
-        rows = rows.unionByName(dealt.select("*", F.explode(F.sequence(F.lit(0), F.lit(COPIES - 1)).cast("array<bigint>")).alias(share)),
+        rows = rows.unionByName(dealt.select("*", F.explode(F.sequence(F.lit(0), F.lit(copies - 1)).cast("array<bigint>")).alias(share)),
                                 allowMissingColumns=True)
     tasks = left.count() // ROWS_PER_TASK + 1
     if tasks > int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")):

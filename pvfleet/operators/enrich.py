@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pvfleet.operators.asof import PLACE, attach_nearest, nearest_asof
+from pvfleet.operators.asof import COPIES, PLACE, attach_nearest, nearest_asof
 from pvfleet.operators.dedupe import first_per_timestamp
 
 TIME = "timestamp"
@@ -87,7 +87,7 @@ class Supplier:
 
 
 def enrich_unowned(readings: DataFrame, suppliers: list[Supplier], owned_col: str = "__owned",
-                   tolerance: str = "15min") -> DataFrame:
+                   tolerance: str = "15min", copies: int = COPIES) -> DataFrame:
     """Nearest-time enrichment with per-row column ownership.
 
     ``readings`` come from several file layouts at once and carry every
@@ -95,7 +95,7 @@ def enrich_unowned(readings: DataFrame, suppliers: list[Supplier], owned_col: st
     A row keeps an owned column's value even when it is NULL; every other
     column comes from the first supplier offering it.  Each supplier is
     deduplicated once, and all that share their ``by`` keys are joined together.
-    The result also has the columns ``PLACE`` if a supplier was joined.
+    The result also has the columns ``PLACE`` if a supplier was joined; ``copies`` is that of :func:`attach_nearest`.
     """
     out = readings
     chosen: dict[str, str] = {}
@@ -111,7 +111,7 @@ def enrich_unowned(readings: DataFrame, suppliers: list[Supplier], owned_col: st
         rights.setdefault(s.by, []).append((right, list(alias.values())))
         chosen.update(alias)
     for by, together in rights.items():
-        out = attach_nearest(out.drop(*PLACE), together, tolerance, by=by)
+        out = attach_nearest(out.drop(*PLACE), together, tolerance, by=by, copies=copies)
     owned = F.coalesce(F.col(owned_col), F.array().cast("array<string>"))
     resolved = []
     for c in readings.columns:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pvfleet.operators.enrich import Supplier, enrich_unowned
@@ -34,35 +34,29 @@ def pair_entries(resolved: DataFrame, docs: DataFrame, source_files: DataFrame)
 
 
 def plan_readings(paired: DataFrame, source_files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Standardised lines of every paired file, keyed by document and entry.
+    """Standardised lines of every paired file, keyed by document and entry, with the entry's role and what it ``lends``.
 
+    An entry lends a measure to its document if it is the first environment entry whose mapping has the measure.
     Each entry brings all lines of its file, so the entries are dealt to all tasks first.
     """
     files = (paired.join(source_files.select("file_id", "headers"), "file_id")
                    .select(RUN, "entry_index", "file_id", "role",
                            uploads.mapping_targets(F.col("headers"), F.col("column_mapping")).alias("targets"),
                            F.col("source_id").alias("plan_source")))
-    dealt = deal_out(files, RUN, "entry_index")
-    std = uploads.standardise(lines, dealt, source_col="plan_source", keys=(RUN, "entry_index"))
-    return std.join(files.select(RUN, "entry_index", "role"), [RUN, "entry_index"])
-
-
-def plan_suppliers(readings: DataFrame, paired: DataFrame, source_files: DataFrame) -> list[Supplier]:
-    """Per measure, the supplying environment file of each document: the first
-    environment entry of the plan whose mapping has the measure."""
-    files = (paired.where(F.col("role") == "environment")
-                   .join(source_files.select("file_id", "headers"), "file_id")
-                   .select(RUN, "entry_index",
-                           uploads.owned_fields(uploads.mapping_targets(F.col("headers"),
-                                                                        F.col("column_mapping"))).alias("owned")))
-    firsts = (files.select(RUN, "entry_index", F.explode("owned").alias("field"))
-                   .groupBy(RUN, "field").agg(F.min("entry_index").alias("entry_index")))
-    out = []
-    for field in uploads.NUMERIC_FIELDS:
-        chosen = firsts.where(F.col("field") == field).select(RUN, "entry_index")
-        rows = readings.join(chosen, [RUN, "entry_index"], "left_semi").select(RUN, "line_no", "timestamp", field)
-        out.append(Supplier(rows, (field,), "line_no", (RUN,)))
-    return out
+
+    def lent(field: str) -> Column:
+        has = (F.col("role") == "environment") & F.array_contains(uploads.owned_fields(F.col("targets")), field)
+        first = F.min(F.when(has, F.col("entry_index"))).over(Window.partitionBy(RUN))
+        return F.when(F.col("entry_index") == first, F.lit(field))
+    lends = F.filter(F.array(*map(lent, uploads.NUMERIC_FIELDS)), lambda field: field.isNotNull())
+    dealt = deal_out(files.select("*", lends.alias("lends")), RUN, "entry_index")
+    return uploads.standardise(lines, dealt, source_col="plan_source", keys=(RUN, "entry_index", "role", "lends"))
+
+
+def plan_suppliers(readings: DataFrame) -> list[Supplier]:
+    """Per measure, the lines that the entries of each document lend."""
+    return [Supplier(readings.where(F.array_contains("lends", field)).select(RUN, "line_no", "timestamp", field), (field,), "line_no", (RUN,))
+            for field in uploads.NUMERIC_FIELDS]
 
 
 def plan_daily(paired: DataFrame, source_files: DataFrame, lines: DataFrame,
@@ -77,7 +71,8 @@ def plan_daily(paired: DataFrame, source_files: DataFrame, lines: DataFrame,
         readings = write_table(readings, os.path.join(folder, "standardised"))
     inverter = readings.where(F.col("role") == "inverter").select(
         RUN, "source_id", "timestamp", *uploads.NUMERIC_FIELDS, "__owned")
-    merged = enrich_unowned(inverter, plan_suppliers(readings, paired, source_files), tolerance=tolerance)
+    # Documents are told apart by their key, so few readings share a moment, and their sources can stay together.
+    merged = enrich_unowned(inverter, plan_suppliers(readings), tolerance=tolerance, copies=1)
     merged = nan_to_null(merged.drop("__owned"))
     aligned = align_to_grid(merged, grid, by=(RUN,))
     return rollup_period(aligned, "1D", by=(RUN,))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from pvfleet.plans.ingest import plan_daily
+from pvfleet.plans.ingest import plan_daily, plan_suppliers
 from pvfleet.plans.parse import plan_entries, plan_overview
 from pvfleet.plans.resolve import resolve_entries
 
@@ -61,3 +61,13 @@ def test_the_earlier_entry_of_a_plan_supplies_the_weather(spark):
     paired = spark.createDataFrame(entries, "reply_id long, entry_index int, file_id long, source_id string, column_mapping map<string,string>, role string")
     (row,) = plan_daily(paired, files, lines).collect()
     assert (row.energy, row.ambient_temp) == (5.0, 20.0)
+
+
+def test_lent_lines_are_found_without_a_join(spark):
+    """Each measure comes from the first environment entry that has it; lines of other entries are never moved."""
+    rows = [(7, 1, "2025-03-01 10:00", 20.0, 1.0, ["ambient_temp"]), (7, 1, "2025-03-01 10:00", 10.0, 2.0, ["wind_speed"]), (8, 1, None, 5.0, 3.0, [])]
+    readings = spark.createDataFrame(rows, "reply_id long, line_no long, timestamp string, ambient_temp double, wind_speed double, lends array<string>")
+    readings = readings.select("*", *[F.lit(None).cast("double").alias(c) for c in ("energy", "irradiance", "module_temp", "humidity")])
+    lent = {s.columns[0]: s.df for s in plan_suppliers(readings)}
+    assert {c: [r[c] for r in df.collect()] for c, df in lent.items() if not df.isEmpty()} == {"ambient_temp": [20.0], "wind_speed": [2.0]}
+    assert not any(word in df._jdf.queryExecution().executedPlan().toString() for df in lent.values() for word in ("Join", "Exchange"))

@@ -177,6 +177,14 @@ def test_several_right_sides_take_one_shuffle_of_the_readings(spark):
     assert shuffles(align_to_grid(both)) == shuffles(both.select("*")) > 0  # the slots need no shuffle of their own
 
 
+def test_keyed_right_sides_need_no_copies(spark):
+    rows = [(k, s, t) for k in (1, 2, None) for s in ("a", "b", "c", None) for t in (at(1, 5, 59), at(1, 6, 1), None)]
+    readings = spark.createDataFrame(rows, "run long, source_id string, timestamp timestamp_ntz")
+    warm = spark.createDataFrame([(1, at(1, 6), 1.0), (2, at(1, 5, 50), 2.0), (None, at(1, 6), 3.0)], "run long, timestamp timestamp_ntz, warm double")
+    one, several = (attach_nearest(readings, [(warm, ["warm"])], by=("run",), copies=n).drop(*PLACE) for n in (1, 8))
+    assert rows_of_spark(one) == rows_of_spark(several)
+
+
 def test_many_readings_are_dealt_to_more_tasks(spark, monkeypatch):
     """However few shuffle partitions the session has, no task sorts more readings than fit its memory."""
     times = [at(1, 0) + dt.timedelta(hours=i) for i in range(600)]
