@@ -111,6 +111,30 @@ def test_a_replayed_batch_changes_nothing(spark, feeds, tmp_path):
     assert_rows(rows_of_spark(current_daily(spark, str(tmp_path))), batch_result(log, weather))
 
 
+def test_a_micro_batch_is_read_once_and_meets_only_weather_around_it(spark, feeds, tmp_path, monkeypatch):
+    """Readings around midnight, without a time or without a source have the same days as in the batch job."""
+    log, weather = feeds
+    edges = [("a", "x", dt.datetime(2025, 3, 4, 23, 55), 1.0, None, None, "ok", at(5, 1), 3), (None, "x", at(20, 1), 1.0, None, None, "ok", at(20, 2), 3),
+             ("a", "x", None, 1.0, None, None, "ok", at(5, 1), 3)]
+    late = spark.createDataFrame([(3, at(5, 0, 5), 7.0, 1.0, 50.0), (4, at(9, 0), 8.0, 1.0, 50.0), (5, None, 9.0, 1.0, 50.0)], WEATHER)
+    weather, batch = Feed(weather.df.union(late)), spark.createDataFrame(edges, LOG)
+    read, met = spark.sparkContext.accumulator(0), []
+
+    def counted(batches):
+        for rows in batches:
+            read.add(rows.num_rows)
+            yield rows
+
+    def merge(tables, environment, *rest):
+        met.extend(r.seq for r in environment[0].df.collect())
+        return merge_readings(tables, environment, *rest)
+
+    monkeypatch.setattr("pvfleet.streaming.incremental.merge_readings", merge)
+    IncrementalRollup(str(tmp_path), weather)(batch.mapInArrow(counted, LOG), 0)
+    assert (read.value, met) == (3, [3])
+    assert_rows(rows_of_spark(current_daily(spark, str(tmp_path))), batch_result(batch, weather))
+
+
 def test_both_ways_of_the_nearest_time_join_agree(spark, feeds):
     log, weather = feeds
     right = weather.deduplicated(["ambient_temp", "wind_speed"])
